@@ -10,17 +10,21 @@ run as Spark operators.
 
 import json
 import re
+import sys
 from json.decoder import scanstring
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECODER = json.JSONDecoder()
+# Ship this module's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _WS = re.compile(r"[ \t\n\r]*")
 
 
-def member_text(line, key: str):
+def member_text(line, key: str, decoder=None):
     """Exact text of the value of top-level ``key`` in a JSON object line.
 
     Returns None when ``line`` is not exactly one JSON object (trailing text
@@ -29,6 +33,7 @@ def member_text(line, key: str):
     """
     if line is None:
         return None
+    decoder = decoder or json.JSONDecoder()
     try:
         pos = _WS.match(line, 0).end()
         if line[pos : pos + 1] != "{":
@@ -46,7 +51,7 @@ def member_text(line, key: str):
                 if line[pos : pos + 1] != ":":
                     return None
                 pos = _WS.match(line, pos + 1).end()
-                _, end = _DECODER.raw_decode(line, pos)
+                _, end = decoder.raw_decode(line, pos)
                 if name == key:
                     found = line[pos:end]
                 pos = _WS.match(line, end).end()
@@ -70,7 +75,8 @@ def member_text_column(line, key: str) -> Column:
 
     @F.pandas_udf("string")
     def _member(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda s: member_text(s, key))
+        decoder = json.JSONDecoder()
+        return lines.map(lambda s: member_text(s, key, decoder))
 
     return _member(F.col(line) if isinstance(line, str) else line)
 

@@ -1,5 +1,6 @@
 """Session settings and shared scratch locations."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or keep state write below it, never to a folder
-    local to one machine.
+    local to one machine. A session running in local mode without the
+    setting gets a fresh temporary folder, which is shared by construction
+    there; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="recordfold-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
