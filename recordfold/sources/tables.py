@@ -49,16 +49,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys=("file_name", "line_no")) -> DataFrame:
     """Spread an input read in fewer tasks than the cluster has cores.
 
     A large input already arrives in many splits and is returned unchanged, so
     this adds no shuffle at scale; a small file with one row group would
-    otherwise be parsed by a single task.
+    otherwise be parsed by a single task. Rows are hashed on ``keys`` (unique
+    per row), which spreads them evenly without the sort a round-robin
+    repartition needs to stay deterministic.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
@@ -75,7 +77,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = F
             schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
         reader = reader.schema(schema)
     df = reader.parquet(table_path(folder, name))
-    return spread(df) if spread_out else df
+    return spread(df) if spread_out and "line_no" in df.columns else df
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:

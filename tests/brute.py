@@ -110,14 +110,29 @@ def normalize(src, offsets="ignore", zero_is_missing=True):
     }
 
 
-def consolidate(rows, **opts):
-    """rows: iterable of (file_name, line_no, line). Returns {key: row dict}."""
-    out = {}
+def normalized(rows, missing_utc="null", **opts):
+    """Accepted rows in arrival order as (file_name, line_no, reading dict)."""
+    out = []
+    last_utc = None
     for fn, ln, line in sorted(rows, key=lambda r: (r[0], r[1])):
         status, src = classify(line)
         if status != "accepted":
             continue
         r = normalize(src, **opts)
+        if r["utctime"] is not None:
+            last_utc = r["utctime"]
+        elif missing_utc == "carry":
+            r["utctime"] = last_utc
+        elif missing_utc == "derive":
+            r["utctime"] = r["JPtime"] - timedelta(hours=9)
+        out.append((fn, ln, r))
+    return out
+
+
+def consolidate(rows, **opts):
+    """rows: iterable of (file_name, line_no, line). Returns {key: row dict}."""
+    out = {}
+    for fn, ln, r in normalized(rows, **opts):
         key = (r["number"], r["JPtime"])
         if key not in out:
             out[key] = r
