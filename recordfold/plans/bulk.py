@@ -99,3 +99,47 @@ def resend_until_settled(spark: SparkSession, folder: str, send=None, max_rounds
         "action_no", "attempts", "index_name", "status", "doc_id", "succeeded",
         (~F.col("status").isin(*B.THROTTLED)).alias("settled"),
     )
+
+
+# DuckDB statements of the response-log reports, over a view named bulk_responses.
+_LAST_RESPONSES = """
+WITH r AS (SELECT DISTINCT * FROM bulk_responses),
+last AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY action_no ORDER BY attempt DESC) = 1)
+"""
+
+BULK_ACTION_OUTCOMES_SQL = _LAST_RESPONSES + """
+SELECT action_no, attempt AS attempts, index_name, status, doc_id,
+       status BETWEEN 200 AND 299 AS succeeded, attempt > 1 AS retried
+FROM last
+"""
+
+BULK_FAILURES_SQL = _LAST_RESPONSES + """
+SELECT action_no, attempt AS attempts, index_name, status, error_type, error_reason
+FROM last WHERE NOT (status BETWEEN 200 AND 299)
+"""
+
+BULK_STATUS_SUMMARY_SQL = """
+SELECT index_name, attempt, status, count(*) AS n_responses
+FROM (SELECT DISTINCT * FROM bulk_responses) GROUP BY index_name, attempt, status
+"""
+
+BULK_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', responded_at) AS minute, count(*) AS n_responses,
+       count_if(status BETWEEN 200 AND 299) AS n_created, count_if(status IN (429, 503)) AS n_throttled
+FROM (SELECT DISTINCT * FROM bulk_responses) GROUP BY 1
+"""
+
+BULK_ERROR_REASONS_SQL = _LAST_RESPONSES + """,
+f AS (SELECT * FROM r WHERE NOT (status BETWEEN 200 AND 299)),
+fin AS (SELECT error_type, count(*) AS n FROM last WHERE NOT (status BETWEEN 200 AND 299) GROUP BY error_type)
+SELECT f.error_type, count(*) AS n_responses, count(DISTINCT f.action_no) AS n_actions,
+       coalesce(any_value(fin.n), 0) AS n_final
+FROM f LEFT JOIN fin ON f.error_type IS NOT DISTINCT FROM fin.error_type
+GROUP BY f.error_type
+"""
+
+BULK_DUPLICATE_IDS_SQL = """
+SELECT doc_id, count(*) AS n_actions, list_sort(list(action_no)) AS action_nos
+FROM (SELECT DISTINCT doc_id, action_no FROM bulk_responses WHERE doc_id IS NOT NULL)
+GROUP BY doc_id HAVING count(*) >= 2
+"""

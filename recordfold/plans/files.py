@@ -15,3 +15,17 @@ def select_indices(spark: SparkSession, folder: str, pattern: str = ".*co2.*") -
     """Dump lines of every index matching ``pattern``, across CO2 and trip-log dumps."""
     lines = read_table(spark, folder, "co2_hits", spread_out=True).unionByName(read_table(spark, folder, "leaf_hits"))
     return dumps.select_indices(lines, pattern)
+
+
+# DuckDB statements, over views named dump_files, co2_hits and leaf_hits.
+SELECT_FILES_SQL = """
+SELECT DISTINCT file_name FROM dump_files WHERE dump_dir = 'jsons' AND suffix(file_name, '.json')
+"""
+
+SELECT_INDICES_SQL = """
+SELECT file_name, line_no, CASE WHEN json_valid(line) THEN json_extract_string(line, '$._index') END AS index_name
+FROM (SELECT * FROM co2_hits UNION ALL SELECT * FROM leaf_hits)
+WHERE CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+           THEN json_type(line, '$._index') = 'VARCHAR'
+                AND regexp_full_match(json_extract_string(line, '$._index'), '.*co2.*') END
+"""

@@ -40,3 +40,42 @@ def export_recent_dump(spark: SparkSession, folder: str, since=RECENT_SINCE) ->
     """Live documents with utctime at or after ``since`` as dump envelope lines."""
     recent = L.valid_live(live_documents(spark, folder)).where(F.col("utc") >= F.lit(since))
     return dump_envelopes(recent, EXPORT_FIELDS)
+
+
+# DuckDB statements over a view named co2_live. The CTE parses utctime in the
+# accepted layouts, checks every field by round trip, and applies the offset.
+LIVE_UTC_CTE = r"""
+WITH p AS (
+  SELECT *, regexp_extract(utctime,
+    '^(\d{4})-(\d{1,2})-(\d{1,2})[Tt](\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?(Z|[+-]\d\d:?[0-5]\d)?$',
+    ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'o']) AS m
+  FROM co2_live),
+q AS (
+  SELECT *, try(make_timestamp(m.y::BIGINT, m.mo::BIGINT, m.d::BIGINT, m.h::BIGINT, m.mi::BIGINT, m.s::BIGINT)) AS w,
+         CASE WHEN m.f = '' THEN 0 ELSE rpad(substr(m.f, 2), 6, '0')::BIGINT END AS micros,
+         CASE WHEN m.o IN ('', 'Z') THEN 0
+              ELSE (CASE WHEN left(m.o, 1) = '-' THEN -1 ELSE 1 END)
+                   * (substr(replace(m.o, ':', ''), 2, 2)::BIGINT * 3600 + substr(replace(m.o, ':', ''), 4, 2)::BIGINT * 60)
+         END AS off
+  FROM p WHERE m.y <> ''),
+v AS (
+  SELECT *, w + to_microseconds(micros) - to_seconds(off) AS utc FROM q
+  WHERE w IS NOT NULL AND year(w) = m.y::BIGINT AND month(w) = m.mo::BIGINT AND day(w) = m.d::BIGINT
+    AND hour(w) = m.h::BIGINT AND minute(w) = m.mi::BIGINT AND second(w) = m.s::BIGINT)
+"""
+
+LIVE_HOURLY_STATS_SQL = LIVE_UTC_CTE + """
+SELECT number, date_trunc('hour', utc) AS hour_start, count(*) AS n_docs, avg(TEMP) AS temp_mean,
+       avg(RH) AS rh_mean, avg(PPM) AS ppm_mean, max(PPM) AS ppm_max
+FROM v GROUP BY 1, 2
+"""
+
+LIVE_DUPLICATE_READINGS_SQL = LIVE_UTC_CTE + """
+SELECT number, utc, count(*) AS n_docs, list_sort(list(doc_id)) AS doc_ids
+FROM v GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+LIVE_HISTORY_BY_ROOM_SQL = LIVE_UTC_CTE + """
+SELECT number, count(*) AS n_docs, min(utc) AS first_utc, max(utc) AS last_utc
+FROM v WHERE utc < TIMESTAMP '2023-06-01 00:00:00' GROUP BY 1
+"""

@@ -109,3 +109,14 @@ def room_key_variants(spark: SparkSession, folder: str) -> DataFrame:
 def temp_fallback_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where each room's TEMP came from, and how often a zero TEMP was lost."""
     return audit.temp_fallback_audit(classified_lines(spark, folder))
+
+
+# DuckDB statement over a view named co2_hits.
+COUNT_PER_FILE_SQL = r"""
+SELECT file_name, count(*) AS n_lines,
+       count_if(regexp_full_match(line, '[ \t\n\r\f\v]*')) AS n_blank,
+       count_if(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END) AS n_documents,
+       count_if(CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                     THEN json_type(line, '$._source') = 'OBJECT' END) AS n_with_source
+FROM co2_hits GROUP BY file_name
+"""

@@ -47,3 +47,32 @@ def trip_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def co2_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """CO2 dump lines that occur more than once verbatim, across all files."""
     return D.duplicate_lines(read_table(spark, folder, "co2_hits"))
+
+
+# DuckDB statements, over views named co2_hits, leaf_hits and leaf_target.
+def duplicate_lines_sql(table: str) -> str:
+    """Verbatim repeated non-blank lines of ``table`` with their first position."""
+    return f"""
+WITH t AS (SELECT * FROM {table} WHERE NOT regexp_full_match(line, '[ \\t\\n\\r\\f\\v]*')),
+g AS (SELECT line, count(*) AS copies, count(DISTINCT file_name) AS files, min(file_name) AS f
+      FROM t GROUP BY line HAVING count(*) >= 2)
+SELECT g.line, g.copies, g.files, g.f AS first_file_name,
+       (SELECT min(t.line_no) FROM t WHERE t.line = g.line AND t.file_name = g.f) AS first_line_no
+FROM g
+"""
+
+
+DUPLICATE_LINES_SQL = duplicate_lines_sql("co2_hits")
+
+TRIP_DUPLICATE_LINES_SQL = duplicate_lines_sql("leaf_hits")
+
+TRIP_COUNTS_PER_INDEX_SQL = r"""
+WITH s AS (SELECT regexp_replace(file_name, '\.json$', '') AS index_name, count(*) AS n FROM leaf_hits
+           WHERE CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                      THEN json_type(line, '$._source') = 'OBJECT' END
+           GROUP BY 1),
+t AS (SELECT index_name, count(*) AS n FROM leaf_target GROUP BY 1)
+SELECT coalesce(s.index_name, t.index_name) AS index_name, coalesce(s.n, 0) AS n_source,
+       coalesce(t.n, 0) AS n_target, coalesce(t.n, 0) - coalesce(s.n, 0) AS diff
+FROM s FULL JOIN t ON s.index_name = t.index_name
+"""
