@@ -258,3 +258,16 @@ def test_parse_instants(spark, small, raw_rows):
     exp = pd.DataFrame(exp)
     exp = exp.astype(object).where(exp.notna(), None)
     assert_same(got, exp, ["file_name", "line_no"])
+
+
+def test_exact_median_with_ties_and_a_hot_group(spark):
+    from recordfold.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(7)
+    # A made-up hot group with many ties, a small group with an even count, and singletons.
+    hot = rng.integers(0, 50, size=20000).astype(float)
+    rows = [("hot", float(v)) for v in hot] + [("even", 1.0), ("even", 4.0), ("even", 2.0), ("even", 10.0)]
+    rows += [("one", 3.5), ("nulls", None), ("nulls", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
+    assert got == {"hot": float(np.median(hot)), "even": 3.0, "one": 3.5, "nulls": 2.0}
