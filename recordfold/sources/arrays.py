@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordfold.operators.normalize import parsed_once
 from recordfold.sources.dumps import decoded_file_name
 
 
@@ -17,9 +18,9 @@ def read_json_arrays(
     the elements are then spread out. A file that is not one JSON array
     fails the whole job.
     """
-    raw = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).option(
-        "recursiveFileLookup", "false"
-    ).text(folder)
+    raw = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "false").text(
+        folder, wholetext=True
+    )
     if "file_name" in raw.columns:
         name = F.col("file_name")
     else:
@@ -27,12 +28,13 @@ def read_json_arrays(
     files = raw.select(name.alias("file_name"), F.col("value").alias("text"))
     if exclude:
         files = files.where(~F.col("file_name").isin(list(exclude)))
-    parsed = F.from_json(F.col("text"), "array<string>", {"mode": "FAILFAST"})
-    checked = files.select(
+    # Parsed once per file behind the guard, so the deny-list filter runs first.
+    parsed = files.select("file_name", parsed_once(F.from_json(F.col("text"), "array<string>")).alias("items"))
+    checked = parsed.select(
         "file_name",
-        F.when(parsed.isNull(), F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("file_name")))).otherwise(
-            parsed
-        ).alias("items"),
+        F.when(F.col("items").isNull(), F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("file_name"))))
+        .otherwise(F.col("items"))
+        .alias("items"),
     )
     return checked.select("file_name", F.posexplode("items").alias("pos", "source")).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("position"), "source"

@@ -81,6 +81,9 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = F
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a canonical readings table (any layout Spark's Parquet reader discovers)."""
+    """Read a canonical readings table (any layout Spark's Parquet reader discovers).
+
+    Partition folders such as ``jst_month=`` prune the scan but are not returned.
+    """
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in READING_SCHEMA.fields])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in READING_SCHEMA.fields])

@@ -7,11 +7,11 @@ folders named by batch id, so re-running a batch after a restart rewrites the
 same folder. No watermark is set: late rows must still count, as in the batch
 jobs these streams mirror.
 
-Each ``run_*`` function starts the stream, processes what is available
-(``availableNow``) and returns the result read back as a batch frame.
+Each stream runs with ``availableNow``: it processes the files present, then
+stops; the ``*_result`` functions read the output back as a batch frame.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import bulk as B
@@ -100,7 +100,7 @@ def _upsert_batches(updates: DataFrame, out: str, checkpoint: str) -> None:
 def _latest_per_key(spark: SparkSession, out: str, keys, cols) -> DataFrame:
     """The last emitted row of each key across the update batches in ``out``."""
     rows = spark.read.parquet(out)
-    last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch"))
+    last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_batch"))
     return rows.groupBy(*keys).agg(last.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -154,15 +154,3 @@ def read_sink(spark: SparkSession, out: str, schema) -> DataFrame:
     """Rows committed by a streaming file sink (its commit log decides what counts)."""
     return spark.read.schema(schema).parquet(out)
 
-
-__all__ = [
-    "file_stream",
-    "merge_stream",
-    "current_table",
-    "live_hourly_stream",
-    "live_dedupe_stream",
-    "bulk_outcome_stream",
-    "trip_copy_stream",
-    "rejects_stream",
-    "Window",
-]
