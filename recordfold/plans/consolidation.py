@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.functions import timestamps as TS
+from recordfold.operators.carry import carry_forward
 from recordfold.operators.merge import merge_readings
-from recordfold.operators.normalize import classify_lines, normalize_readings, rejected_lines
+from recordfold.operators.normalize import ARRIVAL, classify_lines, normalize_readings, rejected_lines
+from recordfold.schemas import READING_COLUMNS
+from recordfold.session import cut_lineage
 from recordfold.sources.tables import read_table
 
 # Dump files consolidated by ``selected_files_readings`` unless told otherwise.
@@ -36,8 +39,13 @@ def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carried_utc_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical table with the legacy rule: a reading without utctime inherits the last one seen."""
-    return consolidated_readings(spark, folder, missing_utc="carry")
+    """Canonical table with the legacy rule: a reading without utctime inherits the last one seen.
+
+    The carry reads the normalized rows twice (blocks and their summary), so
+    they are materialised once first.
+    """
+    rows = cut_lineage(normalized_readings(spark, folder))
+    return merge_readings(carry_forward(rows, "utctime").select(*ARRIVAL, *READING_COLUMNS))
 
 
 def derived_utc_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordfold.operators import audit, reports
 from recordfold.operators.normalize import classify_lines
 from recordfold.plans.consolidation import co2_lines, consolidated_readings, normalized_readings
+from recordfold.session import cut_lineage
 
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,14 +22,19 @@ def ppm_exceedance_hours(spark: SparkSession, folder: str, limit: float = report
     return reports.ppm_exceedance_hours(consolidated_readings(spark, folder), limit)
 
 
+def reading_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Room and time of every consolidated reading, materialised once for multi-pass reports."""
+    return cut_lineage(consolidated_readings(spark, folder).select("number", "JPtime"))
+
+
 def room_coverage_gaps(spark: SparkSession, folder: str, hours: float = reports.GAP_HOURS) -> DataFrame:
     """Periods longer than ``hours`` in which a room sent no reading."""
-    return reports.coverage_gaps(consolidated_readings(spark, folder), hours)
+    return reports.coverage_gaps(reading_times(spark, folder), hours)
 
 
 def reading_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """How often each room reports: count, span and median interval."""
-    return reports.reading_cadence(consolidated_readings(spark, folder))
+    return reports.reading_cadence(reading_times(spark, folder))
 
 
 def file_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +104,8 @@ def time_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, folder: str, hours: float = audit.LATE_HOURS) -> DataFrame:
     """Readings that arrive out of time order within their dump file by more than ``hours``."""
-    return audit.late_lines(normalized_readings(spark, folder), hours)
+    rows = cut_lineage(normalized_readings(spark, folder).select("file_name", "line_no", "number", "JPtime"))
+    return audit.late_lines(rows, hours)
 
 
 def room_key_variants(spark: SparkSession, folder: str) -> DataFrame:

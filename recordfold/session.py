@@ -50,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the shared checkpoint folder, unique to this call."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder and continue from there.
+
+    For frames that later steps read several times (each branch would
+    otherwise recompute the parse and merge), and to keep long plans short.
+    The files survive executor loss, unlike cached blocks.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
