@@ -129,6 +129,7 @@ def normalize_readings(
     offsets: str = "ignore",
     zero_is_missing: bool = True,
     carry_block: int = 1 << 20,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """One typed canonical reading per accepted dump line, without merging.
 
@@ -136,8 +137,17 @@ def normalize_readings(
     leaves it null, ``"derive"`` takes ``JPtime`` minus nine hours, and
     ``"carry"`` inherits the last ``utctime`` seen in arrival order across
     rooms and files (the legacy behaviour; see ``carry_forward``).
+
+    ``on_error="quarantine"`` leaves rejected lines to ``rejected_lines``;
+    ``"fail"`` makes the job fail at the first rejected line, naming it.
     """
     classified = lines if "status" in lines.columns else classify_lines(lines)
+    if on_error == "fail":
+        bad = ~F.col("status").isin(BLANK, ACCEPTED)
+        message = F.concat_ws(" ", F.lit("rejected line"), F.col("file_name"), F.col("line_no").cast("string"), F.col("status"))
+        classified = classified.withColumn("status", F.when(bad, F.raise_error(message)).otherwise(F.col("status")))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     out = classified.where(F.col("status") == ACCEPTED).select(
         *ARRIVAL, *readings_from_source(F.col("src"), offsets, zero_is_missing)
     )

@@ -13,7 +13,7 @@ def select_files(spark: SparkSession, folder: str, dump_dir: str = "jsons", allo
 
 def select_indices(spark: SparkSession, folder: str, pattern: str = ".*co2.*") -> DataFrame:
     """Dump lines of every index matching ``pattern``, across CO2 and trip-log dumps."""
-    lines = read_table(spark, folder, "co2_hits", spread_out=True).unionByName(read_table(spark, folder, "leaf_hits"))
+    lines = dumps.union_dumps(read_table(spark, folder, "co2_hits", spread_out=True), read_table(spark, folder, "leaf_hits"))
     return dumps.select_indices(lines, pattern)
 
 

@@ -52,6 +52,14 @@ def read_dump_folder(spark: SparkSession, folder: str, include=None) -> DataFram
     return raw.select("file_name", (F.col("block_start") + row_in_task).alias("line_no"), "line")
 
 
+def union_dumps(*frames: DataFrame) -> DataFrame:
+    """All rows of dumps whose columns differ, matched by name; a missing column is null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def index_from_file_name(file_name) -> Column:
     """Index named after a dump file: the file name without a final ``.json``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name

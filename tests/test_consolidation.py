@@ -153,3 +153,22 @@ def test_selected_files(spark, tiny):
     only = C.selected_files_readings(spark, tiny, files=["2022_co2.json", "no_such.json"])
     rows = duckdb.sql(f"select file_name, line_no, line from '{tiny}/co2_hits.parquet' where file_name = '2022_co2.json'").fetchall()
     assert only.count() == len(brute.consolidate(rows))
+
+
+def test_on_error_fail_raises(spark):
+    import pytest
+
+    lines = lines_frame(spark, ODD_LINES)
+    with pytest.raises(Exception, match="rejected line z.json [0-9]+ (bad_json|no_source|no_time|no_key|bad_time)"):
+        normalize_readings(lines, on_error="fail").collect()
+    good = lines_frame(spark, [r for r in ODD_LINES if r[1] in (1, 2, 12)])
+    assert normalize_readings(good, on_error="fail").count() == 1
+
+
+def test_union_dumps_aligns_columns(spark):
+    from recordfold.sources.dumps import union_dumps
+
+    a = spark.createDataFrame([("a.json", 1, "x")], "file_name string, line_no bigint, line string")
+    b = spark.createDataFrame([("b.json", "y")], "file_name string, line string")
+    got = sorted(tuple(r) for r in union_dumps(a, b).collect())
+    assert got == [("a.json", 1, "x"), ("b.json", None, "y")]
