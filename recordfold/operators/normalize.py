@@ -26,6 +26,9 @@ from recordfold.schemas import (
 
 ARRIVAL = ["file_name", "line_no"]
 
+# Strict JSON: no single-quoted strings (Spark's reader allows them by default).
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
 BLANK = "blank"
 ACCEPTED = "accepted"
 
@@ -53,16 +56,18 @@ def classify_lines(lines: DataFrame, keep=ARRIVAL) -> DataFrame:
     has an object ``_source``) and ``status``: ``blank``, ``accepted`` or the
     reject reason. Columns in ``keep`` and ``line`` are carried along.
     """
-    env = F.from_json(F.col("line"), ENVELOPE_SCHEMA)
+    env = F.from_json(F.col("line"), ENVELOPE_SCHEMA, JSON_OPTIONS)
     parsed = lines.select(*keep, "line", parsed_once(env).alias("env"))
     corrupt = F.col("env._corrupt_record").isNotNull()
-    opaque_bad = F.from_json(F.col("line"), OPAQUE_ENVELOPE_SCHEMA)["_corrupt_record"].isNotNull()
+    opaque_bad = F.from_json(F.col("line"), OPAQUE_ENVELOPE_SCHEMA, JSON_OPTIONS)["_corrupt_record"].isNotNull()
+    # The reader stops after the first value; an object line must end with its brace.
+    trailing_text = ~F.col("line").rlike(r"\}[ \t\n\r]*\z")
     src = F.col("env._source")
     jp, utc = src["JPtime"], src["utctime"]
     bad_time = (_present(jp) & TS.wall_clock(jp).isNull()) | (_present(utc) & TS.wall_clock(utc).isNull())
     status = (
         F.when(F.col("line").isNull() | F.col("line").rlike(M.BLANK_PATTERN), F.lit(BLANK))
-        .when(F.col("env").isNull(), F.lit("bad_json"))
+        .when(F.col("env").isNull() | trailing_text, F.lit("bad_json"))
         .when(corrupt & opaque_bad, F.lit("bad_json"))
         .when(corrupt | src.isNull(), F.lit("no_source"))
         .when(~(_present(jp) | _present(utc)), F.lit("no_time"))

@@ -39,6 +39,8 @@ ODD_LINES = [
     ("z.json", 10, '{"_source":{"number":"a","JPtime":"2023-01-01 00:00:00"}}'),
     ("z.json", 11, '{"_source":{"number":"a","JPtime":"2023-01-01T00:00:00","utctime":"N/A"}}'),
     ("z.json", 12, '{"_source":{"number":"a","JPtime":"2023-01-01T00:00:00"}}'),
+    ("z.json", 13, '{"_source":{"number":"a","JPtime":"2023-01-01T00:00:00"}} trailing'),
+    ("z.json", 14, "{'_source':{'number':'a','JPtime':'2023-01-01T00:00:00'}}"),
 ]
 
 
@@ -92,6 +94,8 @@ def test_reject_reasons_and_law(spark):
         9: "no_key",
         10: "bad_time",
         11: "bad_time",
+        13: "bad_json",
+        14: "bad_json",
     }
     counts = {r.status: r["count"] for r in classified.groupBy("status").count().collect()}
     assert counts == {"blank": 2, "accepted": 1, **{k: v for k, v in _tally(reasons).items()}}
