@@ -80,3 +80,106 @@ def parsed_instants(spark: SparkSession, folder: str) -> DataFrame:
         TS.instant_utc(src["JPtime"], TS.JST_SECONDS).alias("jp_utc"),
         TS.instant_utc(src["utctime"], 0).alias("utc_utc"),
     )
+
+
+# DuckDB statements of the consolidation, over a view named co2_hits. The
+# rules are restated in SQL from scratch: JSON checks, the time layouts with a
+# round-trip check of every field, the number pattern, then the merge as
+# first(value ORDER BY file_name, line_no) FILTER (WHERE value IS NOT NULL).
+_TIME_RE = r"(\d{4})-(\d{1,2})-(\d{1,2})[Tt](\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?(Z|[+-]\d\d:?[0-5]\d)?"
+_NUM_RE = r"(?i)\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*"
+
+
+def _parts_sql(text: str, alias: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{_TIME_RE}') THEN regexp_extract({text}, '^{_TIME_RE}$', "
+        f"['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'o']) END AS {alias}"
+    )
+
+
+def _wall_sql(m: str) -> str:
+    w = (
+        f"try(make_timestamp(try_cast({m}.y AS BIGINT), try_cast({m}.mo AS BIGINT), try_cast({m}.d AS BIGINT), "
+        f"try_cast({m}.h AS BIGINT), try_cast({m}.mi AS BIGINT), try_cast({m}.s AS BIGINT)))"
+    )
+    ok = (
+        f"year({w}) = try_cast({m}.y AS BIGINT) AND month({w}) = try_cast({m}.mo AS BIGINT) "
+        f"AND day({w}) = try_cast({m}.d AS BIGINT) AND hour({w}) = try_cast({m}.h AS BIGINT) "
+        f"AND minute({w}) = try_cast({m}.mi AS BIGINT) AND second({w}) = try_cast({m}.s AS BIGINT)"
+    )
+    micros = f"CASE WHEN {m}.f = '' THEN 0 ELSE rpad(substr({m}.f, 2), 6, '0')::BIGINT END"
+    return f"CASE WHEN {ok} THEN {w} + to_microseconds({micros}) END"
+
+
+def _num_sql(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{_NUM_RE}') "
+        f"THEN try_cast(regexp_replace({text}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
+    )
+
+
+_FIELDS = ["number", "JPtime", "TEMP", "utctime", "RH", "ip", "PPM", "Temperature", "data", "index_name", "ms"]
+
+def co2_lines_sql(where: str = "", missing_utc: str = "null", zero_is_missing: bool = True) -> str:
+    """CTEs ``c`` (classified lines) and ``n`` (normalized readings) over co2_hits."""
+    temp_missing = (
+        f"{_num_sql('raw_TEMP')} IS NULL OR {_num_sql('raw_TEMP')} = 0" if zero_is_missing else f"{_num_sql('raw_TEMP')} IS NULL"
+    )
+    utc = "wall_utc"
+    if missing_utc == "derive":
+        utc = "coalesce(wall_utc, coalesce(wall_jp, wall_utc + INTERVAL 9 HOUR) - INTERVAL 9 HOUR)"
+    return (
+        "WITH l AS (SELECT file_name, line_no, line,"
+        " regexp_full_match(line, '[ \\t\\n\\r\\f\\v]*') AS is_blank,"
+        " CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object"
+        f" FROM co2_hits {where}),\n"
+        "s AS (SELECT *, CASE WHEN is_object THEN coalesce(json_type(line, '$._source') = 'OBJECT', false) ELSE false END"
+        " AS has_source FROM l),\n"
+        "f AS (SELECT *, "
+        + ", ".join(f"CASE WHEN has_source THEN json_extract_string(line, '$._source.{c}') END AS raw_{c}" for c in _FIELDS)
+        + " FROM s),\n"
+        "m AS (SELECT *, " + _parts_sql("raw_JPtime", "m_jp") + ", " + _parts_sql("raw_utctime", "m_utc") + " FROM f),\n"
+        "t AS (SELECT *, " + _wall_sql("m_jp") + " AS wall_jp, " + _wall_sql("m_utc") + " AS wall_utc FROM m),\n"
+        "c AS (SELECT *, CASE WHEN is_blank THEN 'blank' WHEN NOT is_object THEN 'bad_json'"
+        " WHEN NOT has_source THEN 'no_source'"
+        " WHEN coalesce(raw_JPtime, '') = '' AND coalesce(raw_utctime, '') = '' THEN 'no_time'"
+        " WHEN raw_number IS NULL THEN 'no_key'"
+        " WHEN (coalesce(raw_JPtime, '') <> '' AND wall_jp IS NULL) OR (coalesce(raw_utctime, '') <> '' AND wall_utc IS NULL)"
+        " THEN 'bad_time' ELSE 'accepted' END AS status FROM t),\n"
+        "n AS (SELECT file_name, line_no, upper(raw_number) AS number,"
+        " coalesce(wall_jp, wall_utc + INTERVAL 9 HOUR) AS JPtime,"
+        f" CASE WHEN {temp_missing} THEN {_num_sql('raw_Temperature')} ELSE {_num_sql('raw_TEMP')} END AS TEMP,"
+        f" {utc} AS utctime, " + _num_sql("raw_RH") + " AS RH, raw_ip AS ip, " + _num_sql("raw_PPM") + " AS PPM, "
+        + _num_sql("raw_Temperature") + " AS Temperature, raw_data AS data, raw_index_name AS index_name, raw_ms AS ms"
+        " FROM c WHERE status = 'accepted')\n"
+    )
+
+
+def merged_sql(source: str = "n") -> str:
+    """SELECT of the first-non-null merge of normalized rows in CTE ``source``."""
+    return (
+        "SELECT number, JPtime, "
+        + ", ".join(
+            f"first({c} ORDER BY file_name, line_no) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+            for c in _FIELDS
+            if c not in ("number", "JPtime")
+        )
+        + f" FROM {source} GROUP BY number, JPtime"
+    )
+
+
+CO2_LINES_SQL = co2_lines_sql()
+
+CONSOLIDATE_REJECTS_SQL = CO2_LINES_SQL + (
+    "SELECT file_name, line_no, status AS reason, line FROM c WHERE status NOT IN ('blank', 'accepted')"
+)
+
+NORMALIZE_READINGS_SQL = CO2_LINES_SQL + "SELECT * FROM n"
+
+CONSOLIDATE_READINGS_SQL = CO2_LINES_SQL + merged_sql()
+
+CONSOLIDATE_DERIVE_UTC_SQL = co2_lines_sql(missing_utc="derive") + merged_sql()
+
+CONSOLIDATE_KEEP_ZERO_TEMP_SQL = co2_lines_sql(zero_is_missing=False) + merged_sql()
+
+CONSOLIDATE_SELECTED_FILES_SQL = co2_lines_sql("WHERE file_name IN ('2022_co2.json', '2023_co2.json')") + merged_sql()

@@ -116,3 +116,43 @@ def unified_timeline(spark: SparkSession, folder: str) -> DataFrame:
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     merged = merge_first_non_null(union, READING_KEYS, ("_rank", "_doc"), [*READING_VALUES, "source_name"])
     return merged.select(*READING_COLUMNS, "source_name")
+
+
+def _gap_sql(select: str) -> str:
+    """DuckDB statement with CTEs ``lo``, ``hi`` and ``gap`` of the backfill."""
+    from recordfold.plans.consolidation import CO2_LINES_SQL, merged_sql
+    from recordfold.plans.live import LIVE_UTC_CTE
+
+    live_ctes = LIVE_UTC_CTE.strip()[len("WITH") :]
+    return (
+        CO2_LINES_SQL
+        + ", recent AS (SELECT * FROM n WHERE utctime >= TIMESTAMP '2023-05-01 00:00:00'),\n"
+        + "cand AS (" + merged_sql("recent") + "),\n"
+        + live_ctes
+        + ", lo AS (SELECT max(utctime) AS lo FROM co2_migrated),"
+        " hi AS (SELECT min(utc) AS hi FROM v WHERE utc >= TIMESTAMP '2023-06-01 00:00:00'),"
+        " gap AS (SELECT cand.* FROM cand, lo, hi WHERE cand.utctime > lo.lo AND cand.utctime < hi.hi)\n"
+        + select
+    )
+
+
+BACKFILL_GAP_SQL = _gap_sql("SELECT * FROM gap")
+
+GAP_SUMMARY_SQL = _gap_sql("SELECT (SELECT lo FROM lo) AS lo, (SELECT hi FROM hi) AS hi, (SELECT count(*) FROM gap) AS n_gap")
+
+def _readings_sql(select: str) -> str:
+    from recordfold.plans.consolidation import CO2_LINES_SQL, merged_sql
+
+    return CO2_LINES_SQL + ", r AS (" + merged_sql() + ")\n" + select
+
+
+MISSING_FROM_MIGRATION_SQL = _readings_sql(
+    "SELECT r.* FROM r WHERE r.utctime IS NOT NULL AND r.utctime <= (SELECT max(utctime) FROM co2_migrated)"
+    " AND NOT EXISTS (SELECT 1 FROM co2_migrated m WHERE m.number = r.number AND m.JPtime = r.JPtime)"
+)
+
+MERGE_INCREMENTAL_DUMPS_SQL = _readings_sql(
+    "SELECT coalesce(t.number, r.number) AS number, coalesce(t.JPtime, r.JPtime) AS JPtime, "
+    + ", ".join(f"coalesce(t.{c}, r.{c}) AS {c}" for c in ["TEMP", "utctime", "RH", "ip", "PPM", "Temperature", "data", "index_name", "ms"])
+    + " FROM co2_migrated t FULL JOIN r ON t.number = r.number AND t.JPtime = r.JPtime"
+)

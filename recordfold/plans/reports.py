@@ -127,3 +127,92 @@ SELECT file_name, count(*) AS n_lines,
                      THEN json_type(line, '$._source') = 'OBJECT' END) AS n_with_source
 FROM co2_hits GROUP BY file_name
 """
+
+
+def _over_readings(select: str) -> str:
+    """DuckDB statement with CTE ``r`` holding the consolidated readings."""
+    from recordfold.plans.consolidation import CO2_LINES_SQL, merged_sql
+
+    return CO2_LINES_SQL + ", r AS (" + merged_sql() + ")\n" + select
+
+
+def _over_normalized(select: str) -> str:
+    from recordfold.plans.consolidation import CO2_LINES_SQL
+
+    return CO2_LINES_SQL + select
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN isfinite({c}) THEN {c} END"
+
+
+ROOM_DAILY_STATS_SQL = _over_readings(
+    "SELECT number, CAST(JPtime AS DATE) AS day, count(*) AS n_readings, "
+    + ", ".join(
+        f"avg({_finite(c)}) AS {p}_mean, min({_finite(c)}) AS {p}_min, max({_finite(c)}) AS {p}_max"
+        for c, p in (("TEMP", "temp"), ("RH", "rh"), ("PPM", "ppm"))
+    )
+    + " FROM r GROUP BY 1, 2"
+)
+
+PPM_EXCEEDANCE_HOURS_SQL = _over_readings(
+    "SELECT number, date_trunc('hour', JPtime) AS hour_start, count_if(PPM > 1000) AS n_over,"
+    " count(*) AS n_readings, max(PPM) AS ppm_max FROM r WHERE isfinite(PPM) GROUP BY 1, 2 HAVING count_if(PPM > 1000) > 0"
+)
+
+ROOM_COVERAGE_GAPS_SQL = _over_readings(
+    ", g AS (SELECT number, lag(JPtime) OVER (PARTITION BY number ORDER BY JPtime) AS gap_start, JPtime AS gap_end FROM r)"
+    " SELECT number, gap_start, gap_end, epoch_us(gap_end) / 1e6 - epoch_us(gap_start) / 1e6 AS gap_seconds FROM g"
+    " WHERE epoch_us(gap_end) - epoch_us(gap_start) > CAST(21600000000 AS BIGINT)"
+).replace(")\n, g AS", "),\ng AS")
+
+READING_CADENCE_SQL = _over_readings(
+    ", g AS (SELECT number, (epoch_us(JPtime) - epoch_us(lag(JPtime) OVER (PARTITION BY number ORDER BY JPtime))) / 1e6 AS iv FROM r)"
+    " SELECT a.number, a.n_readings, a.first_time, a.last_time, b.median_seconds FROM"
+    " (SELECT number, count(*) AS n_readings, min(JPtime) AS first_time, max(JPtime) AS last_time FROM r GROUP BY 1) a"
+    " LEFT JOIN (SELECT number, median(iv) AS median_seconds FROM g WHERE iv IS NOT NULL GROUP BY 1) b ON a.number = b.number"
+).replace(")\n, g AS", "),\ng AS")
+
+FILE_MONTHLY_VOLUME_SQL = _over_normalized(
+    "SELECT file_name, CAST(date_trunc('month', JPtime) AS DATE) AS month, count(*) AS n_rows,"
+    " count(DISTINCT (number, JPtime)) AS n_keys, count(DISTINCT number) AS n_rooms FROM n GROUP BY 1, 2"
+)
+
+BUSIEST_ROOMS_SQL = _over_readings(
+    "SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, number) AS INTEGER) AS rank, number,"
+    " count(*) AS n_readings, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY number"
+    " QUALIFY row_number() OVER (ORDER BY count(*) DESC, number) <= 10"
+)
+
+LATEST_READING_PER_ROOM_SQL = _over_readings(
+    "SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY number ORDER BY JPtime DESC) = 1"
+)
+
+DAILY_TOP_PPM_ROOMS_SQL = _over_readings(
+    "SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY mean_ppm DESC, number) AS INTEGER) AS rank,"
+    " number, mean_ppm FROM (SELECT CAST(JPtime AS DATE) AS day, number, avg(PPM) AS mean_ppm FROM r"
+    " WHERE isfinite(PPM) GROUP BY 1, 2) QUALIFY row_number() OVER (PARTITION BY day ORDER BY mean_ppm DESC, number) <= 3"
+)
+
+ROOM_ADDRESSES_SQL = _over_readings(
+    "SELECT number, ip, count(*) AS n_readings, min(JPtime) AS first_seen, max(JPtime) AS last_seen FROM r"
+    " WHERE ip IS NOT NULL AND ip <> '' GROUP BY 1, 2"
+)
+
+KEY_CONFLICTS_SQL = _over_normalized(
+    ", v AS (SELECT number, JPtime, column_name, value FROM (SELECT number, JPtime, "
+    "CAST(CASE WHEN TEMP = 0 THEN 0.0 ELSE TEMP END AS VARCHAR) AS TEMP, CAST(utctime AS VARCHAR) AS utctime,"
+    " CAST(CASE WHEN RH = 0 THEN 0.0 ELSE RH END AS VARCHAR) AS RH, ip,"
+    " CAST(CASE WHEN PPM = 0 THEN 0.0 ELSE PPM END AS VARCHAR) AS PPM,"
+    " CAST(CASE WHEN Temperature = 0 THEN 0.0 ELSE Temperature END AS VARCHAR) AS Temperature, data, index_name, ms FROM n)"
+    " UNPIVOT (value FOR column_name IN (TEMP, utctime, RH, ip, PPM, Temperature, data, index_name, ms)))"
+    " SELECT number, JPtime, column_name, count(*) AS n_rows, count(DISTINCT value) AS n_values FROM v"
+    " GROUP BY 1, 2, 3 HAVING count(DISTINCT value) >= 2"
+).replace(")\n, v AS", "),\nv AS")
+
+LATE_LINES_SQL = _over_normalized(
+    ", a AS (SELECT file_name, line_no, number, JPtime, max(JPtime) OVER (PARTITION BY file_name ORDER BY line_no"
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead FROM n)"
+    " SELECT file_name, line_no, number, JPtime, (epoch_us(ahead) - epoch_us(JPtime)) / 1e6 AS lateness_seconds FROM a"
+    " WHERE epoch_us(ahead) - epoch_us(JPtime) > CAST(3600000000 AS BIGINT)"
+).replace(")\n, a AS", "),\na AS")

@@ -1,15 +1,38 @@
 """Jobs whose result SQL can state, compared with their DuckDB statements."""
 
+import datetime
+
 import duckdb
 import pandas as pd
 import pytest
 
-from recordfold.plans import bulk, files, live, reports, streams, trips
+from recordfold.plans import bulk, consolidation, files, live, migration, reports, streams, trips
 from test_reports import assert_same, frame
 
-TABLES = ["co2_hits", "co2_live", "leaf_hits", "leaf_target", "bulk_responses", "dump_files"]
+TABLES = ["co2_migrated", "co2_hits", "co2_live", "leaf_hits", "leaf_target", "bulk_responses", "dump_files"]
 
 CASES = [
+    (consolidation.rejected_readings, consolidation.CONSOLIDATE_REJECTS_SQL, ["file_name", "line_no"]),
+    (consolidation.normalized_readings, consolidation.NORMALIZE_READINGS_SQL, ["file_name", "line_no"]),
+    (consolidation.consolidated_readings, consolidation.CONSOLIDATE_READINGS_SQL, ["number", "JPtime"]),
+    (consolidation.derived_utc_readings, consolidation.CONSOLIDATE_DERIVE_UTC_SQL, ["number", "JPtime"]),
+    (consolidation.zero_temp_readings, consolidation.CONSOLIDATE_KEEP_ZERO_TEMP_SQL, ["number", "JPtime"]),
+    (consolidation.selected_files_readings, consolidation.CONSOLIDATE_SELECTED_FILES_SQL, ["number", "JPtime"]),
+    (reports.room_daily_stats, reports.ROOM_DAILY_STATS_SQL, ["number", "day"]),
+    (reports.ppm_exceedance_hours, reports.PPM_EXCEEDANCE_HOURS_SQL, ["number", "hour_start"]),
+    (reports.room_coverage_gaps, reports.ROOM_COVERAGE_GAPS_SQL, ["number", "gap_start"]),
+    (reports.reading_cadence, reports.READING_CADENCE_SQL, ["number"]),
+    (reports.file_monthly_volume, reports.FILE_MONTHLY_VOLUME_SQL, ["file_name", "month"]),
+    (reports.busiest_rooms, reports.BUSIEST_ROOMS_SQL, ["rank"]),
+    (reports.latest_reading_per_room, reports.LATEST_READING_PER_ROOM_SQL, ["number"]),
+    (reports.daily_top_ppm_rooms, reports.DAILY_TOP_PPM_ROOMS_SQL, ["day", "rank"]),
+    (reports.room_addresses, reports.ROOM_ADDRESSES_SQL, ["number", "ip"]),
+    (reports.key_conflicts, reports.KEY_CONFLICTS_SQL, ["number", "JPtime", "column_name"]),
+    (reports.late_lines, reports.LATE_LINES_SQL, ["file_name", "line_no"]),
+    (migration.backfill_gap, migration.BACKFILL_GAP_SQL, ["number", "JPtime"]),
+    (migration.gap_summary, migration.GAP_SUMMARY_SQL, ["lo"]),
+    (migration.missing_from_migration, migration.MISSING_FROM_MIGRATION_SQL, ["number", "JPtime"]),
+    (migration.merge_incremental_dumps, migration.MERGE_INCREMENTAL_DUMPS_SQL, ["number", "JPtime"]),
     (bulk.bulk_action_outcomes, bulk.BULK_ACTION_OUTCOMES_SQL, ["action_no"]),
     (bulk.bulk_failures, bulk.BULK_FAILURES_SQL, ["action_no"]),
     (bulk.bulk_status_summary, bulk.BULK_STATUS_SUMMARY_SQL, ["index_name", "attempt", "status"]),
@@ -58,7 +81,8 @@ def test_job_equals_statement(spark, request, folder_name, job, sql, keys):
             exp[c] = exp[c].map(lambda v: list(v) if v is not None else None)
     got = got[list(exp.columns)]
     for c in exp.columns:
-        if pd.api.types.is_datetime64_any_dtype(got[c]) or pd.api.types.is_datetime64_any_dtype(exp[c]):
-            got[c] = pd.to_datetime(got[c])
-            exp[c] = pd.to_datetime(exp[c])
+        sample = [v for v in list(got[c]) + list(exp[c]) if v is not None and not (isinstance(v, float) and v != v)]
+        if sample and isinstance(sample[0], (datetime.date, pd.Timestamp)):
+            got[c] = [None if v is None or v is pd.NaT else pd.Timestamp(v) for v in got[c]]
+            exp[c] = [None if v is None or v is pd.NaT else pd.Timestamp(v) for v in exp[c]]
     assert_same(_fill_keys(got, keys), _fill_keys(exp, keys), keys)
