@@ -156,3 +156,17 @@ MERGE_INCREMENTAL_DUMPS_SQL = _readings_sql(
     + ", ".join(f"coalesce(t.{c}, r.{c}) AS {c}" for c in ["TEMP", "utctime", "RH", "ip", "PPM", "Temperature", "data", "index_name", "ms"])
     + " FROM co2_migrated t FULL JOIN r ON t.number = r.number AND t.JPtime = r.JPtime"
 )
+
+MIGRATION_RECONCILE_SQL = _readings_sql(
+    ", lhs AS (SELECT * FROM r WHERE JPtime <= (SELECT max(JPtime) FROM co2_migrated)),"
+    " j AS (SELECT coalesce(lhs.number, t.number) AS number, coalesce(lhs.JPtime, t.JPtime) AS JPtime,"
+    " lhs.number IS NOT NULL AS in_l, t.number IS NOT NULL AS in_t, list_filter(["
+    + ", ".join(
+        f"CASE WHEN lhs.{c} IS DISTINCT FROM t.{c} THEN '{c}' END"
+        for c in ["TEMP", "utctime", "RH", "ip", "PPM", "Temperature", "data", "index_name", "ms"]
+    )
+    + "], lambda x: x IS NOT NULL) AS diff FROM lhs FULL JOIN co2_migrated t ON lhs.number = t.number AND lhs.JPtime = t.JPtime)"
+    " SELECT number, JPtime, CASE WHEN NOT in_t THEN 'dumps_only' WHEN NOT in_l THEN 'table_only'"
+    " WHEN len(diff) = 0 THEN 'equal' ELSE 'different' END AS status,"
+    " CASE WHEN in_l AND in_t AND len(diff) > 0 THEN diff ELSE []::VARCHAR[] END AS diff_columns FROM j"
+).replace(")\n, lhs AS", "),\nlhs AS")

@@ -216,3 +216,65 @@ LATE_LINES_SQL = _over_normalized(
     " SELECT file_name, line_no, number, JPtime, (epoch_us(ahead) - epoch_us(JPtime)) / 1e6 AS lateness_seconds FROM a"
     " WHERE epoch_us(ahead) - epoch_us(JPtime) > CAST(3600000000 AS BIGINT)"
 ).replace(")\n, a AS", "),\na AS")
+
+
+def _over_lines(select: str) -> str:
+    """DuckDB statement with CTE ``c`` holding every classified line and its raw fields."""
+    from recordfold.plans.consolidation import CO2_LINES_SQL
+
+    return CO2_LINES_SQL + select
+
+
+def _num(c: str) -> str:
+    from recordfold.plans.consolidation import _num_sql
+
+    return _num_sql(c)
+
+
+TIME_DISAGREEMENT_SQL = _over_lines(
+    "SELECT file_name, line_no, upper(raw_number) AS number, wall_jp AS JPtime, wall_utc AS utctime,"
+    " (epoch_us(wall_jp) - epoch_us(wall_utc)) / 1e6 AS diff_seconds FROM c"
+    " WHERE status = 'accepted' AND coalesce(raw_JPtime, '') <> '' AND coalesce(raw_utctime, '') <> ''"
+    " AND epoch_us(wall_jp) - epoch_us(wall_utc) <> CAST(32400000000 AS BIGINT)"
+)
+
+ROOM_KEY_VARIANTS_SQL = _over_lines(
+    ", k AS (SELECT upper(raw_number) AS number, raw_number, count(*) AS n_lines FROM c"
+    " WHERE status = 'accepted' GROUP BY 1, 2)"
+    " SELECT * FROM k QUALIFY count(*) OVER (PARTITION BY number) >= 2"
+).replace(")\n, k AS", "),\nk AS")
+
+TEMP_FALLBACK_AUDIT_SQL = _over_lines(
+    ", x AS (SELECT upper(raw_number) AS number, " + _num("raw_TEMP") + " AS t, " + _num("raw_Temperature") + " AS u"
+    " FROM c WHERE status = 'accepted')"
+    " SELECT number, count(*) AS n_rows, count_if(t IS NOT NULL AND t <> 0) AS n_temp,"
+    " count_if(NOT coalesce(t <> 0, false) AND u IS NOT NULL) AS n_from_temperature,"
+    " count_if(coalesce(t = 0, false) AND u IS NULL) AS n_zero_lost, count_if(t IS NULL AND u IS NULL) AS n_none FROM x GROUP BY 1"
+).replace(")\n, x AS", "),\nx AS")
+
+AUDIT_MEASURES_SQL = _over_lines(
+    " UNION ALL ".join(
+        f"SELECT '{f}' AS field, count_if(raw_{f} IS NOT NULL) AS n_present,"
+        f" count_if(regexp_full_match(raw_{f}, '[ \\t\\n\\r\\f\\v]*')) AS n_empty,"
+        f" count_if(regexp_full_match(raw_{f}, '(?i)[ \\t\\n\\r\\f\\v]*nan[ \\t\\n\\r\\f\\v]*')) AS n_nan,"
+        f" count_if(coalesce({_num('raw_' + f)} = 0, false)) AS n_zero,"
+        f" count_if(raw_{f} IS NOT NULL AND NOT regexp_full_match(raw_{f}, '[ \\t\\n\\r\\f\\v]*')"
+        f" AND NOT regexp_full_match(raw_{f}, '(?i)[ \\t\\n\\r\\f\\v]*nan[ \\t\\n\\r\\f\\v]*') AND {_num('raw_' + f)} IS NULL) AS n_bad,"
+        f" count_if({_num('raw_' + f)} IS NOT NULL) AS n_ok FROM c WHERE has_source"
+        for f in ("TEMP", "Temperature", "RH", "PPM")
+    )
+)
+
+
+def _offset_sql(m: str) -> str:
+    digits = f"replace({m}.o, ':', '')"
+    return (
+        f"CASE WHEN {m}.o = '' THEN NULL WHEN {m}.o = 'Z' THEN 0 ELSE (CASE WHEN left({m}.o, 1) = '-' THEN -1 ELSE 1 END)"
+        f" * (substr({digits}, 2, 2)::BIGINT * 3600 + substr({digits}, 4, 2)::BIGINT * 60) END"
+    )
+
+
+PARSE_INSTANTS_SQL = _over_lines(
+    "SELECT file_name, line_no, wall_jp - to_seconds(coalesce(" + _offset_sql("m_jp") + ", 32400)) AS jp_utc,"
+    " wall_utc - to_seconds(coalesce(" + _offset_sql("m_utc") + ", 0)) AS utc_utc FROM c WHERE has_source"
+)

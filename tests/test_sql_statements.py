@@ -30,6 +30,12 @@ CASES = [
     (reports.key_conflicts, reports.KEY_CONFLICTS_SQL, ["number", "JPtime", "column_name"]),
     (reports.late_lines, reports.LATE_LINES_SQL, ["file_name", "line_no"]),
     (migration.backfill_gap, migration.BACKFILL_GAP_SQL, ["number", "JPtime"]),
+    (reports.time_disagreement, reports.TIME_DISAGREEMENT_SQL, ["file_name", "line_no"]),
+    (reports.room_key_variants, reports.ROOM_KEY_VARIANTS_SQL, ["number", "raw_number"]),
+    (reports.temp_fallback_audit, reports.TEMP_FALLBACK_AUDIT_SQL, ["number"]),
+    (reports.audit_measures, reports.AUDIT_MEASURES_SQL, ["field"]),
+    (consolidation.parsed_instants, reports.PARSE_INSTANTS_SQL, ["file_name", "line_no"]),
+    (migration.migration_reconcile, migration.MIGRATION_RECONCILE_SQL, ["number", "JPtime"]),
     (migration.gap_summary, migration.GAP_SUMMARY_SQL, ["lo"]),
     (migration.missing_from_migration, migration.MISSING_FROM_MIGRATION_SQL, ["number", "JPtime"]),
     (migration.merge_incremental_dumps, migration.MERGE_INCREMENTAL_DUMPS_SQL, ["number", "JPtime"]),
