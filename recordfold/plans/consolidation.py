@@ -183,3 +183,17 @@ CONSOLIDATE_DERIVE_UTC_SQL = co2_lines_sql(missing_utc="derive") + merged_sql()
 CONSOLIDATE_KEEP_ZERO_TEMP_SQL = co2_lines_sql(zero_is_missing=False) + merged_sql()
 
 CONSOLIDATE_SELECTED_FILES_SQL = co2_lines_sql("WHERE file_name IN ('2022_co2.json', '2023_co2.json')") + merged_sql()
+
+
+def _offset_sql(m: str) -> str:
+    digits = f"replace({m}.o, ':', '')"
+    return (
+        f"CASE WHEN {m}.o = '' THEN NULL WHEN {m}.o = 'Z' THEN 0 ELSE (CASE WHEN left({m}.o, 1) = '-' THEN -1 ELSE 1 END)"
+        f" * (substr({digits}, 2, 2)::BIGINT * 3600 + substr({digits}, 4, 2)::BIGINT * 60) END"
+    )
+
+
+PARSE_INSTANTS_SQL = CO2_LINES_SQL + (
+    "SELECT file_name, line_no, wall_jp - to_seconds(coalesce(" + _offset_sql("m_jp") + ", 32400)) AS jp_utc,"
+    " wall_utc - to_seconds(coalesce(" + _offset_sql("m_utc") + ", 0)) AS utc_utc FROM c WHERE has_source"
+)

@@ -34,7 +34,7 @@ CASES = [
     (reports.room_key_variants, reports.ROOM_KEY_VARIANTS_SQL, ["number", "raw_number"]),
     (reports.temp_fallback_audit, reports.TEMP_FALLBACK_AUDIT_SQL, ["number"]),
     (reports.audit_measures, reports.AUDIT_MEASURES_SQL, ["field"]),
-    (consolidation.parsed_instants, reports.PARSE_INSTANTS_SQL, ["file_name", "line_no"]),
+    (consolidation.parsed_instants, consolidation.PARSE_INSTANTS_SQL, ["file_name", "line_no"]),
     (migration.migration_reconcile, migration.MIGRATION_RECONCILE_SQL, ["number", "JPtime"]),
     (migration.gap_summary, migration.GAP_SUMMARY_SQL, ["lo"]),
     (migration.missing_from_migration, migration.MISSING_FROM_MIGRATION_SQL, ["number", "JPtime"]),
