@@ -111,6 +111,13 @@ def _wall_sql(m: str) -> str:
     return f"CASE WHEN {ok} THEN {w} + to_microseconds({micros}) END"
 
 
+def _offset_sql(m: str) -> str:
+    digits = f"replace({m}.o, ':', '')"
+    return (
+        f"CASE WHEN {m}.o = '' THEN NULL WHEN {m}.o = 'Z' THEN 0 ELSE (CASE WHEN left({m}.o, 1) = '-' THEN -1 ELSE 1 END)"
+        f" * (substr({digits}, 2, 2)::BIGINT * 3600 + substr({digits}, 4, 2)::BIGINT * 60) END"
+    )
+
 def _num_sql(text: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({text}, '{_NUM_RE}') "
@@ -120,14 +127,21 @@ def _num_sql(text: str) -> str:
 
 _FIELDS = ["number", "JPtime", "TEMP", "utctime", "RH", "ip", "PPM", "Temperature", "data", "index_name", "ms"]
 
-def co2_lines_sql(where: str = "", missing_utc: str = "null", zero_is_missing: bool = True) -> str:
+def co2_lines_sql(where: str = "", missing_utc: str = "null", zero_is_missing: bool = True, offsets: str = "ignore") -> str:
     """CTEs ``c`` (classified lines) and ``n`` (normalized readings) over co2_hits."""
     temp_missing = (
         f"{_num_sql('raw_TEMP')} IS NULL OR {_num_sql('raw_TEMP')} = 0" if zero_is_missing else f"{_num_sql('raw_TEMP')} IS NULL"
     )
-    utc = "wall_utc"
+    jp, utc = "wall_jp", "wall_utc"
+    if offsets == "convert":
+        jp = f"(wall_jp - to_seconds(coalesce({_offset_sql('m_jp')}, 32400)) + INTERVAL 9 HOUR)"
+        utc = f"(wall_utc - to_seconds(coalesce({_offset_sql('m_utc')}, 0)))"
+    jp_time = f"coalesce({jp}, {utc} + INTERVAL 9 HOUR)"
+    utc_time = utc
     if missing_utc == "derive":
-        utc = "coalesce(wall_utc, coalesce(wall_jp, wall_utc + INTERVAL 9 HOUR) - INTERVAL 9 HOUR)"
+        utc_time = f"coalesce({utc}, {jp_time} - INTERVAL 9 HOUR)"
+    elif missing_utc == "carry":
+        utc_time = f"last_value({utc} IGNORE NULLS) OVER (ORDER BY file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     return (
         "WITH l AS (SELECT file_name, line_no, line,"
         " regexp_full_match(line, '[ \\t\\n\\r\\f\\v]*') AS is_blank,"
@@ -147,9 +161,9 @@ def co2_lines_sql(where: str = "", missing_utc: str = "null", zero_is_missing: b
         " WHEN (coalesce(raw_JPtime, '') <> '' AND wall_jp IS NULL) OR (coalesce(raw_utctime, '') <> '' AND wall_utc IS NULL)"
         " THEN 'bad_time' ELSE 'accepted' END AS status FROM t),\n"
         "n AS (SELECT file_name, line_no, upper(raw_number) AS number,"
-        " coalesce(wall_jp, wall_utc + INTERVAL 9 HOUR) AS JPtime,"
+        f" {jp_time} AS JPtime,"
         f" CASE WHEN {temp_missing} THEN {_num_sql('raw_Temperature')} ELSE {_num_sql('raw_TEMP')} END AS TEMP,"
-        f" {utc} AS utctime, " + _num_sql("raw_RH") + " AS RH, raw_ip AS ip, " + _num_sql("raw_PPM") + " AS PPM, "
+        f" {utc_time} AS utctime, " + _num_sql("raw_RH") + " AS RH, raw_ip AS ip, " + _num_sql("raw_PPM") + " AS PPM, "
         + _num_sql("raw_Temperature") + " AS Temperature, raw_data AS data, raw_index_name AS index_name, raw_ms AS ms"
         " FROM c WHERE status = 'accepted')\n"
     )
@@ -182,15 +196,12 @@ CONSOLIDATE_DERIVE_UTC_SQL = co2_lines_sql(missing_utc="derive") + merged_sql()
 
 CONSOLIDATE_KEEP_ZERO_TEMP_SQL = co2_lines_sql(zero_is_missing=False) + merged_sql()
 
-CONSOLIDATE_SELECTED_FILES_SQL = co2_lines_sql("WHERE file_name IN ('2022_co2.json', '2023_co2.json')") + merged_sql()
+CONSOLIDATE_CARRY_UTC_SQL = co2_lines_sql(missing_utc="carry") + merged_sql()
 
+CONSOLIDATE_CONVERT_OFFSETS_SQL = co2_lines_sql(offsets="convert") + merged_sql()
+
+CONSOLIDATE_SELECTED_FILES_SQL = co2_lines_sql("WHERE file_name IN ('2022_co2.json', '2023_co2.json')") + merged_sql()
 
-def _offset_sql(m: str) -> str:
-    digits = f"replace({m}.o, ':', '')"
-    return (
-        f"CASE WHEN {m}.o = '' THEN NULL WHEN {m}.o = 'Z' THEN 0 ELSE (CASE WHEN left({m}.o, 1) = '-' THEN -1 ELSE 1 END)"
-        f" * (substr({digits}, 2, 2)::BIGINT * 3600 + substr({digits}, 4, 2)::BIGINT * 60) END"
-    )
 
 
 PARSE_INSTANTS_SQL = CO2_LINES_SQL + (

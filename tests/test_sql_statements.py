@@ -16,6 +16,8 @@ CASES = [
     (consolidation.normalized_readings, consolidation.NORMALIZE_READINGS_SQL, ["file_name", "line_no"]),
     (consolidation.consolidated_readings, consolidation.CONSOLIDATE_READINGS_SQL, ["number", "JPtime"]),
     (consolidation.derived_utc_readings, consolidation.CONSOLIDATE_DERIVE_UTC_SQL, ["number", "JPtime"]),
+    (consolidation.carried_utc_readings, consolidation.CONSOLIDATE_CARRY_UTC_SQL, ["number", "JPtime"]),
+    (consolidation.converted_offset_readings, consolidation.CONSOLIDATE_CONVERT_OFFSETS_SQL, ["number", "JPtime"]),
     (consolidation.zero_temp_readings, consolidation.CONSOLIDATE_KEEP_ZERO_TEMP_SQL, ["number", "JPtime"]),
     (consolidation.selected_files_readings, consolidation.CONSOLIDATE_SELECTED_FILES_SQL, ["number", "JPtime"]),
     (reports.room_daily_stats, reports.ROOM_DAILY_STATS_SQL, ["number", "day"]),
