@@ -170,3 +170,31 @@ MIGRATION_RECONCILE_SQL = _readings_sql(
     " WHEN len(diff) = 0 THEN 'equal' ELSE 'different' END AS status,"
     " CASE WHEN in_l AND in_t AND len(diff) > 0 THEN diff ELSE []::VARCHAR[] END AS diff_columns FROM j"
 ).replace(")\n, lhs AS", "),\nlhs AS")
+
+
+def _unified_sql() -> str:
+    from recordfold.plans.consolidation import _parts_sql, _wall_sql
+
+    cols = ["TEMP", "utctime", "RH", "ip", "PPM", "Temperature", "data", "index_name", "ms"]
+
+    def present(c):
+        return f"coalesce({c}, '') <> ''"
+
+    return _gap_sql("").rstrip("\n") + (
+        ",\nlv AS (SELECT doc_id, number AS live_number, JPtime AS jp_text, utctime AS utc_text, TEMP AS l_temp, RH AS l_rh,"
+        " PPM AS l_ppm, ip AS l_ip, index_name AS l_index, "
+        + _parts_sql("JPtime", "m_ljp") + ", " + _parts_sql("utctime", "m_lutc") + " FROM co2_live),\n"
+        "lw AS (SELECT *, " + _wall_sql("m_ljp") + " AS w_jp, " + _wall_sql("m_lutc") + " AS w_utc FROM lv),\n"
+        "u AS (SELECT number, JPtime, " + ", ".join(cols) + ", 0 AS rk, CAST(NULL AS VARCHAR) AS doc, 'migrated' AS src FROM co2_migrated"
+        " UNION ALL SELECT number, JPtime, " + ", ".join(cols) + ", 1, NULL, 'gap' FROM gap"
+        " UNION ALL SELECT upper(live_number), coalesce(w_jp, w_utc + INTERVAL 9 HOUR), l_temp, w_utc, l_rh, l_ip, l_ppm,"
+        " CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR), l_index, CAST(NULL AS VARCHAR), 2, doc_id, 'live' FROM lw"
+        f" WHERE live_number IS NOT NULL AND ({present('jp_text')} OR {present('utc_text')})"
+        f" AND NOT ({present('jp_text')} AND w_jp IS NULL) AND NOT ({present('utc_text')} AND w_utc IS NULL))\n"
+        "SELECT number, JPtime, "
+        + ", ".join(f"first({c} ORDER BY rk, doc) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in cols)
+        + ", first(src ORDER BY rk, doc) AS source_name FROM u GROUP BY number, JPtime"
+    )
+
+
+UNIFIED_TIMELINE_SQL = _unified_sql()

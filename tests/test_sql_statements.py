@@ -38,6 +38,7 @@ CASES = [
     (reports.audit_measures, reports.AUDIT_MEASURES_SQL, ["field"]),
     (consolidation.parsed_instants, consolidation.PARSE_INSTANTS_SQL, ["file_name", "line_no"]),
     (migration.migration_reconcile, migration.MIGRATION_RECONCILE_SQL, ["number", "JPtime"]),
+    (migration.unified_timeline, migration.UNIFIED_TIMELINE_SQL, ["number", "JPtime"]),
     (migration.gap_summary, migration.GAP_SUMMARY_SQL, ["lo"]),
     (migration.missing_from_migration, migration.MISSING_FROM_MIGRATION_SQL, ["number", "JPtime"]),
     (migration.merge_incremental_dumps, migration.MERGE_INCREMENTAL_DUMPS_SQL, ["number", "JPtime"]),
