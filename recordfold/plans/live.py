@@ -79,3 +79,7 @@ LIVE_HISTORY_BY_ROOM_SQL = LIVE_UTC_CTE + """
 SELECT number, count(*) AS n_docs, min(utc) AS first_utc, max(utc) AS last_utc
 FROM v WHERE utc < TIMESTAMP '2023-06-01 00:00:00' GROUP BY 1
 """
+
+LIVE_DEDUPE_SQL = LIVE_UTC_CTE + """
+SELECT min(doc_id) AS doc_id, number, utc FROM v GROUP BY number, utc
+"""

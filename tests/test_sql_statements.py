@@ -58,6 +58,7 @@ CASES = [
     (live.live_duplicate_readings, live.LIVE_DUPLICATE_READINGS_SQL, ["number", "utc"]),
     (live.live_history_by_room, live.LIVE_HISTORY_BY_ROOM_SQL, ["number"]),
     (streams.stream_live_hourly_stats, live.LIVE_HOURLY_STATS_SQL, ["number", "hour_start"]),
+    (streams.stream_live_dedupe, live.LIVE_DEDUPE_SQL, ["number", "utc"]),
 ]
 
 
