@@ -11,18 +11,12 @@ Reasons, first that applies: ``bad_json`` (not a JSON object), ``no_source``
 (a non-empty time in no accepted layout). Blank lines are skipped.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.functions import measures as M
 from recordfold.functions import timestamps as TS
-from recordfold.schemas import (
-    ENVELOPE_SCHEMA,
-    MEASURES,
-    OPAQUE_ENVELOPE_SCHEMA,
-    READING_COLUMNS,
-    TEXT_FIELDS,
-)
+from recordfold.schemas import ENVELOPE_SCHEMA, OPAQUE_ENVELOPE_SCHEMA, READING_COLUMNS, TEXT_FIELDS
 
 ARRIVAL = ["file_name", "line_no"]
 
@@ -184,17 +178,3 @@ def measure_audit_columns(src: Column, field: str) -> dict:
         "ok": ok,
     }
 
-
-def arrival_window(*partition_cols) -> Window:
-    return Window.partitionBy(*partition_cols).orderBy(*ARRIVAL)
-
-
-__all__ = [
-    "classify_lines",
-    "rejected_lines",
-    "normalize_readings",
-    "readings_from_source",
-    "event_times",
-    "measure_audit_columns",
-    "MEASURES",
-]
