@@ -80,9 +80,19 @@ def select_files(listing: DataFrame, dump_dir: str = "jsons", allow=None) -> Dat
 
 
 def envelope_index(lines: DataFrame) -> DataFrame:
-    """Add ``_index``: the envelope's index name, null when the line is not a JSON object."""
-    env = F.from_json("line", "_index string")
-    return lines.withColumn("_index", env["_index"])
+    """Add ``_index``: the envelope's text index name.
+
+    Null when the line is not one JSON object or ``_index`` is not a JSON
+    string. Spark's reader returns any value of a string field as text, so a
+    value that could have been written as a number, boolean, object or array
+    is confirmed as a string by a variant parse of that line alone.
+    """
+    text = F.from_json("line", "_index string", {"allowSingleQuotes": "false"})["_index"]
+    ambiguous = text.rlike(r"^(-?[0-9].*|true|false|[\[{].*)$")
+    declared = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$._index", "variant"))
+    is_text = F.when(ambiguous, declared == F.lit("STRING")).otherwise(F.lit(True))
+    whole = F.col("line").rlike(r"\}[ \t\n\r]*\z")
+    return lines.withColumn("_index", F.when(whole & is_text, text))
 
 
 def select_indices(lines: DataFrame, pattern: str = ".*co2.*") -> DataFrame:

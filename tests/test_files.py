@@ -97,3 +97,23 @@ def test_json_array_files(spark, scratch):
     except Exception:
         raised = True
     assert raised
+
+
+def test_select_indices_needs_text_index(spark):
+    from conftest import lines_frame
+    from recordfold.sources.dumps import select_indices
+
+    # Made-up envelopes: text and numeric index names, a non-object line and trailing text.
+    rows = [
+        ("a.json", 1, '{"_index":"co2_a","_source":{}}'),
+        ("a.json", 2, '{"_index":"2023_co2","_source":{}}'),
+        ("a.json", 3, '{"_index":2023,"_source":{}}'),
+        ("a.json", 4, '[{"_index":"co2"}]'),
+        ("a.json", 5, '{"_index":"co2"} tail'),
+        ("a.json", 6, '{"_index":"leaf"}'),
+        ("a.json", 7, '{"_index":"CO2"}'),
+    ]
+    got = {(r.line_no, r.index_name) for r in select_indices(lines_frame(spark, rows)).collect()}
+    assert got == {(1, "co2_a"), (2, "2023_co2")}
+    everything = {r.line_no for r in select_indices(lines_frame(spark, rows), ".*").collect()}
+    assert everything == {1, 2, 6, 7}
