@@ -41,6 +41,7 @@ ODD_LINES = [
     ("z.json", 12, '{"_source":{"number":"a","JPtime":"2023-01-01T00:00:00"}}'),
     ("z.json", 13, '{"_source":{"number":"a","JPtime":"2023-01-01T00:00:00"}} trailing'),
     ("z.json", 14, "{'_source':{'number':'a','JPtime':'2023-01-01T00:00:00'}}"),
+    ("z.json", 15, '{"_source":"{\\"number\\":\\"a\\",\\"JPtime\\":\\"2023-01-01T00:00:00\\"}"}'),
 ]
 
 
@@ -96,6 +97,7 @@ def test_reject_reasons_and_law(spark):
         11: "bad_time",
         13: "bad_json",
         14: "bad_json",
+        15: "no_source",
     }
     counts = {r.status: r["count"] for r in classified.groupBy("status").count().collect()}
     assert counts == {"blank": 2, "accepted": 1, **{k: v for k, v in _tally(reasons).items()}}
