@@ -84,6 +84,13 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def reject_summary(rejected: DataFrame) -> DataFrame:
+    """Quarantined lines per dump file and reason, with the first line number of each."""
+    return rejected.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def event_times(src: Column, offsets: str = "ignore"):
     """``(JPtime, utctime)`` of a raw reading as wall-clock ``timestamp_ntz``.
 

@@ -7,6 +7,7 @@ from recordfold.functions import timestamps as TS
 from recordfold.operators.carry import carry_forward
 from recordfold.operators.merge import merge_readings
 from recordfold.operators.normalize import ARRIVAL, classify_lines, normalize_readings, rejected_lines
+from recordfold.operators.normalize import reject_summary as summarize_rejects
 from recordfold.schemas import READING_COLUMNS
 from recordfold.session import cut_lineage
 from recordfold.sources.tables import read_table
@@ -38,6 +39,11 @@ def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_lines(classify_lines(co2_lines(spark, folder)))
 
 
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many CO2 dump lines each file lost to each reject reason."""
+    return summarize_rejects(rejected_readings(spark, folder))
+
+
 def carried_utc_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical table with the legacy rule: a reading without utctime inherits the last one seen.
 
@@ -190,6 +196,11 @@ CONSOLIDATE_REJECTS_SQL = CO2_LINES_SQL + (
 
 NORMALIZE_READINGS_SQL = CO2_LINES_SQL + "SELECT * FROM n"
 
+REJECT_SUMMARY_SQL = CO2_LINES_SQL + (
+    "SELECT file_name, status AS reason, count(*) AS n_lines, min(line_no) AS first_line_no FROM c"
+    " WHERE status NOT IN ('blank', 'accepted') GROUP BY 1, 2"
+)
+
 CONSOLIDATE_READINGS_SQL = CO2_LINES_SQL + merged_sql()
 
 CONSOLIDATE_DERIVE_UTC_SQL = co2_lines_sql(missing_utc="derive") + merged_sql()

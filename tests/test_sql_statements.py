@@ -13,6 +13,7 @@ TABLES = ["co2_migrated", "co2_hits", "co2_live", "leaf_hits", "leaf_target", "b
 
 CASES = [
     (consolidation.rejected_readings, consolidation.CONSOLIDATE_REJECTS_SQL, ["file_name", "line_no"]),
+    (consolidation.reject_summary, consolidation.REJECT_SUMMARY_SQL, ["file_name", "reason"]),
     (consolidation.normalized_readings, consolidation.NORMALIZE_READINGS_SQL, ["file_name", "line_no"]),
     (consolidation.consolidated_readings, consolidation.CONSOLIDATE_READINGS_SQL, ["number", "JPtime"]),
     (consolidation.derived_utc_readings, consolidation.CONSOLIDATE_DERIVE_UTC_SQL, ["number", "JPtime"]),
