@@ -72,3 +72,19 @@ def test_stream_restart_does_not_double_count(spark, tiny, scratch):
     first = sorted(S.live_hourly_result(spark, out).collect())
     S.live_hourly_stream(live(), out, cp)
     assert sorted(S.live_hourly_result(spark, out).collect()) == first
+
+
+def test_dedupe_and_outcome_streams_survive_restart(spark, tiny, scratch):
+    live = lambda: S.file_stream(spark, tiny, "co2_live", "co2_live.parquet")
+    out, cp = f"{scratch}/dedupe", f"{scratch}/dedupe_cp"
+    S.live_dedupe_stream(live(), out, cp)
+    first = sorted(S.live_dedupe_result(spark, out).collect())
+    S.live_dedupe_stream(live(), out, cp)
+    assert sorted(S.live_dedupe_result(spark, out).collect()) == first
+    assert len(first) == len({(r.number, r.utc) for r in first})
+    responses = lambda: S.file_stream(spark, tiny, "bulk_responses", "bulk_responses.parquet")
+    out, cp = f"{scratch}/outcomes", f"{scratch}/outcomes_cp"
+    S.bulk_outcome_stream(responses(), out, cp)
+    once = sorted(S.bulk_outcome_result(spark, out).collect())
+    S.bulk_outcome_stream(responses(), out, cp)
+    assert sorted(S.bulk_outcome_result(spark, out).collect()) == once == sorted(PB.bulk_action_outcomes(spark, tiny).collect())
