@@ -63,9 +63,10 @@ def resend_until_settled(spark: SparkSession, folder: str, send=None, max_rounds
 
     Each round takes the actions whose latest response was 429 or 503, sends
     them again through ``send`` (by default a staging sender that accepts
-    every action) and appends the new responses as the next attempt. The
-    result is one row per action that needed resending: its final status,
-    attempts and the round that settled it (null if still pending).
+    every action) and appends the new responses as the next attempt, until no
+    action is pending or ``max_rounds`` have run. The result is one row per
+    action that needed resending: its final outcome after the rounds and
+    ``settled``, false when it is still throttled or unavailable.
     """
     log = responses(spark, folder).select("action_no", "attempt", "index_name", "doc_id", "status")
     work = new_work_dir(spark, "resend")
