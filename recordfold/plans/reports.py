@@ -37,6 +37,11 @@ def reading_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reading_cadence(reading_times(spark, folder))
 
 
+def room_daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room and Japan day, readings received against the room's usual cadence."""
+    return reports.daily_completeness(reading_times(spark, folder))
+
+
 def file_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted readings per dump file and Japan month, with distinct keys and rooms."""
     return reports.file_monthly_volume(normalized_readings(spark, folder))
@@ -265,3 +270,13 @@ AUDIT_MEASURES_SQL = _over_lines(
     )
 )
 
+
+ROOM_DAILY_COMPLETENESS_SQL = _over_readings(
+    ", g AS (SELECT number, (epoch_us(JPtime) - epoch_us(lag(JPtime) OVER (PARTITION BY number ORDER BY JPtime))) / 1e6 AS iv FROM r),"
+    " med AS (SELECT number, median(iv) AS m FROM g WHERE iv IS NOT NULL GROUP BY 1),"
+    " d AS (SELECT number, CAST(JPtime AS DATE) AS day, count(*) AS n_readings FROM r GROUP BY 1, 2)"
+    " SELECT d.number, d.day, d.n_readings, med.m AS median_seconds,"
+    " CASE WHEN med.m > 0 THEN 86400.0 / med.m END AS expected_readings,"
+    " d.n_readings / CASE WHEN med.m > 0 THEN 86400.0 / med.m END AS completeness"
+    " FROM d LEFT JOIN med ON d.number = med.number"
+).replace(")\n, g AS", "),\ng AS")

@@ -271,3 +271,18 @@ def test_exact_median_with_ties_and_a_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
     assert got == {"hot": float(np.median(hot)), "even": 3.0, "one": 3.5, "nulls": 2.0}
+
+
+def test_room_daily_completeness(spark, small, merged):
+    pairs = pd.DataFrame(_ordered_pairs(merged), columns=["number", "a", "b", "s"])
+    med = pairs.groupby("number").s.median()
+    m = merged.copy()
+    m["day"] = m.JPtime.dt.date
+    rows = []
+    for (num, day), g in m.groupby(["number", "day"]):
+        md = med.get(num)
+        md = None if md is None or pd.isna(md) else float(md)
+        exp = 86400.0 / md if md and md > 0 else None
+        rows.append(dict(number=num, day=day, n_readings=len(g), median_seconds=md, expected_readings=exp,
+                         completeness=len(g) / exp if exp else None))
+    assert_same(frame(P.room_daily_completeness(spark, small)), pd.DataFrame(rows), ["number", "day"])

@@ -25,6 +25,7 @@ CASES = [
     (reports.ppm_exceedance_hours, reports.PPM_EXCEEDANCE_HOURS_SQL, ["number", "hour_start"]),
     (reports.room_coverage_gaps, reports.ROOM_COVERAGE_GAPS_SQL, ["number", "gap_start"]),
     (reports.reading_cadence, reports.READING_CADENCE_SQL, ["number"]),
+    (reports.room_daily_completeness, reports.ROOM_DAILY_COMPLETENESS_SQL, ["number", "day"]),
     (reports.file_monthly_volume, reports.FILE_MONTHLY_VOLUME_SQL, ["file_name", "month"]),
     (reports.busiest_rooms, reports.BUSIEST_ROOMS_SQL, ["rank"]),
     (reports.latest_reading_per_room, reports.LATEST_READING_PER_ROOM_SQL, ["number"]),
