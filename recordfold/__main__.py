@@ -1,6 +1,6 @@
 """Command line: ``python -m recordfold <job> <project folder> <output root>``.
 
-Jobs: consolidate, apply-dumps, backfill, copy-trips (see ``recordfold.plans.pipelines``),
+Jobs: consolidate, apply-dumps, load, backfill, copy-trips (see ``recordfold.plans.pipelines``),
 and ``report <name>`` to write any report of ``recordfold.plans`` as Parquet.
 """
 
@@ -13,6 +13,7 @@ from recordfold.session import build_session
 JOBS = {
     "consolidate": pipelines.consolidate,
     "apply-dumps": pipelines.apply_dumps,
+    "load": pipelines.load,
     "backfill": pipelines.backfill,
     "copy-trips": pipelines.copy_trips,
 }
@@ -20,7 +21,7 @@ JOBS = {
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="recordfold")
-    parser.add_argument("job", help="consolidate, apply-dumps, backfill, copy-trips or report")
+    parser.add_argument("job", help="consolidate, apply-dumps, load, backfill, copy-trips or report")
     parser.add_argument("folder", help="project folder with the <table>.parquet inputs")
     parser.add_argument("out", help="output root")
     parser.add_argument("--report", help="module.function of recordfold.plans, e.g. reports.room_daily_stats")
@@ -30,7 +31,7 @@ def main(argv=None) -> None:
     if args.job == "report":
         module, name = args.report.rsplit(".", 1)
         job = getattr(importlib.import_module(f"recordfold.plans.{module}"), name)
-        job(spark, args.folder).write.mode("overwrite").parquet(args.out)
+        job(spark, args.folder).write.parquet(args.out)
         print(args.out)
     else:
         JOBS[args.job](spark, args.folder, args.out).show(truncate=False)

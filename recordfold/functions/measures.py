@@ -11,8 +11,8 @@ NUMBER_PATTERN = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\
 # Text that counts as NaN before coercion.
 NAN_PATTERN = r"(?i)^\s*nan\s*\z"
 
-# Empty or white-space-only text.
-BLANK_PATTERN = r"^\s*\z"
+# Empty text, or white space of any script.
+BLANK_PATTERN = r"(?U)^\s*\z"
 
 
 def _col(c) -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 # Accepted layouts: 4-digit year, 1-2 digit month, day, hour, minute and second,
 # 'T' or 't' between date and time, optional 1-6 fraction digits, optional
 # offset Z, +hh:mm or +hhmm. \z anchors at the very end (no trailing newline).
-TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[Tt]\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?(Z|[+-]\d\d:?[0-5]\d)?\z"
+TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[Tt]\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?\z"
 
-OFFSET_PATTERN = r"(Z|[+-]\d\d:?[0-5]\d)\z"
+OFFSET_PATTERN = r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)\z"
 
 # Fixed offset of Japan time, in hours and seconds.
 JST_HOURS = 9
@@ -40,7 +40,8 @@ def wall_clock(text) -> Column:
     Invalid, empty or null text gives null.
     """
     text = _col(text)
-    return F.when(text.rlike(TIME_PATTERN), F.upper(text).try_cast("timestamp_ntz"))
+    written = F.regexp_replace(F.upper(text), OFFSET_PATTERN, "")
+    return F.when(text.rlike(TIME_PATTERN), written.try_cast("timestamp_ntz"))
 
 
 def offset_seconds(text) -> Column:

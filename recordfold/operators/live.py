@@ -82,6 +82,6 @@ def live_as_readings(live: DataFrame) -> DataFrame:
         "index_name": F.col("index_name"),
         "ms": F.lit(None).cast("string"),
     }
-    return live.where(ok & F.col("number").isNotNull()).select(
+    return live.where(ok).select(
         "doc_id", *[cols[c].alias(c) for c in READING_COLUMNS]
     )

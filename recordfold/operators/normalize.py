@@ -31,6 +31,11 @@ def _present(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, with nothing but white space around it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parsed_once(expr: Column) -> Column:
     """``expr`` evaluated once per row, never copied into later filters.
 
@@ -54,8 +59,8 @@ def classify_lines(lines: DataFrame, keep=ARRIVAL) -> DataFrame:
     parsed = lines.select(*keep, "line", parsed_once(env).alias("env"))
     corrupt = F.col("env._corrupt_record").isNotNull()
     opaque_bad = F.from_json(F.col("line"), OPAQUE_ENVELOPE_SCHEMA, JSON_OPTIONS)["_corrupt_record"].isNotNull()
-    # The reader stops after the first value; an object line must end with its brace.
-    trailing_text = ~F.col("line").rlike(r"\}[ \t\n\r]*\z")
+    # The reader stops after the first value, but the line must not hold anything else.
+    trailing_text = ~is_one_value(F.col("line"))
     src = F.col("env._source")
     jp, utc = src["JPtime"], src["utctime"]
     bad_time = (_present(jp) & TS.wall_clock(jp).isNull()) | (_present(utc) & TS.wall_clock(utc).isNull())

@@ -1,12 +1,15 @@
 """Bulk-load jobs: outcomes and summaries of a response log, and delivery of actions."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import bulk as B
 from recordfold.plans.migration import load_readings
 from recordfold.session import new_work_dir
-from recordfold.sinks.bulk import bulk_load, file_sender
+from recordfold.sinks.bulk import bulk_load, stage_requests
 from recordfold.sources.tables import read_table
 
 
@@ -44,61 +47,57 @@ def bulk_failures(spark: SparkSession, folder: str) -> DataFrame:
     return B.bulk_failures(responses(spark, folder))
 
 
-def stage_bulk_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Deliver the first migration's table in chunks of 100 and return one status per action.
+def stage_bulk_load(spark: SparkSession, folder: str, send: Callable | None = None) -> DataFrame:
+    """Deliver the first migration's table and return each action with its status.
 
-    Without a ``target`` folder the chunks are staged as bulk request files in
-    a fresh folder below the shared checkpoint folder. Statuses are written
-    once and read back, so inspecting them does not send again.
+    Chunks of 100 go to ``send``. Without it they are staged as bulk request files
+    below the shared checkpoint folder. Statuses are written once and read back, so
+    inspecting them does not send again.
     """
-    work = new_work_dir(spark, "bulk-load")
-    target = target or f"{work}/requests"
-    statuses = bulk_load(load_readings(spark, folder), file_sender(target))
-    statuses.write.mode("overwrite").parquet(f"{work}/statuses")
+    work, actions = new_work_dir(spark, "bulk-load"), load_readings(spark, folder)
+    statuses = bulk_load(actions, send) if send else stage_requests(actions, f"{work}/requests")
+    statuses.write.parquet(f"{work}/statuses")
     return spark.read.parquet(f"{work}/statuses")
 
 
-def resend_until_settled(spark: SparkSession, folder: str, send=None, max_rounds: int = 5) -> DataFrame:
-    """Resend throttled or unavailable actions in rounds until each is created or finally rejected.
+def resend_until_settled(
+    spark: SparkSession, folder: str, send: Callable | None = None, actions: DataFrame | None = None
+) -> DataFrame:
+    """Resend unsettled actions in rounds until each is created or finally rejected.
+
+    An action is unsettled while its latest response is a throttle, an outage or a
+    failed delivery. Each round sends only what the last one left unsettled and stores
+    the outcomes. There is no limit on rounds: ``send`` should wait while the target
+    is busy, and may stop the job by ending the process.
 
-    Each round takes the actions whose latest response was 429 or 503, sends
-    them again through ``send`` (by default a staging sender that accepts
-    every action) and appends the new responses as the next attempt, until no
-    action is pending or ``max_rounds`` have run. The result is one row per
-    action that needed resending: its final outcome after the rounds and
-    ``settled``, false when it is still throttled or unavailable.
+    ``actions`` has the documents to send: ``action_no``, ``target_index``, ``source``
+    and optionally ``doc_id``. Without it the log's own fields stand in for them.
+    Without ``send`` the actions are staged as request files and count as created.
+    Returns each action that needed resending with its final outcome.
     """
     log = responses(spark, folder).select("action_no", "attempt", "index_name", "doc_id", "status")
-    work = new_work_dir(spark, "resend")
-    send = send or file_sender(f"{work}/requests")
-    pending = B.pending_after(log).select("action_no", "attempts", "index_name")
-    first = pending.select("action_no")
-    log_path = f"{work}/log"
-    for rnd in range(1, max_rounds + 1):
-        todo = B.pending_after(log).select("action_no", "attempts", "index_name")
-        actions = todo.select(
-            "action_no",
-            F.col("index_name").alias("target_index"),
-            F.to_json(F.struct("action_no")).alias("source"),
-        )
-        sent = bulk_load(actions, send)
-        new = sent.join(todo, "action_no").select(
-            "action_no",
-            (F.col("attempts") + 1).cast("int").alias("attempt"),
-            "index_name",
-            "doc_id",
-            "status",
-        )
-        path = f"{log_path}/round={rnd}"
-        new.write.mode("overwrite").parquet(path)
-        added = spark.read.parquet(path)
-        log = log.unionByName(added)
-        if added.where(F.col("status").isin(*B.THROTTLED)).limit(1).count() == 0:
+    todo = B.pending_after(log).select("action_no", "attempts", F.col("index_name").alias("target_index"))
+    if actions is None:
+        todo = todo.withColumn("source", F.to_json(F.struct("action_no", F.col("target_index").alias("index_name"))))
+    else:
+        todo = todo.drop("target_index").join(actions, "action_no")
+    work, done, number = new_work_dir(spark, "resend"), [], 0
+    while True:
+        todo = todo.withColumn("attempts", (F.col("attempts") + 1).cast("int"))
+        sent = bulk_load(todo, send) if send else stage_requests(todo, f"{work}/requests")
+        path = f"{work}/round={number}"
+        sent.write.parquet(path)
+        sent = spark.read.parquet(path)
+        unsettled = F.col("status").isin(0, *B.THROTTLED)
+        done.append(sent.where(~unsettled))
+        todo = sent.where(unsettled).select(*todo.columns)
+        if todo.isEmpty():
             break
-    final = B.bulk_action_outcomes(log)
-    return first.join(final, "action_no").select(
-        "action_no", "attempts", "index_name", "status", "doc_id", "succeeded",
-        (~F.col("status").isin(*B.THROTTLED)).alias("settled"),
+        number += 1
+    final = reduce(DataFrame.unionByName, done)
+    return final.select(
+        "action_no", "attempts", F.col("target_index").alias("index_name"), "status", "doc_id",
+        F.col("ok").alias("succeeded"), F.lit(True).alias("settled"),
     )
 
 

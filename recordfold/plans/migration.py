@@ -189,7 +189,7 @@ def _unified_sql() -> str:
         " UNION ALL SELECT number, JPtime, " + ", ".join(cols) + ", 1, NULL, 'gap' FROM gap"
         " UNION ALL SELECT upper(live_number), coalesce(w_jp, w_utc + INTERVAL 9 HOUR), l_temp, w_utc, l_rh, l_ip, l_ppm,"
         " CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR), l_index, CAST(NULL AS VARCHAR), 2, doc_id, 'live' FROM lw"
-        f" WHERE live_number IS NOT NULL AND ({present('jp_text')} OR {present('utc_text')})"
+        f" WHERE ({present('jp_text')} OR {present('utc_text')})"
         f" AND NOT ({present('jp_text')} AND w_jp IS NULL) AND NOT ({present('utc_text')} AND w_utc IS NULL))\n"
         "SELECT number, JPtime, "
         + ", ".join(f"first({c} ORDER BY rk, doc) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in cols)

@@ -5,6 +5,8 @@ small summary frame. Outputs are versioned or overwritten whole, so a rerun
 after a stop leaves the same result.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from recordfold.plans.migration import backfill_gap, bounds, migrated
 from recordfold.plans.trips import trip_lines
 from recordfold.operators import backfill as B
 from recordfold.session import cut_lineage
-from recordfold.sinks.bulk import bulk_actions, bulk_load, file_sender
+from recordfold.sinks.bulk import bulk_actions, bulk_load, stage_requests
 from recordfold.sinks.files import latest_version, write_grouped_lines, write_version
 from recordfold.sources.tables import read_readings
 
@@ -29,10 +31,11 @@ def consolidate(spark: SparkSession, folder: str, out: str, **options) -> DataFr
     feed both outputs. Returns one row per output with its path and row count.
     """
     classified = cut_lineage(classify_lines(co2_lines(spark, folder)))
-    rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejects")
     table = merge_readings(normalize_readings(classified, **options))
     path = write_version(table, f"{out}/readings")
-    return _summary(spark, [("readings", path), ("rejects", f"{out}/rejects")])
+    rejects = f"{out}/rejects/{path.rsplit('/', 1)[1]}"
+    rejected_lines(classified).write.parquet(rejects)
+    return _summary(spark, [("readings", path), ("rejects", rejects)])
 
 
 def apply_dumps(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -47,14 +50,13 @@ def apply_dumps(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def backfill(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame:
     """Deliver the backfill gap as create actions in chunks of 100; keep statuses and failures.
 
-    Without ``send`` the chunks are staged as bulk request files under ``out``.
-    Returns the gap summary with the numbers of delivered and failed actions.
+    Without ``send`` the actions are staged as bulk request files. Each run has a
+    folder of its own below ``out``. Returns the gap summary with the numbers of
+    delivered and failed actions.
     """
-    send = send or file_sender(f"{out}/requests")
     gap = cut_lineage(backfill_gap(spark, folder))
-    bulk_load(bulk_actions(gap), send).write.mode("overwrite").parquet(f"{out}/statuses")
-    statuses = spark.read.parquet(f"{out}/statuses")
-    statuses.where(~F.col("ok")).write.mode("overwrite").parquet(f"{out}/failures")
+    path = _deliver(bulk_actions(gap, id_cols=["number", "JPtime"]), out, send)
+    statuses = spark.read.parquet(f"{path}/statuses")
     lo, hi = bounds(spark, folder)
     summary = B.gap_summary(spark, lo, hi, gap)
     return summary.select(
@@ -64,6 +66,31 @@ def backfill(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame
     )
 
 
+def load(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame:
+    """Deliver the newest consolidated table below ``out`` (see ``consolidate``) as create actions.
+
+    Returns the run's folder, with requests if staged, statuses and failures, and how many
+    actions were delivered and failed.
+    """
+    current = latest_version(spark, f"{out}/readings")
+    if current is None:
+        raise ValueError(f"no consolidated table below {out}; run consolidate first")
+    path = _deliver(bulk_actions(read_readings(spark, current), id_cols=["number", "JPtime"]), out, send)
+    statuses = spark.read.parquet(f"{path}/statuses")
+    return statuses.agg(
+        F.lit(path).alias("path"), F.count_if("ok").alias("n_delivered"), F.count_if(~F.col("ok")).alias("n_failed")
+    )
+
+
+def _deliver(actions: DataFrame, out: str, send=None) -> str:
+    """Send or stage actions, and store statuses and failures in a new folder below ``out``."""
+    path = f"{out}/delivery-{uuid.uuid4().hex[:12]}"
+    statuses = bulk_load(actions, send) if send else stage_requests(actions, f"{path}/requests")
+    statuses.write.parquet(f"{path}/statuses")
+    actions.sparkSession.read.parquet(f"{path}/statuses").where("NOT ok").write.parquet(f"{path}/failures")
+    return path
+
+
 def copy_trips(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Copy every trip log unchanged into one folder per index; return lines and documents per file."""
     docs = cut_lineage(copied_documents(trip_lines(spark, folder)))

@@ -3,13 +3,11 @@
 ``bulk_actions`` shapes canonical readings as ``create`` actions with a sparse
 JSON body. ``bulk_load`` delivers them partition by partition through a
 caller's ``send(chunk)``; every action gets one status row, a failed chunk
-is recorded and the load goes on. Statuses are meant to be written once and
-read back (see ``deliver``), because a lazy frame with side effects would send
-again on every action run on it.
+is recorded and the load goes on. ``stage_requests`` writes request files instead.
+Write the statuses of a load once and read them back: a lazy frame with side
+effects would send again on every action run on it.
 """
 
-import hashlib
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,16 +20,13 @@ from recordfold.schemas import READING_COLUMNS
 
 CHUNK_SIZE = 100
 
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("action_no", T.LongType()),
-        T.StructField("chunk_no", T.LongType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
+# What a delivery adds to each action.
+STATUS_FIELDS = [
+    T.StructField("chunk_no", T.LongType()),
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+]
 
 
 def _target(target_index) -> Column:
@@ -96,103 +91,72 @@ def bulk_lines(actions: DataFrame) -> DataFrame:
     return actions.select(F.concat_ws("\n", meta, F.col("source")).alias("value"))
 
 
+def with_ids(actions: DataFrame) -> DataFrame:
+    """Actions with a ``doc_id``; one is derived from index, key and document where it is missing.
+
+    An action that is sent twice then creates one document.
+    """
+    key = [c for c in ("target_index", "number", "JPtime", "action_no", "source") if c in actions.columns]
+    derived = F.sha2(F.to_json(F.struct(*key)), 256)
+    given = F.col("doc_id") if "doc_id" in actions.columns else F.lit(None).cast("string")
+    return actions.withColumn("doc_id", F.coalesce(given, derived))
+
+
 def bulk_load(actions: DataFrame, send: Callable, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Deliver actions in chunks of ``chunk_size`` and return one status row per action.
-
-    ``send(chunk)`` receives a list of dicts (``target_index``, ``source`` and
-    ``doc_id`` when present, ``action_no``) and returns one dict per action
-    with ``status`` and optionally ``doc_id`` and ``error``. An exception
-    fails the whole chunk: each of its actions gets status 0 and the error
-    text, and the next chunk is sent. ``action_no`` numbers the action: the
-    frame's own ``action_no`` column when present, else a hash of its key,
-    so statuses can be joined back.
+    """Deliver actions in chunks of ``chunk_size`` and return each with its status.
+
+    ``send(chunk)`` receives a list of dicts with the actions' columns, ``doc_id``
+    included, and returns one dict per action with ``status`` and optionally
+    ``doc_id`` and ``error``. An exception fails the whole chunk: each of its actions
+    gets status 0 and the error text, and the next chunk is sent. The result has all
+    columns of the actions, so a failed one can be traced and sent again.
     """
-    cols = ["target_index", "source"] + (["doc_id"] if "doc_id" in actions.columns else [])
-    if "action_no" in actions.columns:
-        number = F.col("action_no").cast("long")
-    else:
-        number = F.xxhash64(*[F.col(c) for c in ["number", "JPtime", "target_index"] if c in actions.columns])
-    numbered = actions.select(number.alias("action_no"), *cols)
+    actions = with_ids(actions)
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in actions.schema), *STATUS_FIELDS])
+
+    def deliver_chunk(rows: list[dict], chunk_no: int) -> pd.DataFrame:
+        try:
+            results = send(rows)
+            if len(results) != len(rows):
+                raise RuntimeError(f"send returned {len(results)} results for {len(rows)} actions")
+        except Exception as exc:
+            results = [{"status": 0, "error": f"{type(exc).__name__}: {exc}"}] * len(rows)
+        out = []
+        for row, result in zip(rows, results):
+            status = int(result.get("status", 0))
+            told = {"chunk_no": chunk_no, "ok": 200 <= status < 300, "status": status, "error": result.get("error")}
+            out.append({**row, **told, "doc_id": result.get("doc_id") or row["doc_id"]})
+        return pd.DataFrame(out, columns=schema.names)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = []
-        chunk_no = 0
-
-        def flush(rows, chunk_no):
-            try:
-                results = send(rows)
-                if len(results) != len(rows):
-                    raise RuntimeError(f"send returned {len(results)} results for {len(rows)} actions")
-                out = []
-                for row, res in zip(rows, results):
-                    status = int(res.get("status", 0))
-                    out.append(
-                        (
-                            row["action_no"],
-                            chunk_no,
-                            200 <= status < 300,
-                            status,
-                            res.get("doc_id"),
-                            res.get("error"),
-                        )
-                    )
-                return out
-            except Exception as exc:
-                return [(row["action_no"], chunk_no, False, 0, None, f"{type(exc).__name__}: {exc}") for row in rows]
-
+        pending, chunk_no = [], 0
         for pdf in batches:
             for row in pdf.to_dict("records"):
                 pending.append(row)
                 if len(pending) == chunk_size:
-                    yield pd.DataFrame(flush(pending, chunk_no), columns=STATUS_SCHEMA.names)
+                    yield deliver_chunk(pending, chunk_no)
                     pending, chunk_no = [], chunk_no + 1
         if pending:
-            yield pd.DataFrame(flush(pending, chunk_no), columns=STATUS_SCHEMA.names)
+            yield deliver_chunk(pending, chunk_no)
 
-    return numbered.mapInPandas(run, STATUS_SCHEMA)
+    return actions.mapInPandas(run, schema)
 
 
-def file_sender(folder: str) -> Callable:
-    """A ``send`` that writes each chunk as one bulk request file into ``folder``.
+def stage_requests(actions: DataFrame, path: str) -> DataFrame:
+    """Write actions as bulk request text below ``path`` and return each with status 201.
 
-    The file is named after a hash of its contents, so a retried task
-    rewrites the same file instead of adding one; every action gets 201 and
-    an id derived from its body. Useful for staging a load and for tests.
+    Spark's writer stages the files, so ``path`` may be in any store that it
+    reaches, and only complete output counts. Each action takes two lines: what to
+    create, with its id, and the document. ``chunk_no`` numbers chunks of
+    ``CHUNK_SIZE`` actions within a part.
     """
-    import os
-
-    # Only local or mounted paths: strip a file: scheme.
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-        while folder.startswith("//"):
-            folder = folder[1:]
-
-    def send(rows):
-        body = "".join(
-            json.dumps({"create": {"_index": r["target_index"]}}) + "\n" + r["source"] + "\n" for r in rows
-        )
-        digest = hashlib.sha256(body.encode("utf-8")).hexdigest()
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"chunk-{digest[:24]}.ndjson")
-        tmp = path + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(body)
-        os.replace(tmp, path)
-        return [
-            {"status": 201, "doc_id": r.get("doc_id") or hashlib.sha1(r["source"].encode("utf-8")).hexdigest()[:20]}
-            for r in rows
-        ]
-
-    return send
-
-
-def deliver(actions: DataFrame, send: Callable, status_path: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Send once, write the statuses to ``status_path`` and return them read back."""
-    spark = actions.sparkSession
-    bulk_load(actions, send, chunk_size).write.mode("overwrite").parquet(status_path)
-    return spark.read.parquet(status_path)
-
-
-def failed_actions(statuses: DataFrame) -> DataFrame:
-    """Dead-letter rows of a delivery: the actions that were not accepted."""
-    return statuses.where(~F.col("ok"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    actions = with_ids(actions)
+    bulk_lines(actions).write.text(path)
+    return actions.select(
+        "*",
+        F.floor(place / CHUNK_SIZE).alias("chunk_no"),
+        F.lit(True).alias("ok"),
+        F.lit(201).alias("status"),
+        F.lit(None).cast("string").alias("error"),
+    )

@@ -1,5 +1,6 @@
 """File outputs: dump exports, document copies and versioned canonical tables."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,17 @@ def dump_envelopes(docs: DataFrame, fields, index_col: str = "index_name", id_co
 
 def write_grouped_lines(df: DataFrame, path: str, group_col: str = "index_name", text_col: str = "line") -> None:
     """Write text lines into one folder per ``group_col`` value (``<group_col>=<value>/``)."""
-    df.select(group_col, text_col).write.mode("overwrite").partitionBy(group_col).text(path)
+    df.select(group_col, text_col).write.partitionBy(group_col).text(path)
 
 
-def write_readings(df: DataFrame, path: str) -> None:
+def write_readings(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a canonical table as Parquet, partitioned by Japan month of ``JPtime``."""
     (
         df.select(*READING_COLUMNS, F.substring(F.col("JPtime").cast("string"), 1, 7).alias("jst_month"))
         # Range partitioning keeps a busy month spread over many tasks and
         # leaves each task with one or two month folders of sorted rows.
         .repartitionByRange("jst_month", "number", "JPtime")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("jst_month")
         .parquet(path)
     )
@@ -63,12 +64,17 @@ def write_version(df: DataFrame, root: str, label: str | None = None) -> str:
 
     Versions are ``v=<label>`` folders; a version counts once Spark has
     committed it (its ``_SUCCESS`` marker), so readers of ``latest_version``
-    keep seeing the previous one until the new one is complete.
+    keep seeing the previous one until the new one is complete. Without a
+    ``label`` the version gets the highest number so far plus one, so it is the
+    newest even where older ones have been pruned. A version with a ``label``
+    replaces what an interrupted attempt under the same label has left.
     """
     spark = df.sparkSession
-    if label is None:
-        n = len(_versions(spark, root))
-        label = f"{n:08d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/v={label}"
+    root = root.rstrip("/")
+    if label is not None:
+        write_readings(df, f"{root}/v={label}", mode="overwrite")
+        return f"{root}/v={label}"
+    numbers = [int(m[1]) for m in map(re.compile(r"v=(\d+)").match, _versions(spark, root)) if m]
+    path = f"{root}/v={max(numbers, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}"
     write_readings(df, path)
     return path

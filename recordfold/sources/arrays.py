@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfold.operators.normalize import parsed_once
+from recordfold.operators.normalize import is_one_value, parsed_once
 from recordfold.sources.dumps import decoded_file_name
 
 
@@ -29,7 +29,7 @@ def read_json_arrays(
     if exclude:
         files = files.where(~F.col("file_name").isin(list(exclude)))
     # Parsed once per file behind the guard, so the deny-list filter runs first.
-    parsed = files.select("file_name", parsed_once(F.from_json(F.col("text"), "array<string>")).alias("items"))
+    parsed = files.select("file_name", parsed_once(F.when(is_one_value(F.col("text")), F.from_json(F.col("text"), "array<string>"))).alias("items"))
     checked = parsed.select(
         "file_name",
         F.when(F.col("items").isNull(), F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("file_name"))))

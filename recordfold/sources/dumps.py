@@ -9,6 +9,7 @@ so every later job works on either.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordfold.operators.normalize import is_one_value
 from recordfold.schemas import DUMP_LINE_SCHEMA
 
 
@@ -91,8 +92,7 @@ def envelope_index(lines: DataFrame) -> DataFrame:
     ambiguous = text.rlike(r"^(-?[0-9].*|true|false|[\[{].*)$")
     declared = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$._index", "variant"))
     is_text = F.when(ambiguous, declared == F.lit("STRING")).otherwise(F.lit(True))
-    whole = F.col("line").rlike(r"\}[ \t\n\r]*\z")
-    return lines.withColumn("_index", F.when(whole & is_text, text))
+    return lines.withColumn("_index", F.when(is_one_value(F.col("line")) & is_text, text))
 
 
 def select_indices(lines: DataFrame, pattern: str = ".*co2.*") -> DataFrame:
