@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-CACHE = 500_000
+CACHE = 200_000
 MARK = "▁"
 MARKED_WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 PROBE = "a  b\tﬁⅣ é  x "
@@ -39,7 +39,9 @@ class PieceTable:
             else self.model.id_to_piece(i).replace(MARK, " ")
             for i in range(self.model.get_piece_size())
         ]
-        self.known: dict[str, tuple[str, str]] = {}
+        self.known: dict[str, str] = {}
+        # Words that decode to something else than themselves.
+        self.changed: dict[str, str] = {}
 
     def words(self, text: str) -> list[str]:
         """A text's marked words, each without its first marker."""
@@ -64,17 +66,20 @@ class PieceTable:
         for word, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
             # A marker alone stands for a space with nothing behind it.
             ids = ids if word else [self.model.piece_to_id(MARK)]
-            self.known[word] = " ".join(map(str, ids)), self.decode(ids)
+            self.known[word] = " ".join(map(str, ids))
+            if (decoded := self.decode(ids)) != word:
+                self.changed[word] = decoded
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """Each text's ids with the end id, joined by spaces, and the decoded text."""
         cut = [self.words(text) for text in texts]
         if len(self.known) > CACHE:
             self.known.clear()
+            self.changed.clear()
         self.learn(set().union(*cut))
         for words in cut:
-            rows = [self.known[word] for word in words]
-            yield " ".join([*[row[0] for row in rows], self.end]), " ".join([row[1] for row in rows])
+            decoded = [self.changed.get(word, word) for word in words] if self.changed else words
+            yield " ".join([*map(self.known.__getitem__, words), self.end]), " ".join(decoded)
 
 
 @lru_cache(maxsize=1)
@@ -96,13 +101,12 @@ def encode_pieces(text: Column, model_file: str, digest: bool = False) -> Column
     @F.arrow_udf("n_tokens long, ids string, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(model.value)
-        for batch in batches:
+        for part in (batch.slice(first, 200) for batch in batches for first in range(0, len(batch), 200)):
             counts, ids, decoded = [], [], []
-            for first in range(0, len(batch), 200):
-                for own, text in table.encode([t or "" for t in batch.slice(first, 200).to_pylist()]):
-                    counts.append(own.count(" ") + 1)
-                    ids.append(sha256(own.encode()).hexdigest() if digest else own)
-                    decoded.append(sha256(text.encode()).hexdigest() if digest else text)
+            for own, text in table.encode([t or "" for t in part.to_pylist()]):
+                counts.append(own.count(" ") + 1)
+                ids.append(sha256(own.encode()).hexdigest() if digest else own)
+                decoded.append(sha256(text.encode()).hexdigest() if digest else text)
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                 names=["n_tokens", "ids", "decoded"],
