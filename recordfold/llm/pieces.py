@@ -9,7 +9,6 @@ counts as one word.
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -82,12 +81,6 @@ class PieceTable:
             yield " ".join([*map(self.known.__getitem__, words), self.end]), " ".join(decoded)
 
 
-@lru_cache(maxsize=1)
-def _table(model: bytes) -> PieceTable:
-    """One table per worker process, which serves all its tasks."""
-    return PieceTable(model)
-
-
 def encode_pieces(text: Column, model_file: str, digest: bool = False) -> Column:
     """A struct column with each whole text's ids, end id included, and what they decode to.
 
@@ -100,7 +93,7 @@ def encode_pieces(text: Column, model_file: str, digest: bool = False) -> Column
 
     @F.arrow_udf("n_tokens long, ids string, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _table(model.value)
+        table = PieceTable(model.value)
         for part in (batch.slice(first, 200) for batch in batches for first in range(0, len(batch), 200)):
             counts, ids, decoded = [], [], []
             for own, text in table.encode([t or "" for t in part.to_pylist()]):
@@ -111,5 +104,7 @@ def encode_pieces(text: Column, model_file: str, digest: bool = False) -> Column
                 [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                 names=["n_tokens", "ids", "decoded"],
             )
+        # Worker processes live on between tasks; Arrow would keep its free buffers.
+        pa.default_memory_pool().release_unused()
 
     return encode(text)
