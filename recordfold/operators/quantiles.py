@@ -3,50 +3,44 @@
 Spark's exact ``median`` merges every value of a group into one buffer, so a
 group holding a third of the data would sit in one task. Here:
 
-1. a bounded ``percentile_approx`` sketch per group brackets the median by two
-   values ``lo`` and ``hi`` whose ranks are certain to enclose the middle
-   ranks (the sketch's rank error is at most ``n / accuracy``);
-2. one pass counts the values below ``lo`` and collapses the values inside
-   ``[lo, hi]`` into (value, count) pairs, a small band around the middle;
-3. a running count over that band finds the exact middle values.
-
-The band holds about ``8 n / accuracy`` values of a group, so no task holds
-more than a fixed fraction of any group.
+1. equal values of a group are counted, and the counts added up per bucket of
+   similar values, both with a partial aggregate first;
+2. a running count over a group's few buckets finds those with the middle ranks;
+3. a running count inside these buckets finds the exact middle values.
+
+Every shuffle of values has the value or its bucket in its key, so a busy group
+spreads over many tasks.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, group, value: str, name: str = "median", accuracy: int = 10000) -> DataFrame:
-    """One row per ``group``: the exact median of non-null ``value`` (mean of the middle two)."""
+def exact_median(df: DataFrame, group, value: str, name: str = "median", accuracy: int = 100) -> DataFrame:
+    """One row per ``group``: the exact median of non-null ``value`` (mean of the middle two).
+
+    Values of one bucket differ by a factor of about ``1 + 1 / accuracy`` at most; this decides
+    only how finely the work is spread.
+    """
     group = list(group)
-    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v"))
-    eps = 4.0 / accuracy
-    stats = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(*group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    # Middle ranks, 1-based: equal for an odd count.
-    stats = stats.withColumn("_k1", F.floor((F.col("_n") + 1) / 2)).withColumn("_k2", F.floor(F.col("_n") / 2) + 1)
-    joined = vals.join(stats.select(*group, "_lo", "_hi"), group)
-    below = joined.groupBy(*group).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = (
-        joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*group, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    running = Window.partitionBy(*group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        band.withColumn("_cum", F.sum("_c").over(running))
-        .join(below, group)
-        .join(stats.select(*group, "_k1", "_k2"), group)
-        .withColumn("_first", F.col("_below") + F.col("_cum") - F.col("_c") + 1)
-        .withColumn("_last", F.col("_below") + F.col("_cum"))
+    v = F.col("_v")
+    bucket = (F.signum(v) * F.floor(F.log1p(F.abs(v)) * accuracy)).cast("long")
+    values = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v"))
+    values = values.groupBy(*group, bucket.alias("_bucket"), "_v").agg(F.count(F.lit(1)).alias("_c"))
+    buckets = values.groupBy(*group, "_bucket").agg(F.sum("_c").alias("_c"))
+    every = Window.partitionBy(*group)
+    up_to_here = every.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = buckets.select(
+        *group, "_bucket", "_c", F.sum("_c").over(every).alias("_n"), F.sum("_c").over(up_to_here).alias("_last")
     )
-    hit1 = (F.col("_first") <= F.col("_k1")) & (F.col("_k1") <= F.col("_last"))
-    hit2 = (F.col("_first") <= F.col("_k2")) & (F.col("_k2") <= F.col("_last"))
-    picked = ranked.groupBy(*group).agg(
-        F.max(F.when(hit1, F.col("_v"))).alias("_m1"), F.max(F.when(hit2, F.col("_v"))).alias("_m2")
-    )
-    return picked.select(*group, ((F.col("_m1") + F.col("_m2")) / 2).alias(name))
+    # Middle ranks, 1-based: equal for an odd count.
+    k1, k2 = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    before = F.col("_last") - F.col("_c")
+    middle = buckets.where((before < k2) & (F.col("_last") >= k1)).select(*group, "_bucket", "_n", before.alias("_before"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.join(middle, [*group, "_bucket"]).withColumn("_last", F.col("_before") + F.sum("_c").over(inside))
+
+    def at(rank):
+        return F.max(F.when((before < rank) & (rank <= F.col("_last")), v))
+
+    return ranked.groupBy(*group).agg(((at(k1) + at(k2)) / 2).alias(name))

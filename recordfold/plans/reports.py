@@ -84,7 +84,8 @@ def approx_keys_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def ppm_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each reading's CO2 level is for its room and hour of day."""
-    return reports.ppm_anomaly_scores(consolidated_readings(spark, folder))
+    # Profiles and scores both read the values; the dumps are parsed once.
+    return reports.ppm_anomaly_scores(cut_lineage(consolidated_readings(spark, folder).select("number", "JPtime", "PPM")))
 
 
 def count_per_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streaming jobs over a project folder, run to completion on the files present.
 
-Each job streams one table's Parquet files, keeps its checkpoint and output
-in a fresh folder below the shared checkpoint folder, and returns the result
-read back from that output.
+Each job streams one table's Parquet files and returns the result read back from
+its output. Checkpoint and output are kept in the folder ``work``; a job started
+again with the same folder takes only new files. Without it, each call gets a
+fresh folder below the shared checkpoint folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,46 +13,46 @@ from recordfold.sources.tables import read_table
 from recordfold.streaming import jobs as S
 
 
-def merge_stream_dumps(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def merge_stream_dumps(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The first migration's table kept current as CO2 dump files stream in."""
-    work = new_work_dir(spark, "merge-stream")
+    work = work or new_work_dir(spark, "merge-stream")
     base = read_table(spark, folder, "co2_migrated")
-    lines = S.file_stream(spark, folder, "co2_hits", f"co2_hits.parquet", files_per_batch=files_per_batch)
-    S.merge_stream(lines, base, f"{work}/table", f"{work}/checkpoint")
+    lines = S.file_stream(spark, folder, "co2_hits", "co2_hits.parquet", files_per_batch=files_per_batch)
+    S.merge_stream(lines, f"{work}/table", f"{work}/checkpoint")
     return S.current_table(spark, f"{work}/table", base)
 
 
-def stream_live_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_hourly_stats(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Hourly per-room statistics of the live index, maintained as documents stream in."""
-    work = new_work_dir(spark, "live-hourly")
-    S.live_hourly_stream(S.file_stream(spark, folder, "co2_live", f"co2_live.parquet"), f"{work}/out", f"{work}/cp")
+    work = work or new_work_dir(spark, "live-hourly")
+    S.live_hourly_stream(S.file_stream(spark, folder, "co2_live", "co2_live.parquet"), f"{work}/out", f"{work}/cp")
     return S.live_hourly_result(spark, f"{work}/out")
 
 
-def stream_live_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_dedupe(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """One live document per room and instant, kept as documents stream in."""
-    work = new_work_dir(spark, "live-dedupe")
-    S.live_dedupe_stream(S.file_stream(spark, folder, "co2_live", f"co2_live.parquet"), f"{work}/out", f"{work}/cp")
+    work = work or new_work_dir(spark, "live-dedupe")
+    S.live_dedupe_stream(S.file_stream(spark, folder, "co2_live", "co2_live.parquet"), f"{work}/out", f"{work}/cp")
     return S.live_dedupe_result(spark, f"{work}/out")
 
 
-def stream_bulk_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_bulk_outcomes(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Final outcome of each bulk-load action, tracked as responses stream in."""
-    work = new_work_dir(spark, "bulk-outcomes")
-    stream = S.file_stream(spark, folder, "bulk_responses", f"bulk_responses.parquet")
+    work = work or new_work_dir(spark, "bulk-outcomes")
+    stream = S.file_stream(spark, folder, "bulk_responses", "bulk_responses.parquet")
     S.bulk_outcome_stream(stream, f"{work}/out", f"{work}/cp")
     return S.bulk_outcome_result(spark, f"{work}/out")
 
 
-def stream_trip_copy(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trip_copy(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Trip-log documents copied exactly once as dump files stream in."""
-    work = new_work_dir(spark, "trip-copy")
-    S.trip_copy_stream(S.file_stream(spark, folder, "leaf_hits", f"leaf_hits.parquet"), f"{work}/out", f"{work}/cp")
+    work = work or new_work_dir(spark, "trip-copy")
+    S.trip_copy_stream(S.file_stream(spark, folder, "leaf_hits", "leaf_hits.parquet"), f"{work}/out", f"{work}/cp")
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_consolidate_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def stream_consolidate_rejects(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Quarantine of bad CO2 dump lines, written file by file as dumps stream in."""
-    work = new_work_dir(spark, "rejects")
-    S.rejects_stream(S.file_stream(spark, folder, "co2_hits", f"co2_hits.parquet"), f"{work}/out", f"{work}/cp")
+    work = work or new_work_dir(spark, "rejects")
+    S.rejects_stream(S.file_stream(spark, folder, "co2_hits", "co2_hits.parquet"), f"{work}/out", f"{work}/cp")
     return spark.read.parquet(f"{work}/out")

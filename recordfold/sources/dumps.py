@@ -9,7 +9,7 @@ so every later job works on either.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfold.operators.normalize import is_one_value
+from recordfold.operators.normalize import is_one_value, parsed_once
 from recordfold.schemas import DUMP_LINE_SCHEMA
 
 
@@ -53,6 +53,19 @@ def read_dump_folder(spark: SparkSession, folder: str, include=None) -> DataFram
     return raw.select("file_name", (F.col("block_start") + row_in_task).alias("line_no"), "line")
 
 
+def read_dump_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read dump lines that an export has written into one folder per index.
+
+    ``file_name`` is the index name with ``.json``. ``line_no`` orders the lines of an index by
+    the number of their part file, then by position.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    row_in_task = F.monotonically_increasing_id() % F.lit(1 << 33)
+    place = part * F.lit(1 << 40) + F.col("_metadata.file_block_start") + row_in_task
+    lines = spark.read.schema("value string, index_name string").text(folder)
+    return lines.select(F.concat("index_name", F.lit(".json")).alias("file_name"), place.alias("line_no"), F.col("value").alias("line"))
+
+
 def union_dumps(*frames: DataFrame) -> DataFrame:
     """All rows of dumps whose columns differ, matched by name; a missing column is null."""
     out = frames[0]
@@ -88,11 +101,13 @@ def envelope_index(lines: DataFrame) -> DataFrame:
     value that could have been written as a number, boolean, object or array
     is confirmed as a string by a variant parse of that line alone.
     """
-    text = F.from_json("line", "_index string", {"allowSingleQuotes": "false"})["_index"]
+    parsed = F.from_json("line", "_index string", {"allowSingleQuotes": "false"})["_index"]
+    lines = lines.withColumn("_index", parsed_once(parsed))
+    text = F.col("_index")
     ambiguous = text.rlike(r"^(-?[0-9].*|true|false|[\[{].*)$")
     declared = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), "$._index", "variant"))
     is_text = F.when(ambiguous, declared == F.lit("STRING")).otherwise(F.lit(True))
-    return lines.withColumn("_index", F.when(is_one_value(F.col("line")) & is_text, text))
+    return lines.withColumn("_index", parsed_once(F.when(is_one_value(F.col("line")) & is_text, text)))
 
 
 def select_indices(lines: DataFrame, pattern: str = ".*co2.*") -> DataFrame:

@@ -1,27 +1,27 @@
 """Streaming jobs over files that land in a folder.
 
-Every job reads a file stream with an explicit schema, checkpoints its
-progress, and writes through a sink that tolerates replays: file sinks are
-exactly-once by their commit log, and ``foreachBatch`` outputs are written to
-folders named by batch id, so re-running a batch after a restart rewrites the
-same folder. No watermark is set: late rows must still count, as in the batch
-jobs these streams mirror.
+Every job reads a file stream with an explicit schema and checkpoints its
+progress, so it goes on where it stopped when it is started again with the same
+folders. Sinks tolerate replays: file sinks are exactly-once by their commit log,
+and what ``foreachBatch`` writes carries its batch id. No watermark is set: late
+rows must still count, as in the batch jobs these streams mirror.
 
 Each stream runs with ``availableNow``: it processes the files present, then
 stops; the ``*_result`` functions read the output back as a batch frame.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import bulk as B
 from recordfold.operators import live as L
 from recordfold.operators.documents import copied_documents
-from recordfold.operators.merge import merge_incremental, merge_readings
+from recordfold.operators.merge import merge_first_non_null, merge_incremental, merge_readings
 from recordfold.operators.normalize import classify_lines, normalize_readings, rejected_lines
-from recordfold.schemas import READING_COLUMNS
-from recordfold.sinks.files import latest_version, write_version
-from recordfold.sources.tables import SCHEMAS, read_readings
+from recordfold.schemas import READING_COLUMNS, READING_VALUES
+from recordfold.sources.tables import SCHEMAS
 
 
 def file_stream(
@@ -47,97 +47,80 @@ def _run(writer, checkpoint: str):
         raise q.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def merge_stream(lines: DataFrame, base: DataFrame, table_root: str, checkpoint: str) -> None:
-    """Apply each micro-batch of dump lines to the canonical table, version by version.
+def _reduce_batches(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> None:
+    """Append what ``reduce`` makes of each micro-batch to the folder ``out``, with the batch id as ``_batch``.
 
-    The first batch is applied to ``base``; each later batch to the newest
-    complete version. A batch writes version ``v=<batch id>`` and quarantines
-    its rejected lines under ``<table_root>_rejects/batch=<batch id>``; a
-    replayed batch whose version is complete is skipped, so nothing is
-    applied twice. Within a batch, copies merge in arrival order, which is the
-    same as applying its files one at a time in file-name order.
+    No state is kept between batches; readers combine their rows. A batch that is replayed after a
+    stop appends equal rows under the same id again, which readers must count once.
     """
-    spark = lines.sparkSession
+    # Readers find the columns even if no file ever arrives.
+    nothing = stream.sparkSession.createDataFrame([], reduce(stream).schema)
+    nothing.withColumn("_batch", F.lit(0).cast("long")).write.mode("ignore").parquet(out)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{batch_id:012d}"
-        if _exists(spark, f"{table_root}/v={label}/_SUCCESS"):
-            return
-        classified = classify_lines(batch).persist()
-        try:
-            rejected_lines(classified).write.mode("overwrite").parquet(f"{table_root}_rejects/batch={label}")
-            current_path = latest_version(spark, table_root)
-            current = read_readings(spark, current_path) if current_path else base
-            merged = merge_incremental(current, merge_readings(normalize_readings(classified)))
-            write_version(merged.select(*READING_COLUMNS), table_root, label)
-        finally:
-            classified.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
 
-    _run(lines.writeStream.foreachBatch(apply), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def current_table(spark: SparkSession, table_root: str, base: DataFrame) -> DataFrame:
-    """The newest complete version of a streamed table, or ``base`` before any batch."""
-    path = latest_version(spark, table_root)
-    return (read_readings(spark, path) if path else base).select(*READING_COLUMNS)
+def merge_stream(lines: DataFrame, table_root: str, checkpoint: str) -> None:
+    """Consolidate each micro-batch of dump lines and append its readings to ``table_root``.
 
+    A batch costs work in proportion to its own size; ``current_table`` merges the batches.
+    Within a batch, copies merge in arrival order, which is the same as taking its files one at
+    a time in file-name order. ``rejects_stream`` quarantines rejected lines.
+    """
+    _reduce_batches(lines, lambda batch: merge_readings(normalize_readings(batch)), table_root, checkpoint)
 
-def _upsert_batches(updates: DataFrame, out: str, checkpoint: str) -> None:
-    """Write each micro-batch of updated rows to ``out/batch=<id>``; replays rewrite the same folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+def current_table(spark: SparkSession, table_root: str, base: DataFrame) -> DataFrame:
+    """``base`` with the streamed batches applied in order: new keys added, nulls filled, nothing overwritten."""
+    batches = merge_first_non_null(spark.read.parquet(table_root), order_by=["_batch"], values=READING_VALUES)
+    return merge_incremental(base, batches).select(*READING_COLUMNS)
 
 
-def _latest_per_key(spark: SparkSession, out: str, keys, cols) -> DataFrame:
-    """The last emitted row of each key across the update batches in ``out``."""
-    rows = spark.read.parquet(out)
-    last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_batch"))
-    return rows.groupBy(*keys).agg(last.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def _hourly_parts(live: DataFrame) -> DataFrame:
+    """Sums and counts per room and UTC hour, from which means of several batches follow."""
+    measures = [f(c).alias(f"{name}_{c}") for c in ("TEMP", "RH", "PPM") for name, f in (("sum", F.sum), ("n", F.count))]
+    hour = F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_start")
+    return L.valid_live(live).groupBy("number", hour).agg(
+        F.count(F.lit(1)).alias("n_docs"), *measures, F.max("PPM").alias("ppm_max")
+    )
 
 
 def live_hourly_stream(live: DataFrame, out: str, checkpoint: str) -> None:
     """Keep hourly per-room statistics of a live-document stream; late documents still count."""
-    _upsert_batches(L.hourly_stats(L.valid_live(live)), out, checkpoint)
+    _reduce_batches(live, _hourly_parts, out, checkpoint)
 
 
 def live_hourly_result(spark: SparkSession, out: str) -> DataFrame:
-    cols = ["n_docs", "temp_mean", "rh_mean", "ppm_mean", "ppm_max"]
-    return _latest_per_key(spark, out, ["number", "hour_start"], cols)
+    parts = spark.read.parquet(out).dropDuplicates(["number", "hour_start", "_batch"])
+    means = [F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(f"{c.lower()}_mean") for c in ("TEMP", "RH", "PPM")]
+    return parts.groupBy("number", "hour_start").agg(
+        F.sum("n_docs").alias("n_docs"), *means, F.max("ppm_max").alias("ppm_max")
+    )
+
+
+def _first_ids(live_utc: DataFrame) -> DataFrame:
+    return live_utc.groupBy("number", "utc").agg(F.min("doc_id").alias("doc_id"))
 
 
 def live_dedupe_stream(live: DataFrame, out: str, checkpoint: str) -> None:
     """One document per (room, instant) of a live stream: the smallest doc_id seen so far."""
-    kept = L.valid_live(live).groupBy("number", "utc").agg(F.min("doc_id").alias("doc_id"))
-    _upsert_batches(kept, out, checkpoint)
+    _reduce_batches(live, lambda batch: _first_ids(L.valid_live(batch)), out, checkpoint)
 
 
 def live_dedupe_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(out)
-    # The kept id only ever decreases, so the smallest emitted one is current.
-    return rows.groupBy("number", "utc").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "number", "utc")
+    return _first_ids(spark.read.parquet(out)).select("doc_id", "number", "utc")
 
 
 def bulk_outcome_stream(responses: DataFrame, out: str, checkpoint: str) -> None:
     """Track each action's outcome as responses stream in: a later attempt replaces an earlier one."""
-    _upsert_batches(B.action_outcomes(responses), out, checkpoint)
+    _reduce_batches(responses, B.action_outcomes, out, checkpoint)
 
 
 def bulk_outcome_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(out)
-    w = F.max_by(F.struct("attempts", "index_name", "status", "doc_id"), F.struct("attempts", "_batch"))
-    latest = rows.groupBy("action_no").agg(w.alias("_r")).select("action_no", "_r.*")
-    return B.bulk_action_outcomes(
-        latest.select("action_no", F.col("attempts").alias("attempt"), "index_name", "status", "doc_id")
-    )
+    return B.bulk_action_outcomes(spark.read.parquet(out).withColumnRenamed("attempts", "attempt"))
 
 
 def trip_copy_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -148,9 +131,3 @@ def trip_copy_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
 def rejects_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Quarantine bad CO2 dump lines as files arrive, into the folder ``out``."""
     _run(rejected_lines(classify_lines(lines)).writeStream.format("parquet").option("path", out), checkpoint)
-
-
-def read_sink(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Rows committed by a streaming file sink (its commit log decides what counts)."""
-    return spark.read.schema(schema).parquet(out)
-

@@ -34,16 +34,18 @@ def test_merge_stream_file_by_file_equals_batch(spark, tiny, scratch):
     names = _split_by_file(spark, tiny, src)
     base = read_table(spark, tiny, "co2_migrated")
     root, cp = f"{scratch}/table", f"{scratch}/cp"
-    S.merge_stream(S.file_stream(spark, src, "co2_hits", "*.parquet", files_per_batch=1), base, root, cp)
+    S.merge_stream(S.file_stream(spark, src, "co2_hits", "*.parquet", files_per_batch=1), root, cp)
     streamed = S.current_table(spark, root, base)
     batch = merge_incremental(base, merge_readings(normalize_readings(read_table(spark, tiny, "co2_hits"))))
     assert sorted(streamed.collect()) == sorted(batch.select(*READING_COLUMNS).collect())
-    versions = [d for d in os.listdir(root) if d.startswith("v=")]
-    assert len(versions) == len(names)
+    batches = lambda: spark.read.parquet(root).groupBy("_batch").count().collect()
+    once = sorted(batches())
+    assert len(once) == len(names)
     # A restart with nothing new applies nothing again.
-    S.merge_stream(S.file_stream(spark, src, "co2_hits", "*.parquet", files_per_batch=1), base, root, cp)
-    assert len([d for d in os.listdir(root) if d.startswith("v=")]) == len(names)
-    rejects = spark.read.parquet(f"{root}_rejects")
+    S.merge_stream(S.file_stream(spark, src, "co2_hits", "*.parquet", files_per_batch=1), root, cp)
+    assert sorted(batches()) == once
+    S.rejects_stream(S.file_stream(spark, src, "co2_hits", "*.parquet", files_per_batch=1), f"{scratch}/rejects", f"{scratch}/rejects_cp")
+    rejects = spark.read.parquet(f"{scratch}/rejects")
     expected = rejected_lines(classify_lines(read_table(spark, tiny, "co2_hits")))
     assert sorted(rejects.select("file_name", "line_no", "reason").collect()) == sorted(
         expected.select("file_name", "line_no", "reason").collect()
@@ -88,3 +90,28 @@ def test_dedupe_and_outcome_streams_survive_restart(spark, tiny, scratch):
     once = sorted(S.bulk_outcome_result(spark, out).collect())
     S.bulk_outcome_stream(responses(), out, cp)
     assert sorted(S.bulk_outcome_result(spark, out).collect()) == once == sorted(PB.bulk_action_outcomes(spark, tiny).collect())
+
+
+def test_stream_goes_on_after_a_stop_between_write_and_commit(spark, scratch):
+    # Made-up live documents in two files; the second arrives after the stop.
+    columns = "doc_id string, number string, JPtime string, utctime string, TEMP double, RH double, PPM double, ip string, index_name string"
+    src, out, cp = f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp"
+    os.makedirs(src)
+    run = lambda: S.live_hourly_stream(S.file_stream(spark, src, "co2_live"), out, cp)
+    result = lambda: [tuple(r)[2:5] for r in S.live_hourly_result(spark, out).collect()]
+    run()
+    assert result() == []
+
+    def arrive(doc_id, temp):
+        row = (doc_id, "A", None, "2023-06-01T10:20:00", temp, None, 400.0, None, "co2")
+        spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(src)
+
+    arrive("a", 20.0)
+    run()
+    assert result() == [(1, 20.0, None)]
+    # Without its commit record, the batch counts as written but not finished.
+    for name in os.listdir(f"{cp}/commits"):
+        os.remove(f"{cp}/commits/{name}")
+    arrive("b", 30.0)
+    run()
+    assert result() == [(2, 25.0, None)]
