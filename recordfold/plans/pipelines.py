@@ -1,7 +1,8 @@
 """End-to-end jobs that write their results: what a scheduled run executes.
 
 Each job reads a project folder, writes below an output root and returns a
-small summary frame. Outputs are versioned or overwritten whole, so a rerun
+small summary frame. Jobs on dump lines take them from ``lines`` instead, if given:
+see ``read_dump_folder`` and ``read_dump_export``. Outputs are versioned or overwritten whole, so a rerun
 after a stop leaves the same result.
 """
 
@@ -15,22 +16,24 @@ from recordfold.operators.documents import copied_documents
 from recordfold.operators.merge import merge_incremental, merge_readings
 from recordfold.operators.normalize import classify_lines, normalize_readings, rejected_lines
 from recordfold.plans.consolidation import co2_lines
+from recordfold.plans.live import export_dump
 from recordfold.plans.migration import backfill_gap, bounds, migrated
 from recordfold.plans.trips import trip_lines
 from recordfold.operators import backfill as B
 from recordfold.session import cut_lineage
 from recordfold.sinks.bulk import bulk_actions, bulk_load, stage_requests
 from recordfold.sinks.files import latest_version, write_grouped_lines, write_version
+from recordfold.sources.dumps import read_dump_export
 from recordfold.sources.tables import read_readings
 
 
-def consolidate(spark: SparkSession, folder: str, out: str, **options) -> DataFrame:
+def consolidate(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None, **options) -> DataFrame:
     """Consolidate the CO2 dumps: quarantine rejects, write the canonical table as a new version.
 
     Lines are parsed once (materialised in the shared checkpoint folder) and
     feed both outputs. Returns one row per output with its path and row count.
     """
-    classified = cut_lineage(classify_lines(co2_lines(spark, folder)))
+    classified = cut_lineage(classify_lines(lines or co2_lines(spark, folder)))
     table = merge_readings(normalize_readings(classified, **options))
     path = write_version(table, f"{out}/readings")
     rejects = f"{out}/rejects/{path.rsplit('/', 1)[1]}"
@@ -38,11 +41,11 @@ def consolidate(spark: SparkSession, folder: str, out: str, **options) -> DataFr
     return _summary(spark, [("readings", path), ("rejects", rejects)])
 
 
-def apply_dumps(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def apply_dumps(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None) -> DataFrame:
     """Apply the consolidated dumps to the newest table version (or the first migration's table)."""
     current = latest_version(spark, f"{out}/readings")
     table = read_readings(spark, current) if current else migrated(spark, folder)
-    batch = merge_readings(normalize_readings(co2_lines(spark, folder)))
+    batch = merge_readings(normalize_readings(lines or co2_lines(spark, folder)))
     path = write_version(merge_incremental(table, batch), f"{out}/readings")
     return _summary(spark, [("readings", path)])
 
@@ -91,16 +94,23 @@ def _deliver(actions: DataFrame, out: str, send=None) -> str:
     return path
 
 
-def copy_trips(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def copy_trips(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None) -> DataFrame:
     """Copy every trip log unchanged into one folder per index; return lines and documents per file."""
-    docs = cut_lineage(copied_documents(trip_lines(spark, folder)))
+    lines = lines or trip_lines(spark, folder)
+    docs = cut_lineage(copied_documents(lines))
     write_grouped_lines(docs, f"{out}/documents", "index_name", "source")
-    lines = classify_lines(trip_lines(spark, folder))
-    counts = count_per_file(lines).select("file_name", "n_lines")
+    counts = count_per_file(classify_lines(lines)).select("file_name", "n_lines")
     copied = docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_documents"))
     return counts.join(copied, "file_name", "left").fillna(0, ["n_documents"])
 
 
+def export(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the live index as dump lines into one folder per index below ``out``; return lines per index."""
+    path = f"{out}/export-{uuid.uuid4().hex[:12]}"
+    write_grouped_lines(export_dump(spark, folder), path)
+    return read_dump_export(spark, path).groupBy("file_name").agg(F.lit(path).alias("path"), F.count("*").alias("n_lines"))
+
+
 def _summary(spark: SparkSession, outputs) -> DataFrame:
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in outputs]
     return spark.createDataFrame(rows, "output string, path string, n_rows bigint")

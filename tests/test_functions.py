@@ -9,21 +9,21 @@ from recordfold.functions.json_text import member_text
 
 # Valid layouts and zone defaults: (text, default zone, expected UTC instant).
 VALID_TIMES = [
-    ("2022-12-31T23:59:59.999", "utc", datetime(2022, 12, 31, 23, 59, 59, 999000)),
-    ("2022-12-31T23:59:59", "utc", datetime(2022, 12, 31, 23, 59, 59)),
-    ("2022-12-31T23:59:59+00:00", "utc", datetime(2022, 12, 31, 23, 59, 59)),
-    ("2022-12-31T23:59:59.999+00:00", "utc", datetime(2022, 12, 31, 23, 59, 59, 999000)),
-    ("2022-12-31T23:59:59Z", "utc", datetime(2022, 12, 31, 23, 59, 59)),
-    ("2023-03-27T18:56:00.078045", "jst", datetime(2023, 3, 27, 9, 56, 0, 78045)),
-    ("2023-03-27T09:56:00.078045", "utc", datetime(2023, 3, 27, 9, 56, 0, 78045)),
+    ("2021-08-14T06:07:08.125", "utc", datetime(2021, 8, 14, 6, 7, 8, 125000)),
+    ("2021-08-14T06:07:08", "utc", datetime(2021, 8, 14, 6, 7, 8)),
+    ("2020-02-29T12:00:01+00:00", "utc", datetime(2020, 2, 29, 12, 0, 1)),
+    ("2020-02-29T12:00:01.5+00:00", "utc", datetime(2020, 2, 29, 12, 0, 1, 500000)),
+    ("2024-10-05T17:45:30Z", "utc", datetime(2024, 10, 5, 17, 45, 30)),
+    ("2024-01-01T03:30:00.000417", "jst", datetime(2023, 12, 31, 18, 30, 0, 417)),
+    ("2024-01-01T03:30:00.000417", "utc", datetime(2024, 1, 1, 3, 30, 0, 417)),
     ("2022-12-31T23:59:59+0900", "utc", datetime(2022, 12, 31, 14, 59, 59)),
     ("2022-1-2T3:4:5", "utc", datetime(2022, 1, 2, 3, 4, 5)),
     ("2022-12-31t23:59:59-03:30", "utc", datetime(2023, 1, 1, 3, 29, 59)),
 ]
 
 INVALID_TIMES = [
-    "2022-12-31 23:59:59",
-    "2022-12-31T23:59:59.999+00:00Z",
+    "2021-08-14 06:07:08",
+    "2021-08-14T06:07:08.125+00:00Z",
     "2022-12-31",
     "2022-02-30T00:00:00",
     "2022-12-31T23:59:59+09",

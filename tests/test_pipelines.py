@@ -1,3 +1,4 @@
+import json
 import os
 
 from recordfold.plans import pipelines
@@ -5,7 +6,8 @@ from recordfold.plans.consolidation import consolidated_readings, rejected_readi
 from recordfold.plans.migration import backfill_gap, merge_incremental_dumps
 from recordfold.plans.trips import copy_trip_logs
 from recordfold.sinks.files import latest_version
-from recordfold.sources.tables import read_readings
+from recordfold.sources.dumps import read_dump_export
+from recordfold.sources.tables import read_readings, read_table
 
 
 def test_consolidate_rerun_gives_same_table(spark, tiny, scratch):
@@ -31,3 +33,19 @@ def test_apply_dumps_then_backfill_and_copy(spark, tiny, scratch):
     assert sum(r.n_documents for r in counts.values()) == copy_trip_logs(spark, tiny).count()
     folders = sorted(d for d in os.listdir(os.path.join(scratch, "trips", "documents")) if d.startswith("index_name="))
     assert folders == sorted(f"index_name={f[:-5]}" for f in counts)
+
+
+def test_exported_lines_can_be_consolidated(spark, tiny, scratch):
+    exported = pipelines.export(spark, tiny, scratch).collect()
+    lines = read_dump_export(spark, exported[0].path)
+    live = {r.doc_id: r for r in read_table(spark, tiny, "co2_live").collect()}
+    assert sum(r.n_lines for r in exported) == len(live)
+    assert lines.select("file_name", "line_no").distinct().count() == len(live)
+    for row in lines.collect():
+        document = json.loads(row.line)
+        own = live.pop(document["_id"])
+        assert row.file_name == f"{document['_index']}.json" == f"{own.index_name}.json"
+        assert document["_source"].get("number") == own.number and document["_source"].get("TEMP") == own.TEMP
+    assert not live
+    outputs = {r.output: r for r in pipelines.consolidate(spark, tiny, f"{scratch}/out", lines=lines).collect()}
+    assert outputs["readings"].n_rows > 0
