@@ -154,7 +154,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     idf = np.log((1 + held[-1]) / (1 + held[:-1])) + 1
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LANGUAGE << 40)) / F.col("rows")
-    sample = labelled.join(sizes, "lang").where(drawn).select("text", "lang").distinct()
+    # One row per language; the model below holds far more for each.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang").distinct()
     sample = sample.mapInArrow(_features, "lang string, grams binary, counts binary").toPandas()
     sample = sample.sort_values(["lang", "grams", "counts"], ignore_index=True)
     languages = sorted(sample["lang"].unique())
