@@ -1,5 +1,6 @@
 """Operators on words and lines against plain-Python statements of their rules."""
 
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -107,6 +108,37 @@ def test_benchmark_windows_are_found_word_by_word(spark, docs):
     assert decontaminate(docs, benchmark.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_later_copies_of_line_runs_go_wherever_the_sort_is_cut(spark, coalesce):
+    draw = random.Random(5)
+    long = "long " * 50
+    texts = ["\n".join(draw.choices(["a", " b ", "c", "d", "", long], k=draw.randrange(12))) for _ in range(60)]
+    texts += ["a\nb\nc"] * 40
+    seen, expected = set(), []
+    for doc_id, text in enumerate(texts):
+        own = text.split("\n")
+        filled = [i for i, line in enumerate(own) if line.strip()]
+        runs = [(i, j) for i, j in zip(filled, filled[1:])] + [(i, i) for i in filled if len(own[i].strip()) >= 200]
+        gone = set()
+        for first, last in runs:
+            run = (own[first].strip(), own[last].strip() if first < last else None)
+            if run in seen:
+                gone |= set(range(first, last + 1))
+            seen.add(run)
+        expected.append((doc_id, "\n".join(line for i, line in enumerate(own) if i not in gone)))
+    # The last row is there twice, which doesn't make it a copy of itself.
+    texts.append("x\ny")
+    expected += [(100, "x\ny")] * 2
+    docs = spark.createDataFrame([*enumerate(texts), (100, "x\ny")], "doc_id long, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        assert by_row(remove_repeated_lines(docs), "doc_id", "text") == sorted(expected, key=repr)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def shingles(text):
     own = WORD.findall(lower(text))
     return {tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
