@@ -81,12 +81,55 @@ def member_text_column(line, key: str) -> Column:
     return _member(F.col(line) if isinstance(line, str) else line)
 
 
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?')
+# Digits with an exponent, or more of them than a decimal holds.
+_INEXACT = r"\d[eE][+-]?\d|[\d.]{38}"
+
+
+def plain_numbers(text):
+    """The JSON text with equal numbers written equally, without exponents.
+
+    Numbers beyond 38 digits, which no decimal can hold, become a text of their own: an object
+    with the digits and the exponent.
+    """
+
+    def plain(token):
+        token = token[0]
+        if token[0] == '"':
+            return token
+        mantissa, _, exponent = token.lower().partition("e")
+        whole, _, fraction = mantissa.lstrip("-").partition(".")
+        digits, exponent = (whole + fraction).lstrip("0"), int(exponent or 0) - len(fraction)
+        kept = digits.rstrip("0")
+        exponent += len(digits) - len(kept)
+        if not kept:
+            return "0"
+        sign = "-" if token[0] == "-" else ""
+        if len(kept) + max(exponent, 0) > 38 or exponent < -38:
+            return f'{{"digits":"{sign}{kept}","exponent":"{exponent}"}}'
+        if exponent >= 0:
+            return sign + kept + "0" * exponent
+        kept = kept.rjust(1 - exponent, "0")
+        return f"{sign}{kept[:exponent]}.{kept[exponent:]}"
+
+    return None if text is None else _TOKEN.sub(plain, text)
+
+
 def canonical_json(text) -> Column:
     """Canonical text of a JSON document for equality tests.
 
     Object keys are sorted, array order is kept, strings are compared exactly
-    and numbers by value (``1`` equals ``1.0``), and a null member stays
-    distinct from a missing one. Invalid JSON gives null.
+    and numbers by exact decimal value (``1`` equals ``1.0`` and ``10e-1``), and
+    a null member stays distinct from a missing one. Invalid JSON gives null.
+    Only documents with exponents or very long numbers pass through Python.
     """
+
+    @F.pandas_udf("string")
+    def _plain(texts: pd.Series) -> pd.Series:
+        return texts.map(plain_numbers)
+
     text = F.col(text) if isinstance(text, str) else text
-    return F.to_json(F.try_parse_json(text))
+    valid = F.try_parse_json(text)
+    inexact = valid.isNotNull() & text.rlike(_INEXACT)
+    rewritten = F.try_parse_json(_plain(F.when(inexact, text)))
+    return F.to_json(F.when(inexact, rewritten).otherwise(valid))

@@ -23,6 +23,9 @@ ARRIVAL = ["file_name", "line_no"]
 # Strict JSON: no single-quoted strings (Spark's reader allows them by default).
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
+# A number that Spark has read as a double and written again.
+REWRITTEN_NUMBER = r"^-?\d+\.\d+(E-?\d+)?$"
+
 BLANK = "blank"
 ACCEPTED = "accepted"
 
@@ -48,6 +51,18 @@ def parsed_once(expr: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, expr)
 
 
+def exact_number(line: Column, field: str, value: Column) -> Column:
+    """The text of ``field`` as the line has it, where its ``value`` is a number with a fraction or exponent.
+
+    Spark reads such numbers as doubles and writes them anew: ``1.50`` becomes ``1.5``. Quotes
+    inside a string are escaped, so a quoted name before a colon is always a member's. Of several
+    members with this name, the last one that has the value counts.
+    """
+    written = F.regexp_extract_all(line, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(REWRITTEN_NUMBER), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def classify_lines(lines: DataFrame, keep=ARRIVAL) -> DataFrame:
     """Parse each dump line and label it.
 
@@ -74,6 +89,8 @@ def classify_lines(lines: DataFrame, keep=ARRIVAL) -> DataFrame:
         .when(bad_time, F.lit("bad_time"))
         .otherwise(F.lit(ACCEPTED))
     )
+    for field in ("number", *TEXT_FIELDS):
+        src = src.withField(field, exact_number(F.col("line"), field, F.col("env._source")[field]))
     return parsed.select(
         *keep,
         "line",

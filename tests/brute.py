@@ -15,10 +15,19 @@ FIELDS = ["number", "JPtime", "TEMP", "utctime", "RH", "ip", "PPM", "Temperature
 VALUES = [c for c in FIELDS if c not in ("number", "JPtime")]
 
 
+class Written(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def strict_object(line):
     """The decoded line if it is exactly one JSON object, else None."""
     try:
-        v = json.loads(line)
+        v = json.loads(line, parse_float=Written)
     except (ValueError, TypeError):
         return None
     return v if isinstance(v, dict) else None
@@ -30,6 +39,8 @@ def text_of(v):
         return None
     if isinstance(v, str):
         return v
+    if isinstance(v, Written):
+        return v.text
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from recordfold.functions import measures as M
 from recordfold.functions import timestamps as TS
-from recordfold.functions.json_text import member_text
+from recordfold.functions.json_text import canonical_json, member_text
+from recordfold.operators.normalize import classify_lines
 
 # Valid layouts and zone defaults: (text, default zone, expected UTC instant).
 VALID_TIMES = [
@@ -121,3 +122,37 @@ def test_member_text_is_exact():
     assert member_text('{"_source":{"a":1}', "_source") is None
     assert member_text("[1,2]", "_source") is None
     assert member_text('  {"_source" : "text" }  ', "_source") == '"text"'
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "equal"),
+    [
+        ("1e2", "100", True),
+        ("1.50", "15E-1", True),
+        ("-0.0", "0", True),
+        ("0.001", "1e-3", True),
+        ("-12.5e1", "-125", True),
+        ("1" + "0" * 39 + "1", "1" + "0" * 39 + "2", False),
+        ("1" + "0" * 40, "1e40", True),
+        ("12345678901234567890.123456789", "12345678901234567890.123456780", False),
+        ('"1e2"', "100", False),
+        ('"1e2"', '"100"', False),
+        ('"a\\"1e2"', '"a\\"1E2"', False),
+    ],
+)
+def test_documents_are_equal_by_exact_numbers(spark, one, other, equal):
+    docs = spark.createDataFrame([(f'{{"b":1,"a":[{one}]}}', f'{{"a": [{other}], "b": 1.0}}')], "one string, other string")
+    row = docs.select(canonical_json("one").alias("one"), canonical_json("other").alias("other")).first()
+    assert row["one"] is not None and (row["one"] == row["other"]) == equal
+
+
+def test_number_text_is_kept_as_written(spark):
+    fields = [
+        ('"number":1.50,"ms":1e2,"ip":"1.5","data":12345678901234567.123456', ("1.50", "1e2", "1.5", "12345678901234567.123456")),
+        ('"number": 101,"ms":-0.250,"x":{"ms":7.0},"data":"say \\"ms\\":-0.25"', ("101", "-0.250", None, 'say "ms":-0.25')),
+        ('"number":12345678901234567890123,"ms":null,"ip":true', ("12345678901234567890123", None, "true", None)),
+    ]
+    lines = [("a.json", n, f'{{"_source":{{"JPtime":"2023-01-02T03:04:05",{f}}}}}') for n, (f, _) in enumerate(fields)]
+    found = classify_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).orderBy("line_no")
+    found = found.select("src.number", "src.ms", "src.ip", "src.data").collect()
+    assert [tuple(row) for row in found] == [expected for _, expected in fields]
