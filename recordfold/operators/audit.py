@@ -43,7 +43,11 @@ def audit_measures(classified: DataFrame, fields=MEASURES) -> DataFrame:
 
 
 def key_conflicts(normalized: DataFrame, values=READING_VALUES) -> DataFrame:
-    """(key, column) pairs whose copies hold two or more distinct non-null values."""
+    """(key, column) pairs whose copies hold two or more distinct non-null values.
+
+    Hashes find the columns in which a key's copies differ; only the values in those are then
+    counted. ``normalized`` is read twice, so a costly one should be stored first.
+    """
     def comparable(c):
         dt = normalized.schema[c].dataType.simpleString()
         col = F.col(c)
@@ -51,17 +55,22 @@ def key_conflicts(normalized: DataFrame, values=READING_VALUES) -> DataFrame:
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
         return col.cast("string")
 
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), comparable(c).alias("value")) for c in values])
-    )
-    long = normalized.select("number", "JPtime", pairs.alias("p")).select(
-        "number", "JPtime", "p.column_name", "p.value"
+    def differs(c):
+        value = F.when(F.col(c).isNotNull(), F.xxhash64(comparable(c)))
+        return F.when(F.min(value) != F.max(value), F.lit(c))
+
+    differing = (
+        normalized.groupBy("number", "JPtime")
+        .agg(F.array_compact(F.array(*[differs(c) for c in values])).alias("differing"))
+        .where(F.size("differing") > 0)
     )
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), comparable(c).alias("value")) for c in values])
+    pairs = F.filter(pairs, lambda p: p["value"].isNotNull() & F.array_contains("differing", p["column_name"]))
     return (
-        long.where(F.col("value").isNotNull())
-        .groupBy("number", "JPtime", "column_name")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("value").alias("n_values"))
-        .where(F.col("n_values") >= 2)
+        normalized.join(differing, ["number", "JPtime"])
+        .select("number", "JPtime", F.explode(pairs).alias("p"))
+        .groupBy("number", "JPtime", "p.column_name")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("p.value").alias("n_values"))
     )
 
 

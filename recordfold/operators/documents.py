@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordfold.functions.json_text import canonical_json, member_text_column
 from recordfold.functions.measures import BLANK_PATTERN
+from recordfold.operators.normalize import JSON_OPTIONS, is_one_value, parsed_once
 from recordfold.sources.dumps import index_from_file_name
 
 
@@ -26,6 +27,14 @@ def copied_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def documents_in(lines: DataFrame) -> DataFrame:
+    """``index_name`` of each document that ``copied_documents`` would copy, without its text."""
+    parsed = F.from_json("line", "_source map<string, string>, _corrupt_record string", JSON_OPTIONS)
+    found = lines.select("file_name", "line", parsed_once(parsed).alias("parsed"))
+    found = found.where(F.expr("parsed._source IS NOT NULL AND parsed._corrupt_record IS NULL") & is_one_value(F.col("line")))
+    return found.select(index_from_file_name(F.col("file_name")).alias("index_name"))
+
+
 def class_key(text):
     """Key of a document's class of equal JSON values.
 

@@ -100,7 +100,7 @@ def audit_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose copies disagree on a value, per column."""
-    return audit.key_conflicts(normalized_readings(spark, folder))
+    return audit.key_conflicts(cut_lineage(normalized_readings(spark, folder)))
 
 
 def time_disagreement(spark: SparkSession, folder: str) -> DataFrame:

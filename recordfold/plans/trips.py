@@ -26,7 +26,7 @@ def compare_trip_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_counts_per_index(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per trip-log index in the dumps and in the target store."""
-    return D.counts_per_index(copy_trip_logs(spark, folder), target_documents(spark, folder))
+    return D.counts_per_index(D.documents_in(trip_lines(spark, folder)), target_documents(spark, folder))
 
 
 def trip_recopy(spark: SparkSession, folder: str) -> DataFrame:

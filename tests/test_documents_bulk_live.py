@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from conftest import lines_frame
 
-from recordfold.operators.documents import compare_documents, copied_documents
+from recordfold.operators.documents import compare_documents, copied_documents, documents_in
 from recordfold.plans import bulk as PB
 from recordfold.plans import live as PL
 from recordfold.plans import trips as PT
@@ -211,3 +211,13 @@ def test_bulk_load_records_failures(spark, tiny):
     assert {s.chunk_no for s in failed} == {1}
     assert all("target unavailable" in s.error for s in failed)
     assert all(s.status == 201 for s in statuses if s.chunk_no != 1)
+
+
+def test_documents_are_counted_as_they_are_copied(spark):
+    sources = [
+        '{"_source":{"a":1.50,"b":{"c":[1,"x"]}}}', '{"_source":{}}', '{"_source":"{}"}', '{"_source":[{}]}', '{"_source":null}',
+        '{"a":{"_source":{}}}', '{"_source":{"a":1}}{"_source":{}}', '{"_source":{"a":', '[{"_source":{}}]', "", " ", None,
+        '{"_source":{"a":null,"a":2}}', '{"_source":{"a":1}} ', '{"_source":{"a":tru}}', "{'_source':{}}",
+    ]
+    lines = spark.createDataFrame([("i.json", n, s) for n, s in enumerate(sources)], "file_name string, line_no long, line string")
+    assert documents_in(lines).count() == copied_documents(lines).count() == 4
