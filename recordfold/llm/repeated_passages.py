@@ -9,7 +9,9 @@ sorting finds the windows that occur again.
 Each task first sorts the windows of its own batch. Those that repeat within
 the batch are settled there and only one copy travels on, so a passage with a
 third of the corpus behind it reaches its bucket once per batch, not once per
-document.
+document. Windows that reach over the edges of such a passage all differ but
+share its minimiser. Minimisers with that many windows are found beforehand, and
+their windows are dealt out one by one, as fingerprints.
 """
 
 from collections.abc import Iterator
@@ -27,9 +29,12 @@ from recordfold.llm.words import NOT_SPACE, mix, powers, raw_texts, word_blocks
 MINIMISER = 4
 BUCKET_BYTES = 8 << 20
 BATCH_BYTES = 16 << 20
+HOT_WINDOWS = 1 << 17
 
 _CODEC = "zstd"
 _BASE = 0x9E3779B97F4A7C15 | 1
+# 32-bit codes in the fingerprint of a window.
+_PRINT = 4
 _SEND = "bucket long, heads binary, codes binary, n_codes long"
 _RUNS = "its_id long, its_key long, first long, windows long"
 
@@ -110,8 +115,43 @@ def _batch_codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, dtype=np.uint32), *codes]), np.concatenate(bounds)
 
 
-def _send(length: int, buckets: int):
-    """Send a batch's super-k-mers to their buckets.
+def _windows(codes: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows within one row start, and the minimiser of each."""
+    starts = np.flatnonzero(row[length - 1 :] == row[: len(row) - length + 1])
+    return starts, sliding_least(rolling(codes, MINIMISER), length - MINIMISER + 1)[starts]
+
+
+def _frequent(length: int, size: int):
+    """Count the windows of each minimiser that has more than its share of a batch.
+
+    Over all batches, fewer than half of ``HOT_WINDOWS`` windows of a minimiser go uncounted.
+    """
+    rate = HOT_WINDOWS / 2 / max(1, size)
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _smaller(batches):
+            codes, bounds = _batch_codes(batch)
+            if len(codes) < length:
+                continue
+            row = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
+            names, counts = np.unique(_windows(codes.astype(np.uint64), row, length)[1], return_counts=True)
+            offsets = raw_texts(batch["text"])[1]
+            many = counts >= rate * float(offsets[batch.num_rows] - offsets[0])
+            columns = [pa.array(names[many].view(np.int64)), pa.array(counts[many].astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["minimiser", "windows"])
+
+    return frequent
+
+
+def hot_minimisers(docs: DataFrame, length: int, size: int) -> np.ndarray:
+    """All minimisers of at least ``HOT_WINDOWS`` windows, and some of at least half as many."""
+    counts = docs.select("text").mapInArrow(_frequent(length, size), "minimiser long, windows long")
+    hot = counts.groupBy("minimiser").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= HOT_WINDOWS / 2)
+    return np.array([row["minimiser"] for row in hot.select("minimiser").collect()], dtype=np.int64).view(np.uint64)
+
+
+def _send(length: int, buckets: int, hot: np.ndarray):
+    """Send a batch's super-k-mers to their buckets, and windows with hot minimisers to buckets of their own.
 
     The runs that are settled within the batch go along with one bucket, without codes.
     """
@@ -125,9 +165,9 @@ def _send(length: int, buckets: int):
             if len(codes) < length:
                 continue
             wide = codes.astype(np.uint64)
-            starts = np.flatnonzero(row[length - 1 :] == row[: len(row) - length + 1])
-            repeated, leading = repeats(codes, starts, rolling(wide, length)[starts], length)
-            least = sliding_least(rolling(wide, MINIMISER), length - MINIMISER + 1)[starts]
+            starts, least = _windows(wide, row, length)
+            whole = rolling(wide, length)[starts]
+            repeated, leading = repeats(codes, starts, whole, length)
             row = row[starts]
             out = []
 
@@ -140,7 +180,8 @@ def _send(length: int, buckets: int):
             begin, end = _runs(repeated, row)
             if len(begin):
                 add(int(least[0] % np.uint64(buckets)), begin, end, None)
-            begin, end = _runs(leading, row, least)
+            single = leading & np.isin(least, hot)
+            begin, end = _runs(leading & ~single, row, least)
             bucket = (least[begin] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             begin, end, bucket = begin[order], end[order], bucket[order]
@@ -149,6 +190,15 @@ def _send(length: int, buckets: int):
                 sizes = end[a:b] - begin[a:b] + length - 1
                 shift = np.repeat(starts[begin[a:b]] - np.append(0, np.cumsum(sizes)[:-1]), sizes)
                 add(int(bucket[a]), begin[a:b], end[a:b], codes[shift + np.arange(len(shift))])
+            if single.any():
+                begin = np.flatnonzero(single)
+                prints = np.stack([whole[begin], rolling(mix(wide), length)[starts[begin]]], axis=1)
+                bucket = (prints[:, 0] % np.uint64(buckets)).astype(np.int64) + buckets
+                order = np.argsort(bucket, kind="stable")
+                begin, prints, bucket = begin[order], prints[order], bucket[order]
+                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    add(int(bucket[a]), begin[a:b], begin[a:b] + 1, prints[a:b].view(np.uint32).ravel())
             columns = list(zip(*out, strict=True)) or [(), (), (), ()]
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -163,10 +213,11 @@ def _run_rows(heads: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("its_id", "its_key", "first", "windows"), heads, strict=True)))
 
 
-def _count(length: int):
+def _count(words: int, buckets: int):
     """Find the windows of a bucket that occur in it more than once."""
 
     def count(bucket: pd.DataFrame) -> pd.DataFrame:
+        length = words if bucket["bucket"].iloc[0] < buckets else _PRINT
         settled = bucket[bucket["n_codes"] == 0]["heads"]
         bucket = bucket[bucket["n_codes"] > 0]
         out = [_run_rows(np.frombuffer(h, dtype=np.int64).reshape(4, -1)) for h in settled]
@@ -191,15 +242,21 @@ def _count(length: int):
     return count
 
 
+def dealt_windows(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The corpus' windows by bucket, and the number from which on buckets hold fingerprints."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    return docs.mapInArrow(_send(length, buckets, hot_minimisers(docs, length, size)), _SEND), buckets
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Runs of windows of ``length`` words that occur elsewhere too.
 
     ``docs`` has ``doc_id``, ``text`` and ``text_key``. A run is ``its_id``, ``its_key``, the
     word ``first`` that its first window begins with, and the number of ``windows``.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sent = docs.mapInArrow(_send(length, size // BUCKET_BYTES + 1), _SEND)
-    return sent.groupBy("bucket").applyInPandas(_count(length), _RUNS)
+    sent, buckets = dealt_windows(docs, length)
+    return sent.groupBy("bucket").applyInPandas(_count(length, buckets), _RUNS)
 
 
 KEPT = "n_words long, n_removed long, kept string"

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from recordfold.llm import repeated_passages
 from recordfold.llm.decontamination import benchmark_hits, decontaminate
 from recordfold.llm.line_runs import remove_repeated_lines
 from recordfold.llm.near_duplicates import drop_near_duplicates, linked_groups, near_duplicates
@@ -65,7 +66,9 @@ def by_row(frame, *columns):
     return sorted((tuple(row[c] for c in columns) for row in frame.collect()), key=repr)
 
 
-def test_passages_that_occur_again_lose_all_their_words(docs):
+@pytest.mark.parametrize("hot", [1 << 17, 4])
+def test_passages_that_occur_again_lose_all_their_words(docs, monkeypatch, hot):
+    monkeypatch.setattr(repeated_passages, "HOT_WINDOWS", hot)
     rows = [(r["doc_id"], WORD.findall(r["text"] or "")) for r in docs.collect()]
     counts = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
     expected = []
@@ -80,6 +83,15 @@ def test_passages_that_occur_again_lose_all_their_words(docs):
     assert by_row(found, "doc_id", "n_words", "n_removed", "kept") == sorted(expected, key=repr)
 
 
+def test_windows_over_the_edges_of_a_common_passage_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_WINDOWS", 500)
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
+    rows = [(i, f"{words(f'x{i}_', 0, 34)} {words('shared', 0, 5)} {words(f'y{i}_', 0, 34)}", i) for i in range(400)]
+    sent, _ = repeated_passages.dealt_windows(spark.createDataFrame(rows, "doc_id long, text string, text_key long"), 35)
+    sizes = [row["codes"] for row in sent.groupBy("bucket").agg(F.sum("n_codes").alias("codes")).collect()]
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_benchmark_windows_are_found_word_by_word(spark, docs):
     items = [(1, words("A", 30, 45)), (2, "changed"), (3, None), (4, ""), (None, "one"), (5, "last line"), (6, "last-line")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
