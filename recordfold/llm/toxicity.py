@@ -17,11 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordfold.llm.near_duplicates import near_duplicates
+
 ROWS_PER_LABEL = 6000
-CANDIDATES = 400
+ROUNDS = 10
 NEGATIVES = 3000
 LANDMARKS = 100
 
@@ -155,22 +157,20 @@ def disguised(word: str) -> list[str]:
     return [word, ".".join(word), *(word[:i] + "." + word[i:] for i in inner), *(word[:i] + "." + word[i + 1 :] for i in inner)]
 
 
-def insulting_words(found: list[list[str]]) -> list[str]:
-    """The words that toxic documents are toxic for.
+def insulting_words(found: DataFrame) -> list[str]:
+    """The words that toxic texts are toxic for.
 
-    ``found`` has the suspicious words of each document. They share the blame for it in
-    proportion to what they are blamed for elsewhere, which is worked out in rounds. A word that
-    merely stands in many copies of one document shares with all the others in there, and ends up
-    with next to nothing. Words with less than two documents' blame are left out.
+    ``found`` has a ``row`` and a ``word`` for each suspicious word of a text. Words share the
+    blame for a text in proportion to what they are blamed for elsewhere, which is worked out in
+    rounds. Words with less than two texts' blame are left out.
     """
-    names, places = np.unique([word for words in found for word in words], return_inverse=True)
-    owner = np.repeat(np.arange(len(found)), [len(words) for words in found])
-    blame = np.ones(len(names))
-    for _ in range(10):
-        share = blame[places]
-        share = share / np.maximum(np.bincount(owner, share, len(found))[owner], 1e-300)
-        blame = np.bincount(places, share, len(names))
-    return [str(name) for name in names[blame >= max(2, 0.003 * len(found))]]
+    shared = found.withColumn("blame", F.lit(1.0))
+    for _ in range(ROUNDS):
+        whole = F.greatest(F.sum("blame").over(Window.partitionBy("row")), F.lit(1e-300))
+        blame = shared.select("word", (F.col("blame") / whole).alias("share"))
+        blame = blame.groupBy("word").agg(F.sum("share").alias("blame"))
+        shared = found.join(blame, "word")
+    return sorted(row["word"] for row in blame.where("blame >= 2").select("word").collect())
 
 
 def _suspect_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,20 +192,24 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LABEL << 40)) / F.col("rows")
     sample = labelled.join(sizes, "toxic").where(drawn)
     sample = sample.select(F.xxhash64("text").alias("row"), F.col("toxic").cast("int"), "text").dropDuplicates(["row"])
+    sample = sample.persist()
     words = sample.mapInArrow(_suspect_rows, "row long, toxic int, words array<string>").persist()
+    # Near copies count as one text that has the words of all.
+    copies = near_duplicates(sample.select(F.col("row").alias("doc_id"), "text"), percent=80)
+    copies = copies.select(F.col("doc_id").alias("row"), F.col("component_id").alias("first"))
+    firsts = words.join(copies, "row").select(F.col("first").alias("row"), "toxic", "words").persist()
+    counts = found = None
     try:
-        totals = {row["toxic"]: row["count"] for row in words.groupBy("toxic").count().collect()}
+        totals = {row["toxic"]: row["n"] for row in firsts.groupBy("toxic").agg(F.countDistinct("row").alias("n")).collect()}
         toxic, clean = totals.get(1, 0), totals.get(0, 0)
         if not toxic or not clean:
             return None
-        each = words.select("row", "toxic", F.explode("words").alias("word"))
-        counts = each.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        each = firsts.select("row", "toxic", F.explode("words").alias("word")).distinct()
+        counts = each.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).persist()
         odds = (F.col("bad") / toxic) / ((F.col("good") + 0.5) / clean)
-        candidates = counts.where((F.col("bad") >= 2) & (odds >= 8)).orderBy(F.desc("bad"), "word").limit(CANDIDATES)
-        listed = [row["word"] for row in candidates.select("word").collect()]
-        known = F.array(*map(F.lit, listed)) if listed else F.array().cast("array<string>")
-        found = words.where("toxic = 1").select(F.array_intersect("words", known).alias("found")).toPandas()
-        insults = insulting_words([list(words) for words in found["found"]])
+        suspicious = counts.where((F.col("bad") >= 2) & (odds >= 8)).select("word")
+        found = each.where("toxic = 1").select("row", "word").join(suspicious, "word").persist()
+        insults = insulting_words(found)
         if not insults:
             return None
         harmless = counts.where("bad = 0 OR good > 0").where(~F.col("word").isin(insults))
@@ -218,7 +222,9 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
         worst = words.select("toxic", F.array_join("words", " ").alias("text"))
         worst = worst.select("toxic", worst_decision(F.col("text"), model).alias("decision")).toPandas()
     finally:
-        words.unpersist()
+        for kept in (sample, words, firsts, counts, found):
+            if kept is not None:
+                kept.unpersist()
     return _calibrated(model, worst["decision"].to_numpy(), worst["toxic"].to_numpy())
 
 

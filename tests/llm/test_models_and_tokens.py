@@ -89,6 +89,18 @@ def test_insults_are_found_in_disguise(spark):
     assert learn_toxicity(frame.limit(0)) is None
 
 
+def test_insults_are_learned_beside_near_copies_of_a_long_text(spark):
+    draw = random.Random(4)
+    rows = [(sentence(draw), 0) for _ in range(300)]
+    rows += [(f"{sentence(draw)} {draw.choice(INSULTS)}", 1) for _ in range(90)]
+    # Made-up near copies with more words of their own than there are insults.
+    long = " ".join("".join(draw.choices("bcdfghjlpqvwxyz", k=8)) for _ in range(500))
+    rows += [(f"{long} {sentence(draw, length=1)} {i}", 1) for i in range(60)]
+    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    frame = spark.createDataFrame([(f"{sentence(draw)} {word}",) for word in INSULTS], "text string")
+    assert all(row["score"] >= 0.3 for row in frame.select(toxicity(F.col("text"), model).alias("score")).collect())
+
+
 def test_a_new_shard_takes_documents_only_into_itself(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     docs = docs.union(spark.createDataFrame([(None, None), (5, "x"), (5, "x")], "doc_id long, text string"))
