@@ -11,6 +11,8 @@ as toxic as its worst word.
 """
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +34,10 @@ DECAY = 0.6
 LENGTH = 20
 CACHE = 1_000_000
 
-# A word's characters are a to z; all others, and the filling after its end, are gaps.
-GAP, SYMBOLS = 26, 27
+# Letters are a to z, without their accents, or share the symbols of other scripts, of which an
+# alphabet's neighbours have different ones. All else, and the filling after a word's end, are gaps.
+OTHERS = 101
+GAP, SYMBOLS = 26 + OTHERS, 27 + OTHERS
 
 _SPELLED = re.compile(r"(?<!\S)\S(?:[^\S\n]+\S){2,}(?!\S)")
 _ENDS = ".,;:!?\"'()[]{}<>|"
@@ -53,12 +57,29 @@ def suspects(text: str | None) -> set[str]:
     return {word for word in words if len(word) >= LETTERS}
 
 
+def _symbol(char: str) -> int:
+    base, *marks = unicodedata.normalize("NFKD", char)
+    letter = (base if all(map(unicodedata.combining, marks)) else char).lower()[0]
+    if "a" <= letter <= "z":
+        return ord(letter) - ord("a")
+    return 26 + ord(letter) % OTHERS if letter.isalpha() else GAP
+
+
+# The symbol of each code point, filled in when it first occurs.
+_UNKNOWN = 255
+_KNOWN = np.full(sys.maxunicode + 1, _UNKNOWN, dtype=np.uint8)
+
+
 def coded(words: list[str]) -> np.ndarray:
     """Words as rows of ``LENGTH`` symbols."""
     joined = "".join(word[:LENGTH].ljust(LENGTH, "\0") for word in words)
     points = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32).reshape(len(words), LENGTH)
-    symbols = points.astype(np.int32) - ord("a")
-    return np.where((symbols >= 0) & (symbols < GAP), symbols, GAP)
+    symbols = _KNOWN[points]
+    if (symbols == _UNKNOWN).any():
+        for point in np.unique(points[symbols == _UNKNOWN]):
+            _KNOWN[point] = _symbol(chr(point))
+        symbols = _KNOWN[points]
+    return symbols.astype(np.int32)
 
 
 def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from recordfold.llm.language import learn_languages, ngram_counts, predicted_lan
 from recordfold.llm.pieces import encode_pieces
 from recordfold.llm.sharding import Node, even_tree, grown, shard_documents, shard_of
 from recordfold.llm.token_counts import token_count
-from recordfold.llm.toxicity import learn_toxicity, toxicity
+from recordfold.llm.toxicity import learn_toxicity, toxicity, train_machine
 
 ODD = [
     None, "", " ", "  ", "a ", " a", "a  b", "\n\n", "x\t\ty", "▁a▁▁b ▁", "<s> </s>", "<|endoftext|> hi<|startoftext|>",
@@ -101,6 +101,15 @@ def test_insults_are_learned_beside_near_copies_of_a_long_text(spark):
     assert all(row["score"] >= 0.3 for row in frame.select(toxicity(F.col("text"), model).alias("score")).collect())
 
 
+@pytest.mark.parametrize("letters", ["абвгдежзиклмнопрст", "αβγδεζηθικλμνξοπρσ", "ابتثجحخدذرزسشصضطظع"])
+def test_insults_are_found_in_any_script(letters):
+    draw = random.Random(5)
+    # Made-up words; the first three stand for insults.
+    words = ["".join(draw.sample(letters, 7)) for _ in range(400)]
+    decisions = train_machine(words[:3], words[3:300]).decide([*words[:3], words[0][:3] + "." + words[0][3:], *words[300:]])
+    assert decisions[:4].min() > 0 > decisions[4:].max()
+
+
 def test_a_new_shard_takes_documents_only_into_itself(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     docs = docs.union(spark.createDataFrame([(None, None), (5, "x"), (5, "x")], "doc_id long, text string"))
