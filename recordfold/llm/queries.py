@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfold.llm import decontamination, language, line_runs, near_duplicates, pieces, quality
-from recordfold.llm import repeated_passages, sharding, token_counts, toxicity
+from recordfold.llm import collocations, decontamination, fill_in_middle, language, line_runs, near_duplicates, packing
+from recordfold.llm import pieces, quality, repeated_passages, sharding, token_counts, toxicity
 from recordfold.sources.tables import table_path
 
 TOKEN_LIMIT = 2048
@@ -113,3 +113,30 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", "of.n_tokens", F.col("of.ids").alias("ids_sha256"), F.col("of.decoded").alias("decoded_sha256")
     )
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for learning to fill in its middle, with digests of the result and of the text rebuilt from it."""
+    docs = read(spark, folder, "documents")
+    key = F.concat(F.lit("1:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), key, digest=True).alias("of"))
+    return made.select(
+        "doc_id",
+        F.col("of.n_units").alias("n"),
+        "of.form",
+        "of.prefix_chars",
+        "of.middle_chars",
+        F.col("of.output").alias("output_sha256"),
+        F.col("of.restored").alias("restored_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases whose words belong together most, per language."""
+    return collocations.collocations(read(spark, folder, "documents"), least=30, top=2000)
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_examples(docs, tokenizer_path("word_bpe_49k.json"), packing.Limits(tokens=TOKEN_LIMIT), digest=True)

@@ -137,3 +137,12 @@ def word_blocks(column: pa.Array | pa.ChunkedArray, in_word: np.ndarray, lower:
         ends = np.flatnonzero(inside[1:-1] & ~after) + 1
         yield Words(first, block, starts, ends, np.searchsorted(starts, edges))
         first = last
+
+
+def smaller_batches(batch: pa.RecordBatch, size: int, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, each of one row at least."""
+    offsets, first = raw_texts(batch[text])[1], 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
