@@ -9,9 +9,9 @@ makes possible, until nothing new is frequent. No phrase is missed, whatever the
 sample holds.
 
 These passes compare phrases by 64-bit names. What is proposed goes to the tasks as
-a table of ``TABLE_BITS`` bits, whatever the size of the corpus: phrases that share
-a bit with a proposed one are merely counted without need. A last pass counts the
-frequent phrases by their text.
+a table of at most ``2 ** TABLE_BITS`` bits, whatever the size of the corpus: phrases
+that share a bit with a proposed one are merely counted without need. A last pass
+counts the frequent phrases by their text.
 """
 
 from collections.abc import Iterator
@@ -45,15 +45,20 @@ class PhraseTable:
         self.bits, self.shift = bits, 65 - (8 * len(bits)).bit_length()
 
     @classmethod
-    def of(cls, phrases: DataFrame) -> "PhraseTable":
-        """The table of the column ``phrase``."""
-        slot = F.shiftrightunsigned("phrase", 64 - TABLE_BITS)
+    def of(cls, phrases: DataFrame, bits: int | None = None) -> "PhraseTable":
+        """The table of the column ``phrase`` with ``2 ** bits`` bits; by default about 16 for each phrase."""
+        bits = bits or max(10, min(TABLE_BITS, phrases.count().bit_length() + 4))
+        slot = F.shiftrightunsigned("phrase", 64 - bits)
         packed = phrases.groupBy(F.shiftright(slot, 3).cast("int").alias("byte")).agg(
-            F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(phrase, {64 - TABLE_BITS}) & 7 AS int))")).alias("bits")
+            F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(phrase, {64 - bits}) & 7 AS int))")).alias("bits")
         )
-        packed, bits = packed.toPandas(), np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
-        bits[packed["byte"]] = packed["bits"]
-        return cls(bits)
+        packed, table = packed.toPandas(), np.zeros(1 << (bits - 3), dtype=np.uint8)
+        table[packed["byte"]] = packed["bits"]
+        return cls(table)
+
+    @property
+    def size(self) -> int:
+        return 64 - self.shift
 
     def __or__(self, other: "PhraseTable") -> "PhraseTable":
         return PhraseTable(self.bits | other.bits)
@@ -122,8 +127,8 @@ def _summed(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return names[edges], np.add.reduceat(counts[order], edges) if len(edges) else counts[:0]
 
 
-def counted(docs: DataFrame, parts: PhraseTable | None, before: PhraseTable | None = None) -> DataFrame:
-    """``phrase`` and how often it occurs, for the phrases that ``phrases`` finds in ``docs``."""
+def frequent_among(docs: DataFrame, least: int, parts: PhraseTable | None, before: PhraseTable | None = None) -> DataFrame:
+    """The column ``phrase``: those that ``phrases`` finds in ``docs`` at least ``least`` times."""
     sent = docs.sparkSession.sparkContext.broadcast((parts, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,26 +152,31 @@ def counted(docs: DataFrame, parts: PhraseTable | None, before: PhraseTable | No
         kept = merged()
         yield rows()
 
-    found = docs.mapInArrow(count, "phrase long, n long")
-    return found.groupBy("phrase").agg(F.sum("n").alias("n"))
+    found = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    found = cut_lineage(found.where(F.col("n") >= least).select("phrase"))
+    sent.destroy()
+    return found
 
 
 def frequent_names(docs: DataFrame, least: int) -> DataFrame:
     """The names of all phrases that occur at least ``least`` times, as the column ``phrase``."""
-    proposed = counted(docs.sample(SAMPLE, seed=1), None).where(F.col("n") >= max(1, int(0.6 * SAMPLE * least)))
-    table, before, found = PhraseTable.of(proposed), None, None
+    table = PhraseTable.of(frequent_among(docs.sample(SAMPLE, seed=1), max(1, int(0.6 * SAMPLE * least)), None))
+    before, found = None, None
     while True:
         # The first pass counts proposals and border, each later one what the last one's surprises make possible.
-        frequent = cut_lineage(counted(docs, table, before).where(F.col("n") >= least).select("phrase"))
+        frequent = frequent_among(docs, least, table, before)
         found = found.union(frequent) if found else frequent
-        before, table = table, table | PhraseTable.of(frequent)
+        before, table = table, table | PhraseTable.of(frequent, table.size)
         if np.array_equal(before.bits, table.bits):
             return found
 
 
-def _texts(names: PhraseTable, docs: DataFrame) -> DataFrame:
-    """``lang``, ``phrase`` and its number ``n`` in each part of a task; a null phrase stands for all words."""
-    sent = docs.sparkSession.sparkContext.broadcast(names)
+def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LONGEST`` words that occur at least ``least`` times.
+
+    A row with a null phrase has the number of all words of its language.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(PhraseTable.of(frequent_names(docs, least)))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, int] = {}
@@ -201,17 +211,10 @@ def _texts(names: PhraseTable, docs: DataFrame) -> DataFrame:
                 known, rows = {}, ([], [], [])
         yield out()
 
-    return docs.mapInArrow(texts, "lang string, phrase string, n long")
-
-
-def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LONGEST`` words that occur at least ``least`` times.
-
-    A row with a null phrase has the number of all words of its language.
-    """
-    names = PhraseTable.of(frequent_names(docs, least))
-    totals = _texts(names, docs).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return cut_lineage(totals.where((F.col("n") >= least) | F.col("phrase").isNull()))
+    totals = docs.mapInArrow(texts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    totals = cut_lineage(totals.where((F.col("n") >= least) | F.col("phrase").isNull()))
+    sent.destroy()
+    return totals
 
 
 def _slices(words: Column, sizes: Column) -> Column:
