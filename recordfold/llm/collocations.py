@@ -4,9 +4,9 @@ Frequent phrases are found by Toivonen's method. A sample of the documents
 proposes phrases, at a lowered threshold. One pass over all documents then counts
 the proposed phrases and their negative border: phrases that weren't proposed
 although all their parts were. A border phrase that turns out to be frequent may
-be part of longer ones that nobody has counted, so further passes count what it
-makes possible, until nothing new is frequent. No phrase is missed, whatever the
-sample holds.
+be part of longer ones that nobody has counted. A further pass then counts all that
+it makes possible, at any length, which closes the search: no phrase is missed,
+whatever the sample holds.
 
 These passes compare phrases by 64-bit names. What is proposed goes to the tasks as
 a table of at most ``2 ** TABLE_BITS`` bits, whatever the size of the corpus: phrases
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from recordfold.llm.words import Words, byte_table, mix, smaller_batches, word_blocks
 from recordfold.session import cut_lineage
 
-LONGEST = 4
+LENGTHS = range(1, 5)
 SAMPLE = 0.125
 TABLE_BITS = 27
+PART_BITS = 16
 BATCH_BYTES = 8 << 20
 HELD_PHRASES = 1 << 22
 
@@ -48,12 +49,19 @@ class PhraseTable:
     def of(cls, phrases: DataFrame, bits: int | None = None) -> "PhraseTable":
         """The table of the column ``phrase`` with ``2 ** bits`` bits; by default about 16 for each phrase."""
         bits = bits or max(10, min(TABLE_BITS, phrases.count().bit_length() + 4))
-        slot = F.shiftrightunsigned("phrase", 64 - bits)
-        packed = phrases.groupBy(F.shiftright(slot, 3).cast("int").alias("byte")).agg(
-            F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(phrase, {64 - bits}) & 7 AS int))")).alias("bits")
-        )
-        packed, table = packed.toPandas(), np.zeros(1 << (bits - 3), dtype=np.uint8)
-        table[packed["byte"]] = packed["bits"]
+        part = min(bits, PART_BITS)
+
+        def packed(phrases: pa.Table) -> pa.Table:
+            slots = phrases["phrase"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            held = np.zeros(1 << part, dtype=bool)
+            held[slots & np.uint64((1 << part) - 1)] = True
+            first = int(slots[0] >> np.uint64(part)) << (part - 3)
+            return pa.table({"first": pa.array([first]), "bits": pa.array([np.packbits(held, bitorder="little").tobytes()])})
+
+        parts = phrases.groupBy(F.shiftrightunsigned(F.shiftrightunsigned("phrase", 64 - bits), part).alias("part"))
+        table = np.zeros(1 << (bits - 3), dtype=np.uint8)
+        for row in parts.applyInArrow(packed, "first long, bits binary").collect():
+            table[row["first"] : row["first"] + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
         return cls(table)
 
     @property
@@ -76,11 +84,15 @@ class Phrases(NamedTuple):
     names: np.ndarray
 
 
-def phrases(block: Words, salts: np.ndarray, parts: PhraseTable | None, before: PhraseTable | None = None) -> Iterator[Phrases]:
-    """The phrases of a block whose parts with one word less are all in ``parts``, from single words on.
+def phrases(
+    block: Words, salts: np.ndarray, parts: PhraseTable | None, before: PhraseTable | None = None, lengths: range = LENGTHS
+) -> Iterator[Phrases]:
+    """The phrases of a block that can be frequent if no others than those in ``parts`` are known to be.
 
-    Without ``parts`` these are all phrases. Those whose parts are all in ``before`` are left out.
-    ``salts`` has a number per text of the block; phrases of different numbers have different names.
+    That is so if its two parts with one word less are in ``parts``, or are returned themselves.
+    Without ``parts`` all phrases are returned. Left out are those whose parts of any length are all in
+    ``before``, and those of other ``lengths``. ``salts`` has a number per text of the block; phrases of
+    different numbers have different names.
     """
     texts = np.repeat(np.arange(len(salts)), block.counts())
     words = block.hashes()
@@ -88,20 +100,21 @@ def phrases(block: Words, salts: np.ndarray, parts: PhraseTable | None, before:
     piece = np.cumsum(_ENDS_PIECE[block.raw])[block.starts] + texts
     first, names = np.arange(len(words)), mix(words ^ salts[texts])
     old = np.full(len(words), before is not None)
-    for length in range(1, LONGEST + 1):
-        yield Phrases(length, first[~old], names[~old])
-        if length == LONGEST or not len(first):
+    for length in range(1, lengths.stop):
+        old |= length < lengths.start
+        if length in lengths:
+            yield Phrases(length, first[~old], names[~old])
+        if length + 1 == lengths.stop or not len(first):
             return
         known = parts.has(names) if parts else np.ones(len(names), dtype=bool)
+        if before or lengths.start > 1:
+            known |= ~old
         follows = (first[1:] == first[:-1] + 1) & known[1:] & known[:-1]
-        follows &= piece[first[:-1]] == piece[np.minimum(first[:-1] + length, len(piece) - 1)]
         follows &= first[:-1] + length < len(piece)
+        follows &= piece[first[:-1]] == piece[np.minimum(first[:-1] + length, len(piece) - 1)]
         at = np.flatnonzero(follows)
-        if before:
-            own = before.has(names)
-            old = own[at] & own[at + 1]
-        else:
-            old = np.zeros(len(at), dtype=bool)
+        old &= before.has(names) if before else False
+        old = old[at] & old[at + 1]
         first = first[at]
         names = mix(names[at] * _FACTOR + words[first + length])
 
@@ -127,9 +140,9 @@ def _summed(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return names[edges], np.add.reduceat(counts[order], edges) if len(edges) else counts[:0]
 
 
-def frequent_among(docs: DataFrame, least: int, parts: PhraseTable | None, before: PhraseTable | None = None) -> DataFrame:
-    """The column ``phrase``: those that ``phrases`` finds in ``docs`` at least ``least`` times."""
-    sent = docs.sparkSession.sparkContext.broadcast((parts, before))
+def frequent_among(docs: DataFrame, least: int, *choice: PhraseTable | range | None) -> DataFrame:
+    """The column ``phrase``: those that ``phrases``, given ``choice``, finds in ``docs`` at least ``least`` times."""
+    sent = docs.sparkSession.sparkContext.broadcast(choice)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
@@ -160,19 +173,20 @@ def frequent_among(docs: DataFrame, least: int, parts: PhraseTable | None, befor
 
 def frequent_names(docs: DataFrame, least: int) -> DataFrame:
     """The names of all phrases that occur at least ``least`` times, as the column ``phrase``."""
-    table = PhraseTable.of(frequent_among(docs.sample(SAMPLE, seed=1), max(1, int(0.6 * SAMPLE * least)), None))
-    before, found = None, None
-    while True:
-        # The first pass counts proposals and border, each later one what the last one's surprises make possible.
-        frequent = frequent_among(docs, least, table, before)
-        found = found.union(frequent) if found else frequent
-        before, table = table, table | PhraseTable.of(frequent, table.size)
-        if np.array_equal(before.bits, table.bits):
-            return found
+    sample, lowered = docs.sample(SAMPLE, seed=1), max(1, int(0.6 * SAMPLE * least))
+    # Most longer phrases of the sample are ruled out by its words and pairs.
+    short = frequent_among(sample, lowered, None, None, range(1, 3))
+    longer = frequent_among(sample, lowered, PhraseTable.of(short), None, range(3, LENGTHS.stop))
+    proposed = PhraseTable.of(short.union(longer))
+    found = frequent_among(docs, least, proposed)
+    known = proposed | PhraseTable.of(found, proposed.size)
+    if np.array_equal(known.bits, proposed.bits):
+        return found
+    return found.union(frequent_among(docs, least, known, proposed))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LONGEST`` words that occur at least ``least`` times.
+    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LENGTHS[-1]`` words that occur at least ``least`` times.
 
     A row with a null phrase has the number of all words of its language.
     """
@@ -227,7 +241,7 @@ def _slices(words: Column, sizes: Column) -> Column:
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, scale: int = 2_000_000) -> DataFrame:
-    """The ``top`` phrases of two to ``LONGEST`` words of each language, best first.
+    """The ``top`` phrases of two to ``LENGTHS[-1]`` words of each language, best first.
 
     ``docs`` has ``text`` and ``lang``; a null language is ``und``, a null text has no words. A-Z count as
     a-z. Phrases end at punctuation and line ends. A phrase that occurs ``a`` times, at least
