@@ -31,7 +31,8 @@ SAMPLE = 0.125
 TABLE_BITS = 27
 PART_BITS = 16
 BATCH_BYTES = 8 << 20
-HELD_PHRASES = 1 << 22
+HELD_PHRASES = 1 << 21
+ROWS = 1 << 16
 
 _ENDS = [(ord(c), ord(c)) for c in ".,;:!?"]
 _ENDS_PIECE = byte_table((0x0A, 0x0D), *_ENDS)
@@ -152,18 +153,21 @@ def frequent_among(docs: DataFrame, least: int, *choice: PhraseTable | range | N
             found = np.concatenate([kept[0], *new])
             return _summed(found, np.append(kept[1], np.ones(len(found) - len(kept[0]), dtype=np.int64)))
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(kept[0].view(np.int64)), pa.array(kept[1])], names=["phrase", "n"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            for i in range(0, len(kept[0]) or 1, ROWS):
+                columns = [pa.array(kept[0][i : i + ROWS].view(np.int64)), pa.array(kept[1][i : i + ROWS])]
+                yield pa.RecordBatch.from_arrays(columns, names=["phrase", "n"])
 
         for block, langs in _blocks(batches):
             new += [own.names for own in phrases(block, _salts(langs), *sent.value)]
             if sum(map(len, new)) > HELD_PHRASES:
                 kept, new = merged(), []
             if len(kept[0]) > HELD_PHRASES:
-                yield rows()
-                kept = kept[0][:0], kept[1][:0]
-        kept = merged()
-        yield rows()
+                yield from rows()
+                kept = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        kept, new = merged(), []
+        yield from rows()
+        pa.default_memory_pool().release_unused()
 
     found = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
     found = cut_lineage(found.where(F.col("n") >= least).select("phrase"))
@@ -220,7 +224,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
                         add(its_lang[text], b" ".join(raw[start:end].split()).decode(), n)
                     else:
                         rows[2][row] += n
-            if len(rows[0]) > HELD_PHRASES // 4:
+            if len(rows[0]) > HELD_PHRASES // 8:
                 yield out()
                 known, rows = {}, ([], [], [])
         yield out()
