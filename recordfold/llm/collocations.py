@@ -31,7 +31,7 @@ SAMPLE = 0.125
 TABLE_BITS = 27
 PART_BITS = 16
 BATCH_BYTES = 8 << 20
-HELD_PHRASES = 1 << 21
+HELD_PHRASES = 1 << 20
 ROWS = 1 << 16
 
 _ENDS = [(ord(c), ord(c)) for c in ".,;:!?"]
@@ -162,14 +162,15 @@ def frequent_among(docs: DataFrame, least: int, *choice: PhraseTable | range | N
             new += [own.names for own in phrases(block, _salts(langs), *sent.value)]
             if sum(map(len, new)) > HELD_PHRASES:
                 kept, new = merged(), []
-            if len(kept[0]) > HELD_PHRASES:
+            if len(kept[0]) > 2 * HELD_PHRASES:
                 yield from rows()
                 kept = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         kept, new = merged(), []
         yield from rows()
         pa.default_memory_pool().release_unused()
 
-    found = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    # Tasks have summed up their phrases already; another sum before the exchange would only take memory.
+    found = docs.mapInArrow(count, "phrase long, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
     found = cut_lineage(found.where(F.col("n") >= least).select("phrase"))
     sent.destroy()
     return found
@@ -224,7 +225,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
                         add(its_lang[text], b" ".join(raw[start:end].split()).decode(), n)
                     else:
                         rows[2][row] += n
-            if len(rows[0]) > HELD_PHRASES // 8:
+            if len(rows[0]) > HELD_PHRASES // 4:
                 yield out()
                 known, rows = {}, ([], [], [])
         yield out()
