@@ -11,7 +11,7 @@ whatever the sample holds.
 These passes compare phrases by 64-bit names. What is proposed goes to the tasks as
 a table of at most ``2 ** TABLE_BITS`` bits, whatever the size of the corpus: phrases
 that share a bit with a proposed one are merely counted without need. A last pass
-counts the frequent phrases by their text.
+fetches the text of each frequent phrase from the few documents that its count names.
 """
 
 from collections.abc import Iterator
@@ -134,50 +134,67 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array
                 yield block, part["lang"].slice(block.first_row, len(block.bounds) - 1)
 
 
-def _summed(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(names)
-    names = names[order]
-    edges = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
-    return names[edges], np.add.reduceat(counts[order], edges) if len(edges) else counts[:0]
+def _marks(block: Words) -> np.ndarray:
+    """A number from 0 to 255 for each text of a block, by its words."""
+    sums = np.append(np.uint64(0), np.cumsum(block.hashes()))[block.bounds]
+    return (mix(sums[1:] - sums[:-1]) >> np.uint64(56)).astype(np.uint8)
 
 
-def frequent_among(docs: DataFrame, least: int, *choice: PhraseTable | range | None) -> DataFrame:
-    """The column ``phrase``: those that ``phrases``, given ``choice``, finds in ``docs`` at least ``least`` times."""
-    sent = docs.sparkSession.sparkContext.broadcast(choice)
+class Counts(NamedTuple):
+    """Distinct phrases, how often each occurs, and the least mark of a text that holds it."""
+
+    names: np.ndarray
+    n: np.ndarray
+    marks: np.ndarray
+
+    @classmethod
+    def summed(cls, parts: list["Counts"]) -> "Counts":
+        names, n, marks = (np.concatenate(column) for column in zip(NOTHING, *parts, strict=True))
+        order = np.argsort(names)
+        names = names[order]
+        edges = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
+        if not len(edges):
+            return NOTHING
+        return cls(names[edges], np.add.reduceat(n[order], edges), np.minimum.reduceat(marks[order], edges))
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(self.names), ROWS):
+            columns = self.names.view(np.int64), self.n, self.marks.astype(np.int16)
+            yield pa.RecordBatch.from_arrays([pa.array(c[i : i + ROWS]) for c in columns], names=["phrase", "n", "mark"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        new: list[np.ndarray] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            found = np.concatenate([kept[0], *new])
-            return _summed(found, np.append(kept[1], np.ones(len(found) - len(kept[0]), dtype=np.int64)))
+NOTHING = Counts(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint8))
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for i in range(0, len(kept[0]) or 1, ROWS):
-                columns = [pa.array(kept[0][i : i + ROWS].view(np.int64)), pa.array(kept[1][i : i + ROWS])]
-                yield pa.RecordBatch.from_arrays(columns, names=["phrase", "n"])
 
+def frequent_among(docs: DataFrame, least: int, *choice: PhraseTable | range | None) -> DataFrame:
+    """``phrase``, ``n`` and ``mark`` of those that ``phrases``, given ``choice``, finds at least ``least`` times."""
+    sent = docs.sparkSession.sparkContext.broadcast(choice)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, new, size = NOTHING, [], 0
         for block, langs in _blocks(batches):
-            new += [own.names for own in phrases(block, _salts(langs), *sent.value)]
-            if sum(map(len, new)) > HELD_PHRASES:
-                kept, new = merged(), []
-            if len(kept[0]) > 2 * HELD_PHRASES:
-                yield from rows()
-                kept = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        kept, new = merged(), []
-        yield from rows()
+            marks = np.repeat(_marks(block), block.counts())
+            for own in phrases(block, _salts(langs), *sent.value):
+                new.append(Counts(own.names, np.ones(len(own.names), dtype=np.int64), marks[own.first]))
+                size += len(own.names)
+            if size > HELD_PHRASES:
+                kept, new, size = Counts.summed([kept, *new]), [], 0
+            if len(kept.names) > 2 * HELD_PHRASES:
+                yield from kept.rows()
+                kept = NOTHING
+        yield from Counts.summed([kept, *new]).rows()
         pa.default_memory_pool().release_unused()
 
     # Tasks have summed up their phrases already; another sum before the exchange would only take memory.
-    found = docs.mapInArrow(count, "phrase long, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
-    found = cut_lineage(found.where(F.col("n") >= least).select("phrase"))
+    found = docs.mapInArrow(count, "phrase long, n long, mark short").repartition("phrase")
+    found = found.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
+    found = cut_lineage(found.where(F.col("n") >= least))
     sent.destroy()
     return found
 
 
 def frequent_names(docs: DataFrame, least: int) -> DataFrame:
-    """The names of all phrases that occur at least ``least`` times, as the column ``phrase``."""
+    """``phrase``, ``n`` and ``mark`` of all phrases that occur at least ``least`` times."""
     sample, lowered = docs.sample(SAMPLE, seed=1), max(1, int(0.6 * SAMPLE * least))
     # Most longer phrases of the sample are ruled out by its words and pairs.
     short = frequent_among(sample, lowered, None, None, range(1, 3))
@@ -195,45 +212,39 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     A row with a null phrase has the number of all words of its language.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(PhraseTable.of(frequent_names(docs, least)))
+    found = frequent_names(docs, least)
+    marked = found.select(F.col("phrase").bitwiseXOR(F.shiftleft(F.col("mark").cast("long"), 56)).alias("phrase"))
+    sent = docs.sparkSession.sparkContext.broadcast((PhraseTable.of(found), PhraseTable.of(marked)))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, int] = {}
-        rows: tuple[list, list, list] = ([], [], [])
-
-        def out() -> pa.RecordBatch:
-            kinds = (pa.string(), pa.string(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds, strict=True)], names=["lang", "phrase", "n"])
-
-        def add(lang: str, phrase: str | None, n: int) -> None:
-            for column, value in zip(rows, (lang, phrase, n), strict=True):
-                column.append(value)
-
+        frequent, wanted = sent.value
+        known: set[int] = set()
         for block, langs in _blocks(batches):
-            its_lang, raw = langs.to_pylist(), block.raw.tobytes()
-            for lang in set(its_lang):
-                add(lang, None, int(block.counts()[[own == lang for own in its_lang]].sum()))
-            for own in phrases(block, _salts(langs), sent.value):
-                wanted = sent.value.has(own.names)
-                found, example, counts = np.unique(own.names[wanted], return_index=True, return_counts=True)
-                first = own.first[wanted][example]
-                text_no = np.searchsorted(block.bounds, first, side="right") - 1
-                spans = zip(found.tolist(), counts.tolist(), text_no.tolist(), block.starts[first].tolist(), block.ends[first + own.length - 1].tolist())
-                for name, n, text, start, end in spans:
-                    if (row := known.get(name)) is None:
-                        known[name] = len(rows[0])
-                        add(its_lang[text], b" ".join(raw[start:end].split()).decode(), n)
-                    else:
-                        rows[2][row] += n
-            if len(rows[0]) > HELD_PHRASES // 4:
-                yield out()
-                known, rows = {}, ([], [], [])
-        yield out()
-
-    totals = docs.mapInArrow(texts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    totals = cut_lineage(totals.where((F.col("n") >= least) | F.col("phrase").isNull()))
+            its_lang, raw, marks = langs.to_pylist(), block.raw.tobytes(), _marks(block).astype(np.uint64) << np.uint64(56)
+            counts = block.counts()
+            rows = [(None, lang, None, int(counts[[own == lang for own in its_lang]].sum())) for lang in set(its_lang)]
+            for own in phrases(block, _salts(langs), frequent):
+                text_no = np.searchsorted(block.bounds, own.first, side="right") - 1
+                here = np.flatnonzero(wanted.has(own.names ^ marks[text_no]))
+                names, example = np.unique(own.names[here].view(np.int64), return_index=True)
+                here = here[example]
+                first = own.first[here]
+                spans = zip(block.starts[first].tolist(), block.ends[first + own.length - 1].tolist(), strict=True)
+                for name, text, (start, end) in zip(names.tolist(), text_no[here].tolist(), spans, strict=True):
+                    if name not in known:
+                        known.add(name)
+                        rows.append((name, its_lang[text], b" ".join(raw[start:end].split()).decode(), 0))
+            if len(known) > HELD_PHRASES:
+                known.clear()
+            kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["name", "lang", "text", "words"])
+
+    read = docs.mapInArrow(texts, "name long, lang string, text string, words long").groupBy("name", "lang")
+    read = cut_lineage(read.agg(F.first("text").alias("phrase"), F.sum("words").alias("words")))
     sent.destroy()
-    return totals
+    named = read.join(found, F.col("name") == found["phrase"]).select("lang", read["phrase"], "n")
+    return cut_lineage(named.union(read.where("name IS NULL").select("lang", "phrase", "words")))
 
 
 def _slices(words: Column, sizes: Column) -> Column:
