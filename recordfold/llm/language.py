@@ -10,7 +10,6 @@ Document frequencies come from all labelled rows. The regression itself runs on
 the driver over a bounded sample of ``ROWS_PER_LANGUAGE`` rows per language.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ ROWS_PER_LANGUAGE = 800
 CALIBRATION = 0.2
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _PART = 1 << 20
 
 
@@ -73,7 +71,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``UNKNOWN`` and 0 for texts without a letter."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         grams, counts = ngram_counts(text)
         chances = softmax(self.vector(grams, counts) @ self.weights[grams] / self.temperature)
@@ -152,7 +150,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     held = np.zeros(BUCKETS + 1)
     held[frequencies["gram"]] = frequencies["documents"]
     idf = np.log((1 + held[-1]) / (1 + held[:-1])) + 1
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    # Copies of a text count once, or they would leave no place for it.
+    sizes = labelled.groupBy("lang", F.xxhash64("text").alias("key")).count().groupBy("lang").agg(F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LANGUAGE << 40)) / F.col("rows")
     # One row per language; the model below holds far more for each.
     sample = labelled.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang").distinct()
@@ -177,7 +176,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
-    """A struct column of ``lang`` and ``score``, the probability of that language."""
+    """A struct column of ``lang`` and ``score``, the probability of that language.
+
+    Texts that are null, empty or without a letter are ``UNKNOWN``, with score 0.
+    """
     sent = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")

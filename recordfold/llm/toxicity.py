@@ -19,15 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.llm.near_duplicates import near_duplicates
+from recordfold.session import cut_lineage
 
 ROWS_PER_LABEL = 6000
 ROUNDS = 10
 NEGATIVES = 3000
 LANDMARKS = 100
+INSULT_LANDMARKS = 300
+KERNEL_ROWS = 2048
 
 LETTERS = 3
 DECAY = 0.6
@@ -103,9 +106,14 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The kernel of all rows with all others, scaled to 1 for equal words."""
-    rows = [kernel(left, np.broadcast_to(word, left.shape)) for word in right]
-    own = np.outer(kernel(left, left), kernel(right, right))
-    return np.stack(rows, axis=1) / np.sqrt(np.maximum(own, 1e-12))
+    out, own = np.empty((len(left), len(right))), kernel(right, right)
+    for first in range(0, len(left), KERNEL_ROWS):
+        part = left[first : first + KERNEL_ROWS]
+        scale = np.sqrt(np.maximum(np.outer(kernel(part, part), own), 1e-12))
+        for column, word in enumerate(right):
+            out[first : first + KERNEL_ROWS, column] = kernel(part, np.broadcast_to(word, part.shape))
+        out[first : first + KERNEL_ROWS] /= scale
+    return out
 
 
 @dataclass
@@ -150,12 +158,15 @@ def _folded(landmarks: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def train_machine(insults: list[str], harmless: list[str]) -> ToxicityModel:
-    """A linear machine with squared hinge loss over the landmarks' space; both labels weigh the same."""
+    """A linear machine with squared hinge loss over the landmarks' space; both labels weigh the same.
+
+    The first ``INSULT_LANDMARKS`` insults and about ``LANDMARKS`` harmless words are landmarks.
+    """
     examples = [spelling for word in insults for spelling in disguised(word)]
     words = coded([*examples, *harmless])
     labels = np.append(np.ones(len(examples)), -np.ones(len(harmless)))
     other = coded(harmless[:: max(1, len(harmless) // LANDMARKS)])
-    landmarks = np.concatenate([coded(insults), other])
+    landmarks = np.concatenate([coded(insults[:INSULT_LANDMARKS]), other])
     values, vectors = np.linalg.eigh(similarity(landmarks, landmarks))
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     inputs = np.column_stack([similarity(words, landmarks) @ root, np.ones(len(words))])
@@ -178,20 +189,21 @@ def disguised(word: str) -> list[str]:
     return [word, ".".join(word), *(word[:i] + "." + word[i:] for i in inner), *(word[:i] + "." + word[i + 1 :] for i in inner)]
 
 
-def insulting_words(found: DataFrame) -> list[str]:
-    """The words that toxic texts are toxic for.
+def insulting_words(found: pd.DataFrame) -> list[str]:
+    """The words that toxic texts are toxic for, the most blamed first.
 
     ``found`` has a ``row`` and a ``word`` for each suspicious word of a text. Words share the
     blame for a text in proportion to what they are blamed for elsewhere, which is worked out in
     rounds. Words with less than two texts' blame are left out.
     """
-    shared = found.withColumn("blame", F.lit(1.0))
+    rows, words = pd.factorize(found["row"])[0], found["word"].astype("category")
+    codes, blame = words.cat.codes.to_numpy(), np.ones(len(words.cat.categories))
     for _ in range(ROUNDS):
-        whole = F.greatest(F.sum("blame").over(Window.partitionBy("row")), F.lit(1e-300))
-        blame = shared.select("word", (F.col("blame") / whole).alias("share"))
-        blame = blame.groupBy("word").agg(F.sum("share").alias("blame"))
-        shared = found.join(blame, "word")
-    return sorted(row["word"] for row in blame.where("blame >= 2").select("word").collect())
+        share = blame[codes]
+        share = share / np.maximum(np.bincount(rows, share), 1e-300)[rows]
+        blame = np.bincount(codes, share, minlength=len(blame))
+    names = words.cat.categories[blame >= 2]
+    return [name for _, name in sorted(zip(-blame[blame >= 2], names, strict=True))]
 
 
 def _suspect_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,50 +214,56 @@ def _suspect_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """``row``, ``toxic`` and ``text``: about ``ROWS_PER_LABEL`` different texts of each label at most.
+
+    Copies of a text count once, with the label that most of them have; those of undecided texts go.
+    """
+    keyed = labelled.withColumn("row", F.xxhash64("text"))
+    label = F.when(F.avg("toxic") > 0.5, 1).when(F.avg("toxic") < 0.5, 0)
+    labels = cut_lineage(keyed.groupBy("row").agg(label.alias("toxic")).where("toxic IS NOT NULL"))
+    sizes = labels.groupBy("toxic").agg(F.count("*").alias("texts"))
+    drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LABEL << 40)) / F.col("texts")
+    chosen = labels.join(F.broadcast(sizes), "toxic").where(drawn).select("row", "toxic")
+    return keyed.select("row", "text").join(chosen, "row").dropDuplicates(["row"])
+
+
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
     """Learn from ``text`` and ``toxic`` (0 or 1); other labels and null texts are left out.
 
-    At most about ``ROWS_PER_LABEL`` different texts of each label are used, chosen by a hash.
-    Returns None without texts of both labels or without words that set them apart.
+    At most about ``ROWS_PER_LABEL`` different texts of each label are used, chosen by a hash, and
+    with the insults in them at most ``NEGATIVES`` harmless words and a quarter as many that look
+    like insults. Of copies with different labels the majority counts. Returns None without texts of both
+    labels or without words that set them apart.
     """
     labelled = labelled.select("text", "toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
-    sizes = labelled.groupBy("toxic").agg(F.count("*").alias("rows"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LABEL << 40)) / F.col("rows")
-    sample = labelled.join(sizes, "toxic").where(drawn)
-    sample = sample.select(F.xxhash64("text").alias("row"), F.col("toxic").cast("int"), "text").dropDuplicates(["row"])
-    sample = sample.persist()
-    words = sample.mapInArrow(_suspect_rows, "row long, toxic int, words array<string>").persist()
+    sample = cut_lineage(_sample(labelled))
+    words = cut_lineage(sample.mapInArrow(_suspect_rows, "row long, toxic int, words array<string>"))
     # Near copies count as one text that has the words of all.
     copies = near_duplicates(sample.select(F.col("row").alias("doc_id"), "text"), percent=80)
     copies = copies.select(F.col("doc_id").alias("row"), F.col("component_id").alias("first"))
-    firsts = words.join(copies, "row").select(F.col("first").alias("row"), "toxic", "words").persist()
-    counts = found = None
-    try:
-        totals = {row["toxic"]: row["n"] for row in firsts.groupBy("toxic").agg(F.countDistinct("row").alias("n")).collect()}
-        toxic, clean = totals.get(1, 0), totals.get(0, 0)
-        if not toxic or not clean:
-            return None
-        each = firsts.select("row", "toxic", F.explode("words").alias("word")).distinct()
-        counts = each.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).persist()
-        odds = (F.col("bad") / toxic) / ((F.col("good") + 0.5) / clean)
-        suspicious = counts.where((F.col("bad") >= 2) & (odds >= 8)).select("word")
-        found = each.where("toxic = 1").select("row", "word").join(suspicious, "word").persist()
-        insults = insulting_words(found)
-        if not insults:
-            return None
-        harmless = counts.where("bad = 0 OR good > 0").where(~F.col("word").isin(insults))
-        drawn = harmless.orderBy(F.xxhash64("word"), "word").limit(NEGATIVES).toPandas()["word"]
-        model = train_machine(insults, list(drawn))
-        # Harmless words that look like insults teach the machine where to draw the line.
-        close = harmless.where("good > 0").select("word", word_decision(F.col("word"), model).alias("decision"))
-        close = close.orderBy(F.desc("decision"), "word").limit(NEGATIVES // 4).toPandas()["word"]
-        model = train_machine(insults, list(dict.fromkeys([*close, *drawn])))
-        worst = words.select("toxic", F.array_join("words", " ").alias("text"))
-        worst = worst.select("toxic", worst_decision(F.col("text"), model).alias("decision")).toPandas()
-    finally:
-        for kept in (sample, words, firsts, counts, found):
-            if kept is not None:
-                kept.unpersist()
+    each = words.join(copies, "row").select(F.col("first").alias("row"), "toxic", F.explode("words").alias("word"))
+    each = cut_lineage(each.distinct())
+    totals = {row["toxic"]: row["n"] for row in each.groupBy("toxic").agg(F.countDistinct("row").alias("n")).collect()}
+    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    if not toxic or not clean:
+        return None
+    counts = each.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = cut_lineage(counts)
+    odds = (F.col("bad") / toxic) / ((F.col("good") + 0.5) / clean)
+    suspicious = counts.where((F.col("bad") >= 2) & (odds >= 8)).select("word")
+    insults = insulting_words(each.where("toxic = 1").select("row", "word").join(suspicious, "word").toPandas())
+    if not insults:
+        return None
+    harmless = counts.where("bad = 0 OR good > 0").where(~F.col("word").isin(insults))
+    drawn = harmless.orderBy(F.xxhash64("word"), "word").limit(NEGATIVES).toPandas()["word"]
+    model = train_machine(insults, list(drawn))
+    # Harmless words that look like insults teach the machine where to draw the line.
+    close = harmless.where("good > 0").select("word", word_decision(F.col("word"), model).alias("decision"))
+    close = close.orderBy(F.desc("decision"), "word").limit(NEGATIVES // 4).toPandas()["word"]
+    model = train_machine(insults, list(dict.fromkeys([*close, *drawn])))
+    worst = words.select("toxic", F.array_join("words", " ").alias("text"))
+    worst = worst.select("toxic", worst_decision(F.col("text"), model).alias("decision")).toPandas()
     return _calibrated(model, worst["decision"].to_numpy(), worst["toxic"].to_numpy())
 
 
@@ -295,7 +313,7 @@ def worst_decision(text: Column, model: ToxicityModel) -> Column:
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:
-    """The probability that a text is toxic; 0 without a model."""
+    """The probability that a text is toxic; 0 without a model. Null texts count as empty: they have no words."""
     if model is None:
         return F.lit(0.0)
     raised = F.lit(model.slope) * worst_decision(text, model) + F.lit(model.shift)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations
 
 import pytest
 import sentencepiece
@@ -12,7 +13,7 @@ from recordfold.llm.language import learn_languages, ngram_counts, predicted_lan
 from recordfold.llm.pieces import encode_pieces
 from recordfold.llm.sharding import Node, even_tree, grown, shard_documents, shard_of
 from recordfold.llm.token_counts import token_count
-from recordfold.llm.toxicity import learn_toxicity, toxicity, train_machine
+from recordfold.llm.toxicity import DECAY, LETTERS, coded, kernel, learn_toxicity, toxicity, train_machine
 
 ODD = [
     None, "", " ", "  ", "a ", " a", "a  b", "\n\n", "x\t\ty", "▁a▁▁b ▁", "<s> </s>", "<|endoftext|> hi<|startoftext|>",
@@ -72,6 +73,46 @@ def test_languages_are_told_apart_on_unseen_rows(spark):
     assert frame.sparkSession.range(1).select(predicted_language(F.lit("ka"), nobody)["lang"]).first()[0] == "und"
 
 
+def test_languages_with_many_copies_are_learned(spark):
+    draw = random.Random(6)
+    rows = [(sentence(draw, "xa"), "xa") for _ in range(100)]
+    rows += [(sentence(draw, "xb", 200), "xb") for _ in range(3)] * 5000
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [(sentence(draw, "xb"), "xb"), (sentence(draw, "xa"), "xa"), ("²", "und"), ("½ ③", "und")]
+    frame = spark.createDataFrame(texts, "text string, lang string")
+    for row in frame.select("lang", predicted_language(F.col("text"), model)["lang"].alias("found")).collect():
+        assert row["found"] == row["lang"]
+
+
+def test_kernel_equals_a_sum_over_all_subsequences():
+    def weights(word):
+        out = {}
+        for places in combinations(range(len(word)), LETTERS):
+            letters = "".join(word[i] for i in places)
+            if letters.isalpha():
+                out[letters] = out.get(letters, 0) + DECAY ** (places[-1] - places[0] + 1)
+        return out
+
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abc.", k=draw.randint(3, 9))) for _ in range(60)]
+    for left, right in zip(words[::2], words[1::2]):
+        one, other = weights(left), weights(right)
+        expected = sum(weight * other.get(letters, 0) for letters, weight in one.items())
+        assert kernel(coded([left]), coded([right]))[0] == pytest.approx(expected, rel=1e-4, abs=1e-7)
+
+
+def test_copies_with_different_labels_count_by_majority(spark):
+    draw = random.Random(8)
+    rows = [(sentence(draw), 0) for _ in range(200)]
+    toxic = [f"{sentence(draw)} {draw.choice(INSULTS)}" for _ in range(60)]
+    # Most copies of the toxic texts are labelled so; those of one clean text are undecided.
+    rows += [(text, label) for text in toxic for label in (1, 1, 0)] + [(rows[0][0], 1)]
+    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    frame = spark.createDataFrame([(sentence(draw) + " nitwit",), (sentence(draw),)], "text string")
+    scores = [row["score"] for row in frame.select(toxicity(F.col("text"), model).alias("score")).collect()]
+    assert scores[0] >= 0.3 > scores[1]
+
+
 def test_insults_are_found_in_disguise(spark):
     draw = random.Random(2)
 
