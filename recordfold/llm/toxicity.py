@@ -225,7 +225,7 @@ def _sample(labelled: DataFrame) -> DataFrame:
     sizes = labels.groupBy("toxic").agg(F.count("*").alias("texts"))
     drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LABEL << 40)) / F.col("texts")
     chosen = labels.join(F.broadcast(sizes), "toxic").where(drawn).select("row", "toxic")
-    return keyed.select("row", "text").join(chosen, "row").dropDuplicates(["row"])
+    return keyed.select("row", "text").join(F.broadcast(chosen), "row").dropDuplicates(["row"])
 
 
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
