@@ -110,3 +110,24 @@ def duplicate_doc_ids(responses: DataFrame) -> DataFrame:
 def pending_after(responses: DataFrame) -> DataFrame:
     """Actions whose latest response was a throttle or an outage: the ones to send again."""
     return action_outcomes(responses).where(F.col("status").isin(*THROTTLED))
+
+
+def settled_deliveries(actions: DataFrame, answers: DataFrame, keys: list[str]) -> DataFrame:
+    """Each action with how its delivery ended, from a log of answers by ``keys`` and ``attempt``.
+
+    Attempts count from 1. A throttle or outage leads to the next attempt; any other answer ends the
+    delivery, and so does a missing one. Adds ``attempts``, ``outcome`` (``created``, ``rejected`` or
+    ``pending``, if the last attempt has no answer), ``status``, ``doc_id``, ``error_type`` and
+    ``error_reason``. Answers that are logged twice count once; those to other actions are ignored.
+    """
+    told = ["status", "doc_id", "error_type", "error_reason"]
+    log = answers.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct("attempt", *told))).alias("log"))
+    # The first answer that isn't followed by another attempt, or the first gap in the log.
+    ends = F.transform("log", lambda x, i: (x["attempt"] != i + 1) | ~x["status"].isin(*THROTTLED))
+    place = F.array_position(ends, F.lit(True))
+    attempts = F.coalesce(F.when(place > 0, place).otherwise(F.size("log") + 1), F.lit(1)).cast("int")
+    joined = actions.join(log, keys, "left").withColumn("attempts", attempts)
+    last = F.try_element_at("log", F.col("attempts"))
+    joined = joined.withColumn("last", F.when(last["attempt"] == F.col("attempts"), last)).drop("log")
+    outcome = F.when(F.col("last").isNull(), "pending").when(succeeded(F.col("last.status")), "created").otherwise("rejected")
+    return joined.select(*actions.columns, "attempts", outcome.alias("outcome"), *[F.col(f"last.{c}").alias(c) for c in told])

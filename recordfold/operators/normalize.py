@@ -23,8 +23,24 @@ ARRIVAL = ["file_name", "line_no"]
 # Strict JSON: no single-quoted strings (Spark's reader allows them by default).
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-# A number that Spark has read as a double and written again.
-REWRITTEN_NUMBER = r"^-?\d+\.\d+(E-?\d+)?$"
+# Values that Spark has written anew: numbers with a fraction or exponent, infinite ones, objects and arrays.
+REWRITTEN_VALUE = r'^(-?\d+\.\d+(E-?\d+)?|"?-?Infinity"?|[{\[].*)$'
+
+
+def _json_member(depth: int = 12) -> str:
+    """A pattern of one ``"name": value`` with both as groups; values nest at most ``depth`` deep.
+
+    Possessive quantifiers take each value whole, so that consecutive matches are the members of
+    one object and never those of an inner one.
+    """
+    text = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    nested = r"(?!)"
+    for _ in range(depth):
+        nested = rf'[{{\[](?:[^"{{}}\[\]]++|{text}|{nested})*+[}}\]]'
+    return rf'({text})\s*+:\s*+({text}|{nested}|[^\s,{{}}\[\]"]++)'
+
+
+JSON_MEMBER = _json_member()
 
 BLANK = "blank"
 ACCEPTED = "accepted"
@@ -51,16 +67,23 @@ def parsed_once(expr: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, expr)
 
 
-def exact_number(line: Column, field: str, value: Column) -> Column:
-    """The text of ``field`` as the line has it, where its ``value`` is a number with a fraction or exponent.
+def written_member(text: Column, name: str) -> Column:
+    """The value of the last top-level member ``name`` of a JSON object, exactly as ``text`` has it."""
+    names, values = (F.regexp_extract_all(text, F.lit(JSON_MEMBER), F.lit(group)) for group in (1, 2))
+    own = F.filter(F.arrays_zip(names.alias("name"), values.alias("value")), lambda x: x["name"] == F.lit(f'"{name}"'))
+    return F.try_element_at(own, F.lit(-1))["value"]
+
+
+def exact_text(line: Column, field: str, value: Column) -> Column:
+    """The text of ``field`` in ``_source`` as the line has it, where Spark has written its ``value`` anew.
 
-    Spark reads such numbers as doubles and writes them anew: ``1.50`` becomes ``1.5``. Quotes
-    inside a string are escaped, so a quoted name before a colon is always a member's. Of several
-    members with this name, the last one that has the value counts.
+    Spark turns ``1.50`` into ``1.5`` and ``1e400`` into a quoted word, also inside objects and arrays.
+    Text that merely looks like such a value stays as it is. The line is searched only for
+    values that may have changed.
     """
-    written = F.regexp_extract_all(line, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(REWRITTEN_NUMBER), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+    written = written_member(written_member(line, "_source"), field)
+    written = F.when(written.startswith('"'), value).otherwise(F.coalesce(written, value))
+    return F.when(value.rlike(REWRITTEN_VALUE), written).otherwise(value)
 
 
 def classify_lines(lines: DataFrame, keep=ARRIVAL) -> DataFrame:
@@ -90,7 +113,7 @@ def classify_lines(lines: DataFrame, keep=ARRIVAL) -> DataFrame:
         .otherwise(F.lit(ACCEPTED))
     )
     for field in ("number", *TEXT_FIELDS):
-        src = src.withField(field, exact_number(F.col("line"), field, F.col("env._source")[field]))
+        src = src.withField(field, exact_text(F.col("line"), field, F.col("env._source")[field]))
     return parsed.select(
         *keep,
         "line",

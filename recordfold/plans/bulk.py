@@ -51,7 +51,7 @@ def stage_bulk_load(spark: SparkSession, folder: str, send: Callable | None = No
     """Deliver the first migration's table and return each action with its status.
 
     Chunks of 100 go to ``send``. Without it they are staged as bulk request files
-    below the shared checkpoint folder. Statuses are written once and read back, so
+    below the shared checkpoint folder, and their status is null. Statuses are written once and read back, so
     inspecting them does not send again.
     """
     work, actions = new_work_dir(spark, "bulk-load"), load_readings(spark, folder)
@@ -72,21 +72,27 @@ def resend_until_settled(
 
     ``actions`` has the documents to send: ``action_no``, ``target_index``, ``source``
     and optionally ``doc_id``. Without it the log's own fields stand in for them.
-    Without ``send`` the actions are staged as request files and count as created.
-    Returns each action that needed resending with its final outcome.
+    Returns each action that needed resending with its final outcome. An action is not settled
+    if it has no document, or if there is no ``send``: it is then only staged in a request file.
     """
     log = responses(spark, folder).select("action_no", "attempt", "index_name", "doc_id", "status")
     todo = B.pending_after(log).select("action_no", "attempts", F.col("index_name").alias("target_index"))
     if actions is None:
         todo = todo.withColumn("source", F.to_json(F.struct("action_no", F.col("target_index").alias("index_name"))))
     else:
-        todo = todo.drop("target_index").join(actions, "action_no")
-    work, done, number = new_work_dir(spark, "resend"), [], 0
-    while True:
+        todo = todo.withColumnRenamed("target_index", "logged_index").join(actions, "action_no", "left")
+        todo = todo.withColumn("target_index", F.coalesce("target_index", "logged_index")).drop("logged_index")
+    work, number = new_work_dir(spark, "resend"), 0
+    unsent = todo.where("source IS NULL").withColumn("status", F.lit(None).cast("int"))
+    todo = todo.where("source IS NOT NULL")
+    if send is None:
+        done = [stage_requests(todo, f"{work}/requests"), unsent]
+    else:
+        done = [unsent]
+    while send:
         todo = todo.withColumn("attempts", (F.col("attempts") + 1).cast("int"))
-        sent = bulk_load(todo, send) if send else stage_requests(todo, f"{work}/requests")
         path = f"{work}/round={number}"
-        sent.write.parquet(path)
+        bulk_load(todo, send).write.parquet(path)
         sent = spark.read.parquet(path)
         unsettled = F.col("status").isin(0, *B.THROTTLED)
         done.append(sent.where(~unsettled))
@@ -94,10 +100,10 @@ def resend_until_settled(
         if todo.isEmpty():
             break
         number += 1
-    final = reduce(DataFrame.unionByName, done)
+    final = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), done)
     return final.select(
         "action_no", "attempts", F.col("target_index").alias("index_name"), "status", "doc_id",
-        F.col("ok").alias("succeeded"), F.lit(True).alias("settled"),
+        B.succeeded(F.col("status")).alias("succeeded"), F.col("status").isNotNull().alias("settled"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordfold.operators.fields import field_inventory
 from recordfold.sources import dumps
 from recordfold.sources.tables import read_table
 
@@ -17,6 +18,12 @@ def select_indices(spark: SparkSession, folder: str, pattern: str = ".*co2.*") -
     return dumps.select_indices(lines, pattern)
 
 
+def source_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of all dumped documents, CO2 readings and trip logs, with their JSON types."""
+    lines = dumps.union_dumps(read_table(spark, folder, "co2_hits", spread_out=True), read_table(spark, folder, "leaf_hits"))
+    return field_inventory(lines)
+
+
 # DuckDB statements, over views named dump_files, co2_hits and leaf_hits.
 SELECT_FILES_SQL = """
 SELECT DISTINCT file_name FROM dump_files WHERE dump_dir = 'jsons' AND suffix(file_name, '.json')

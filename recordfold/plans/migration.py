@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import backfill as B
+from recordfold.operators.bulk import settled_deliveries
 from recordfold.operators.live import live_as_readings, valid_live
 from recordfold.operators.merge import merge_first_non_null, merge_incremental, merge_readings
 from recordfold.plans.consolidation import consolidated_readings, normalized_readings
 from recordfold.schemas import READING_COLUMNS, READING_KEYS, READING_VALUES
-from recordfold.sinks.bulk import bulk_actions, route_by_year
+from recordfold.session import cut_lineage, new_work_dir
+from recordfold.sinks.bulk import bulk_actions, route_by_year, stage_requests
 from recordfold.sources.tables import read_table
 
 
@@ -56,6 +58,24 @@ def backfill_actions(spark: SparkSession, folder: str, target_index: str = "co2_
     return bulk_actions(backfill_gap(spark, folder), target_index)
 
 
+def backfill_delivery_statuses(
+    spark: SparkSession, folder: str, target_index: str = "co2_modbus", out: str | None = None
+) -> DataFrame:
+    """How the delivery of each reading in the backfill gap ended, by the target's answers.
+
+    Below ``out`` are the requests in chunks of 100, each action's status with its document, and as
+    ``dead_letters`` those that weren't created.
+    """
+    out = out or new_work_dir(spark, "backfill-delivery")
+    actions = cut_lineage(backfill_actions(spark, folder, target_index))
+    stage_requests(actions, f"{out}/requests")
+    answers = read_table(spark, folder, "backfill_responses")
+    settled_deliveries(actions, answers, READING_KEYS).write.parquet(f"{out}/statuses")
+    statuses = spark.read.parquet(f"{out}/statuses")
+    statuses.where("outcome <> 'created'").write.parquet(f"{out}/dead_letters")
+    return statuses.drop("op_type", "source")
+
+
 def route_readings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated readings as create actions into per-year indices by Japan year."""
     return bulk_actions(consolidated_readings(spark, folder), route_by_year(F.col("JPtime")))

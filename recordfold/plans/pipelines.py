@@ -20,10 +20,10 @@ from recordfold.plans.live import export_dump
 from recordfold.plans.migration import backfill_gap, bounds, migrated
 from recordfold.plans.trips import trip_lines
 from recordfold.operators import backfill as B
-from recordfold.session import cut_lineage
+from recordfold.session import cut_lineage, new_work_dir
 from recordfold.sinks.bulk import bulk_actions, bulk_load, stage_requests
 from recordfold.sinks.files import latest_version, write_grouped_lines, write_version
-from recordfold.sources.dumps import read_dump_export
+from recordfold.sources.dumps import read_dump_export, read_dump_folder
 from recordfold.sources.tables import read_readings
 
 
@@ -41,6 +41,21 @@ def consolidate(spark: SparkSession, folder: str, out: str, lines: DataFrame | N
     return _summary(spark, [("readings", path), ("rejects", rejects)])
 
 
+def migrate_dump_folder(
+    spark: SparkSession, dumps: str, out: str | None = None, target_index: str = "co2_modbus", send=None
+) -> DataFrame:
+    """The whole first migration of a folder of dump files; returns the readings as they are delivered.
+
+    Consolidates all files into a new table version below ``out``, with rejected lines beside it, and
+    delivers the newest complete version in chunks of 100. Without ``send`` the actions are staged.
+    """
+    out = out or new_work_dir(spark, "migration")
+    consolidate(spark, "", out, lines=read_dump_folder(spark, dumps))
+    load(spark, "", out, send)
+    table = read_readings(spark, latest_version(spark, f"{out}/readings"))
+    return table.withColumn("index_name", F.lit(target_index))
+
+
 def apply_dumps(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None) -> DataFrame:
     """Apply the consolidated dumps to the newest table version (or the first migration's table)."""
     current = latest_version(spark, f"{out}/readings")
@@ -55,7 +70,7 @@ def backfill(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame
 
     Without ``send`` the actions are staged as bulk request files. Each run has a
     folder of its own below ``out``. Returns the gap summary with the numbers of
-    delivered and failed actions.
+    staged, delivered and failed actions.
     """
     gap = cut_lineage(backfill_gap(spark, folder))
     path = _deliver(bulk_actions(gap, id_cols=["number", "JPtime"]), out, send)
@@ -64,6 +79,7 @@ def backfill(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame
     summary = B.gap_summary(spark, lo, hi, gap)
     return summary.select(
         "*",
+        statuses.agg(F.count_if(F.col("ok").isNull())).scalar().alias("n_staged"),
         statuses.agg(F.count_if(F.col("ok"))).scalar().alias("n_delivered"),
         statuses.agg(F.count_if(~F.col("ok"))).scalar().alias("n_failed"),
     )
@@ -73,7 +89,7 @@ def load(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame:
     """Deliver the newest consolidated table below ``out`` (see ``consolidate``) as create actions.
 
     Returns the run's folder, with requests if staged, statuses and failures, and how many
-    actions were delivered and failed.
+    actions were staged, delivered and failed.
     """
     current = latest_version(spark, f"{out}/readings")
     if current is None:
@@ -81,7 +97,7 @@ def load(spark: SparkSession, folder: str, out: str, send=None) -> DataFrame:
     path = _deliver(bulk_actions(read_readings(spark, current), id_cols=["number", "JPtime"]), out, send)
     statuses = spark.read.parquet(f"{path}/statuses")
     return statuses.agg(
-        F.lit(path).alias("path"), F.count_if("ok").alias("n_delivered"), F.count_if(~F.col("ok")).alias("n_failed")
+        F.lit(path).alias("path"), F.count_if(F.col("ok").isNull()).alias("n_staged"), F.count_if("ok").alias("n_delivered"), F.count_if(~F.col("ok")).alias("n_failed")
     )
 
 
@@ -95,13 +111,17 @@ def _deliver(actions: DataFrame, out: str, send=None) -> str:
 
 
 def copy_trips(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None) -> DataFrame:
-    """Copy every trip log unchanged into one folder per index; return lines and documents per file."""
+    """Copy every trip log unchanged into one folder per index; return lines and documents per file.
+
+    Each run writes a new folder below ``out``, named in the column ``path``.
+    """
+    path = f"{out}/documents-{uuid.uuid4().hex[:12]}"
     lines = lines or trip_lines(spark, folder)
     docs = cut_lineage(copied_documents(lines))
-    write_grouped_lines(docs, f"{out}/documents", "index_name", "source")
+    write_grouped_lines(docs, path, "index_name", "source")
     counts = count_per_file(classify_lines(lines)).select("file_name", "n_lines")
     copied = docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_documents"))
-    return counts.join(copied, "file_name", "left").fillna(0, ["n_documents"])
+    return counts.join(copied, "file_name", "left").fillna(0, ["n_documents"]).withColumn("path", F.lit(path))
 
 
 def export(spark: SparkSession, folder: str, out: str) -> DataFrame:

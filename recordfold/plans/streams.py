@@ -14,14 +14,24 @@ from recordfold.streaming import jobs as S
 
 
 def merge_stream_dumps(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """The first migration's table kept current as CO2 dump files stream in."""
+    """The first migration's table kept current as CO2 dump files stream in; rejected lines go to ``rejects`` below ``work``."""
     work = work or new_work_dir(spark, "merge-stream")
     base = read_table(spark, folder, "co2_migrated")
     lines = S.file_stream(spark, folder, "co2_hits", "co2_hits.parquet", files_per_batch=files_per_batch)
-    S.merge_stream(lines, f"{work}/table", f"{work}/checkpoint")
+    S.merge_stream(lines, f"{work}/table", f"{work}/checkpoint", f"{work}/rejects")
     return S.current_table(spark, f"{work}/table", base)
 
 
+def stream_load_new_readings(
+    spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None, target_index: str = "co2_modbus"
+) -> DataFrame:
+    """Readings that the first migration's table lacks, each sent once when the first dump file with it streams in."""
+    work = work or new_work_dir(spark, "load-stream")
+    lines = S.file_stream(spark, folder, "co2_hits", "co2_hits.parquet", files_per_batch=files_per_batch)
+    S.load_new_stream(lines, read_table(spark, folder, "co2_migrated"), work, target_index)
+    return S.loaded_readings(spark, work)
+
+
 def stream_live_hourly_stats(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Hourly per-room statistics of the live index, maintained as documents stream in."""
     work = work or new_work_dir(spark, "live-hourly")

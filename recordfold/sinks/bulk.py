@@ -142,21 +142,16 @@ def bulk_load(actions: DataFrame, send: Callable, chunk_size: int = CHUNK_SIZE)
     return actions.mapInPandas(run, schema)
 
 
-def stage_requests(actions: DataFrame, path: str) -> DataFrame:
-    """Write actions as bulk request text below ``path`` and return each with status 201.
+def stage_requests(actions: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write actions as bulk request text below ``path`` and return each with its chunk.
 
-    Spark's writer stages the files, so ``path`` may be in any store that it
-    reaches, and only complete output counts. Each action takes two lines: what to
-    create, with its id, and the document. ``chunk_no`` numbers chunks of
+    Nothing has answered yet, so ``ok`` and ``status`` are null. Spark's writer stages the files, so
+    ``path`` may be in any store that it reaches, and only complete output counts. Each action takes
+    two lines: what to create, with its id, and the document. ``chunk_no`` numbers chunks of
     ``CHUNK_SIZE`` actions within a part.
     """
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     actions = with_ids(actions)
-    bulk_lines(actions).write.text(path)
-    return actions.select(
-        "*",
-        F.floor(place / CHUNK_SIZE).alias("chunk_no"),
-        F.lit(True).alias("ok"),
-        F.lit(201).alias("status"),
-        F.lit(None).cast("string").alias("error"),
-    )
+    bulk_lines(actions).write.mode(mode).text(path)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATUS_FIELDS[1:]]
+    return actions.select("*", F.floor(place / CHUNK_SIZE).alias("chunk_no"), *nothing)

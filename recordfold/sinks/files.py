@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from recordfold.schemas import READING_COLUMNS
 
 
-def dump_envelopes(docs: DataFrame, fields, index_col: str = "index_name", id_col: str = "doc_id") -> DataFrame:
-    """Dump lines ``{"_index","_id","_source":{...}}`` with the non-null ``fields`` of each document."""
+def dump_envelopes(docs: DataFrame, fields, index_col: str = "index_name", id_col: str = "doc_id", also=()) -> DataFrame:
+    """Dump lines ``{"_index","_id","_source":{...}}`` with the non-null ``fields`` of each document.
+
+    Columns in ``also`` are carried along beside the line.
+    """
     line = F.to_json(
         F.struct(
             F.col(index_col).alias("_index"),
@@ -18,7 +21,7 @@ def dump_envelopes(docs: DataFrame, fields, index_col: str = "index_name", id_co
             F.struct(*[F.col(f) for f in fields]).alias("_source"),
         )
     )
-    return docs.select(F.col(index_col).alias("index_name"), F.col(id_col).alias("doc_id"), line.alias("line"))
+    return docs.select(F.col(index_col).alias("index_name"), F.col(id_col).alias("doc_id"), line.alias("line"), *also)
 
 
 def write_grouped_lines(df: DataFrame, path: str, group_col: str = "index_name", text_col: str = "line") -> None:
@@ -26,6 +29,16 @@ def write_grouped_lines(df: DataFrame, path: str, group_col: str = "index_name",
     df.select(group_col, text_col).write.partitionBy(group_col).text(path)
 
 
+def write_ordered_export(lines: DataFrame, path: str, order) -> str:
+    """Write dump lines into one folder per index, in the given order whatever their partitioning.
+
+    The order begins with ``index_name``. Part files are numbered and sorted by it, which is what
+    ``read_dump_export`` follows. Returns ``path``.
+    """
+    write_grouped_lines(lines.repartitionByRange(*order).sortWithinPartitions(*order), path)
+    return path
+
+
 def write_readings(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a canonical table as Parquet, partitioned by Japan month of ``JPtime``."""
     (

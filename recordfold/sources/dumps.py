@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordfold.operators.normalize import is_one_value, parsed_once
 from recordfold.schemas import DUMP_LINE_SCHEMA
+from recordfold.session import new_work_dir
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -23,34 +24,51 @@ def decoded_file_name(meta_name: Column) -> Column:
     return F.url_decode(F.regexp_replace(meta_name, r"\+", "%2B"))
 
 
+def _shown_copies(spark: SparkSession, folder: str) -> str | None:
+    """A work folder with copies of the dumps whose names Spark hides, each with an ``x`` before its name."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    store, work = path(folder).getFileSystem(conf), None
+    for status in store.listStatus(path(folder)):
+        name = status.getPath().getName()
+        if status.isFile() and name.startswith(("_", ".")) and name.endswith(".json"):
+            work = work or new_work_dir(spark, "hidden-dumps")
+            target = path(work, f"x{name}")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(store, status.getPath(), target.getFileSystem(conf), target, False, conf)
+    return work
+
+
 def read_dump_folder(spark: SparkSession, folder: str, include=None) -> DataFrame:
     """Read a folder of line-delimited dump files.
 
-    Only top-level ``*.json`` files are read. ``include``, when given, keeps
-    only those file names (exact, case-sensitive), applied on the file
-    metadata before any line is parsed. ``line_no`` orders lines within a
-    file (it grows with the position of the line, but is not its number).
+    All top-level files whose names end in ``.json`` are read, case-sensitively. ``include``, when
+    given, keeps only those file names (exact), applied on the file metadata before any line is
+    parsed. ``line_no`` orders lines within a file (it grows with the position of the line, but is
+    not its number).
 
-    Spark's file reader skips names starting with ``_`` or ``.``; list such
-    files explicitly through ``paths`` of ``spark.read.text`` if needed.
+    Spark's file reader skips names that begin with ``_`` or ``.``. Such files are copied to a work
+    folder first, one after the other through Spark's driver; they are usually few.
     """
-    raw = (
-        spark.read.option("pathGlobFilter", "*.json")
-        .option("recursiveFileLookup", "false")
-        .text(folder)
-        .select(
-            decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line"),
-        )
-    )
+    raw = _folder_lines(spark, folder)
+    hidden = _shown_copies(spark, folder)
+    if hidden:
+        raw = raw.union(_folder_lines(spark, hidden).withColumn("file_name", F.substr("file_name", F.lit(2))))
     if include is not None:
         raw = raw.where(F.col("file_name").isin(list(include)))
+    return raw
+
+
+def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     # The lower 33 bits of the id count rows within a task. A full-size split
     # sits alone in its task and holds fewer lines than bytes, so the split's
     # byte offset plus that count orders the lines of one file, without a shuffle.
     row_in_task = F.monotonically_increasing_id() % F.lit(1 << 33)
-    return raw.select("file_name", (F.col("block_start") + row_in_task).alias("line_no"), "line")
+    lines = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", "false").text(folder)
+    return lines.select(
+        decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
+        (F.col("_metadata.file_block_start") + row_in_task).alias("line_no"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_dump_export(spark: SparkSession, folder: str) -> DataFrame:

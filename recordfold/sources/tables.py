@@ -2,8 +2,8 @@
 
 A project folder holds ``<name>.parquet`` for each table: ``co2_hits`` and
 ``leaf_hits`` (dump lines), ``co2_migrated`` (canonical table of the first
-migration), ``co2_live`` (live index documents), ``leaf_target`` (trip logs in
-the target store), ``bulk_responses`` and ``dump_files``. Explicit schemas keep
+migration), ``co2_live`` and ``co2_live_history`` (live index documents), ``leaf_target`` (trip logs in
+the target store), ``bulk_responses``, ``backfill_responses`` and ``dump_files``. Explicit schemas keep
 scans pruned to the columns a job uses.
 """
 
@@ -39,6 +39,7 @@ SCHEMAS = {
     "leaf_hits": DUMP_LINE_SCHEMA,
     "co2_migrated": READING_SCHEMA,
     "co2_live": LIVE_SCHEMA,
+    "co2_live_history": LIVE_SCHEMA,
     "leaf_target": TARGET_SCHEMA,
     "bulk_responses": BULK_RESPONSE_SCHEMA,
     "dump_files": LISTING_SCHEMA,

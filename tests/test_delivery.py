@@ -27,7 +27,9 @@ def test_staged_requests_carry_ids_and_statuses_carry_keys(spark, actions, scrat
     statuses = {r["number"]: r for r in stage_requests(actions, path).collect()}
     lines = [r["value"] for r in spark.read.text(path).collect()]
     assert '{"create":{"_index":"co2","_id":"one"}}' in lines and '{"n":2}' in lines
-    assert statuses["A-1"]["target_index"] == "co2" and statuses["A-1"]["ok"]
+    assert statuses["A-1"]["target_index"] == "co2" and statuses["A-1"]["chunk_no"] == 0
+    # Nothing has answered yet.
+    assert all(row["ok"] is None and row["status"] is None for row in statuses.values())
     assert f'"_id":"{statuses["A-2"]["doc_id"]}"' in "".join(lines)
 
 
@@ -68,6 +70,18 @@ def test_resending_goes_on_through_outages_and_throttles(spark, scratch):
     assert rows[1]["doc_id"] == "id1" and rows[1]["attempts"] > 6
 
 
+def test_actions_without_a_target_or_a_document_are_not_settled(spark, scratch):
+    spark.createDataFrame(
+        [(1, 1, "co2", None, 429), (3, 1, "co2", None, 503)],
+        "action_no long, attempt int, index_name string, doc_id string, status int",
+    ).write.parquet(os.path.join(scratch, "bulk_responses.parquet"))
+    documents = spark.createDataFrame([(1, "co2", "{}")], "action_no long, target_index string, source string")
+    staged = bulk.resend_until_settled(spark, scratch, None, documents).collect()
+    sent = bulk.resend_until_settled(spark, scratch, lambda rows: [{"status": 201}] * len(rows), documents).collect()
+    assert {(r["action_no"], r["status"], r["settled"]) for r in staged} == {(1, None, False), (3, None, False)}
+    assert {(r["action_no"], r["status"], r["settled"]) for r in sent} == {(1, 201, True), (3, None, False)}
+
+
 def test_a_version_written_after_pruning_is_the_newest(spark, tiny, scratch):
     table = read_readings(spark, os.path.join(tiny, "co2_migrated.parquet")).limit(5)
     write_version(table, scratch, label="00000005-kept")
@@ -80,7 +94,9 @@ def test_the_newest_consolidated_table_is_loaded(spark, tiny, scratch):
         pipelines.load(spark, tiny, scratch)
     table = pipelines.consolidate(spark, tiny, scratch).where("output = 'readings'").first()
     loaded = pipelines.load(spark, tiny, scratch).first()
-    assert (loaded["n_delivered"], loaded["n_failed"]) == (table["n_rows"], 0)
+    assert (loaded["n_staged"], loaded["n_delivered"], loaded["n_failed"]) == (table["n_rows"], 0, 0)
+    loaded = pipelines.load(spark, tiny, scratch, send=lambda rows: [{"status": 201}] * len(rows)).first()
+    assert (loaded["n_staged"], loaded["n_delivered"], loaded["n_failed"]) == (0, table["n_rows"], 0)
 
 
 def test_a_line_is_exactly_one_object(spark):

@@ -27,12 +27,15 @@ def test_apply_dumps_then_backfill_and_copy(spark, tiny, scratch):
     row = pipelines.apply_dumps(spark, tiny, out).collect()[0]
     assert sorted(read_readings(spark, row.path).collect()) == sorted(merge_incremental_dumps(spark, tiny).collect())
     summary = pipelines.backfill(spark, tiny, os.path.join(scratch, "bf")).collect()[0]
-    assert summary.n_gap == backfill_gap(spark, tiny).count() == summary.n_delivered
-    assert summary.n_failed == 0
+    assert summary.n_gap == backfill_gap(spark, tiny).count() == summary.n_staged
+    assert summary.n_delivered == summary.n_failed == 0
     counts = {r.file_name: r for r in pipelines.copy_trips(spark, tiny, os.path.join(scratch, "trips")).collect()}
     assert sum(r.n_documents for r in counts.values()) == copy_trip_logs(spark, tiny).count()
-    folders = sorted(d for d in os.listdir(os.path.join(scratch, "trips", "documents")) if d.startswith("index_name="))
+    (path,) = {r.path for r in counts.values()}
+    folders = sorted(d for d in os.listdir(path) if d.startswith("index_name="))
     assert folders == sorted(f"index_name={f[:-5]}" for f in counts)
+    # A second run writes beside the first.
+    assert pipelines.copy_trips(spark, tiny, os.path.join(scratch, "trips")).first().path != path
 
 
 def test_exported_lines_can_be_consolidated(spark, tiny, scratch):
