@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without line runs that an earlier document has; those with nothing left go."""
-    return remove_repeated_lines(docs).where(F.trim("text") != "")
+    return remove_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
