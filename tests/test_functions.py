@@ -1,4 +1,5 @@
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,31 +9,17 @@ from recordfold.functions import timestamps as TS
 from recordfold.functions.json_text import canonical_json, member_text
 from recordfold.operators.normalize import classify_lines
 
-# Valid layouts and zone defaults: (text, default zone, expected UTC instant).
-VALID_TIMES = [
-    ("2021-08-14T06:07:08.125", "utc", datetime(2021, 8, 14, 6, 7, 8, 125000)),
-    ("2021-08-14T06:07:08", "utc", datetime(2021, 8, 14, 6, 7, 8)),
-    ("2020-02-29T12:00:01+00:00", "utc", datetime(2020, 2, 29, 12, 0, 1)),
-    ("2020-02-29T12:00:01.5+00:00", "utc", datetime(2020, 2, 29, 12, 0, 1, 500000)),
-    ("2024-10-05T17:45:30Z", "utc", datetime(2024, 10, 5, 17, 45, 30)),
-    ("2024-01-01T03:30:00.000417", "jst", datetime(2023, 12, 31, 18, 30, 0, 417)),
-    ("2024-01-01T03:30:00.000417", "utc", datetime(2024, 1, 1, 3, 30, 0, 417)),
-    ("2022-12-31T23:59:59+0900", "utc", datetime(2022, 12, 31, 14, 59, 59)),
-    ("2022-1-2T3:4:5", "utc", datetime(2022, 1, 2, 3, 4, 5)),
-    ("2022-12-31t23:59:59-03:30", "utc", datetime(2023, 1, 1, 3, 29, 59)),
-]
+# Every accepted date form, fraction and offset: what is written, and what it stands for.
+DATES = {"1999-12-31T18:45:09": datetime(1999, 12, 31, 18, 45, 9), "2024-2-29t7:3:0": datetime(2024, 2, 29, 7, 3)}
+FRACTIONS = {"": 0, ".7": 700_000, ".040": 40_000, ".000009": 9}
+OFFSETS = {"": None, "Z": 0, "+05:45": 345, "-1130": -690}
 
+# One damaged spelling for each part of a time.
 INVALID_TIMES = [
-    "2021-08-14 06:07:08",
-    "2021-08-14T06:07:08.125+00:00Z",
-    "2022-12-31",
-    "2022-02-30T00:00:00",
-    "2022-12-31T23:59:59+09",
-    "2022-12-31T23:59:59.1234567",
-    "2022-12-31T24:00:00",
-    "N/A",
-    "",
-    "2022-12-31T23:59:59\n",
+    "", "soon", "1999-12-31", "18:45:09", "99-12-31T18:45:09", "1999/12/31T18:45:09", "1999-12-31_18:45:09",
+    "1999-13-01T18:45:09", "2023-2-29T7:3:0", "1999-12-31T25:45:09", "1999-12-31T18:45", "1999-12-31T18:45:60",
+    "1999-12-31T18:45:09.", "1999-12-31T18:45:09.0000001", "1999-12-31T18:45:09+5", "1999-12-31T18:45:09+05:75",
+    "1999-12-31T18:45:09Z ", "\n1999-12-31T18:45:09",
 ]
 
 
@@ -41,11 +28,14 @@ def _eval(spark, values, expr, dtype="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
-def test_valid_times_give_true_instants(spark):
-    for text, zone, expected in VALID_TIMES:
-        default = TS.JST_SECONDS if zone == "jst" else 0
-        got = _eval(spark, [text], lambda c: TS.instant_utc(c, default))[0]
-        assert got == expected, text
+@pytest.mark.parametrize("default", [0, TS.JST_SECONDS])
+def test_valid_times_give_true_instants(spark, default):
+    expected = {
+        date + fraction + offset: wall + timedelta(microseconds=micros, seconds=-(default if minutes is None else 60 * minutes))
+        for (date, wall), (fraction, micros), (offset, minutes) in product(DATES.items(), FRACTIONS.items(), OFFSETS.items())
+    }
+    got = _eval(spark, list(expected), lambda c: TS.instant_utc(c, default))
+    assert dict(zip(expected, got, strict=True)) == expected
 
 
 def test_invalid_times_are_rejected(spark):
@@ -59,10 +49,11 @@ def test_wall_clock_drops_offset_unconverted(spark):
 
 
 def test_session_time_zone_changes_nothing(spark):
-    before = _eval(spark, [t for t, _, _ in VALID_TIMES], lambda c: TS.instant_utc(c, 0))
+    times = ["".join(parts) for parts in product(DATES, FRACTIONS, OFFSETS)]
+    before = _eval(spark, times, lambda c: TS.instant_utc(c, 0))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        after = _eval(spark, [t for t, _, _ in VALID_TIMES], lambda c: TS.instant_utc(c, 0))
+        after = _eval(spark, times, lambda c: TS.instant_utc(c, 0))
         formatted = _eval(spark, ["2023-03-12T02:30:00"], lambda c: TS.format_micros(TS.wall_clock(c)))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
