@@ -30,7 +30,7 @@ ROUNDS = 10
 NEGATIVES = 3000
 LANDMARKS = 100
 INSULT_LANDMARKS = 300
-KERNEL_ROWS = 2048
+KERNEL_ROWS = 512
 
 LETTERS = 3
 DECAY = 0.6
@@ -104,15 +104,30 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ending.sum(axis=(1, 2), dtype=np.float64)
 
 
+def _lengths(words: np.ndarray) -> np.ndarray:
+    """How many symbols each row has up to its last letter."""
+    return ((words != GAP) * np.arange(1, words.shape[1] + 1)).max(axis=1, initial=0)
+
+
+def _alike_long(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of similar length, by their places and cut to the longest: work on a word grows with a power of its length."""
+    lengths = _lengths(words)
+    order = np.argsort(lengths, kind="stable")
+    for first in range(0, len(order), KERNEL_ROWS):
+        places = order[first : first + KERNEL_ROWS]
+        yield places, words[places, : max(1, lengths[places[-1]])]
+
+
 def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The kernel of all rows with all others, scaled to 1 for equal words."""
     out, own = np.empty((len(left), len(right))), kernel(right, right)
-    for first in range(0, len(left), KERNEL_ROWS):
-        part = left[first : first + KERNEL_ROWS]
+    lengths = np.maximum(_lengths(right), 1)
+    for places, part in _alike_long(left):
         scale = np.sqrt(np.maximum(np.outer(kernel(part, part), own), 1e-12))
         for column, word in enumerate(right):
-            out[first : first + KERNEL_ROWS, column] = kernel(part, np.broadcast_to(word, part.shape))
-        out[first : first + KERNEL_ROWS] /= scale
+            short = word[: lengths[column]]
+            out[places, column] = kernel(part, np.broadcast_to(short, (len(part), len(short))))
+        out[places] /= scale
     return out
 
 
@@ -127,18 +142,17 @@ class ToxicityModel:
 
     def decide(self, words: list[str]) -> np.ndarray:
         """The machine's decision on each word: above 0 for insults."""
-        out = []
-        for first in range(0, len(words), 4096):
-            symbols = coded(words[first : first + 4096])
+        out = np.zeros(len(words))
+        for places, symbols in _alike_long(coded(words)):
             total = np.zeros(len(symbols), dtype=np.float32)
-            columns = symbols.T
-            for i in range(LENGTH):
-                for j in range(i + 1, LENGTH):
+            columns = np.ascontiguousarray(symbols.T)
+            for i in range(len(columns)):
+                for j in range(i + 1, len(columns)):
                     pair = (columns[i] * SYMBOLS + columns[j]) * SYMBOLS
-                    for k in range(j + 1, LENGTH):
+                    for k in range(j + 1, len(columns)):
                         total += self.weights[pair + columns[k]] * np.float32(DECAY ** (k - i + 1))
-            out.append(total / np.sqrt(np.maximum(kernel(symbols, symbols), 1e-12)) + self.offset)
-        return np.concatenate(out) if out else np.zeros(0)
+            out[places] = total / np.sqrt(np.maximum(kernel(symbols, symbols), 1e-12)) + self.offset
+        return out
 
     def probability(self, decision: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * decision + self.shift, -30, 30))))
