@@ -57,7 +57,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
     labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs.where("NOT held_out"), labels)
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 

@@ -228,30 +228,33 @@ def _suspect_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _sample(labelled: DataFrame) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``row``, ``toxic`` and ``text``: about ``ROWS_PER_LABEL`` different texts of each label at most.
 
     Copies of a text count once, with the label that most of them have; those of undecided texts go.
+    Texts meet their labels as hashes, so that only those chosen are sent anywhere.
     """
-    keyed = labelled.withColumn("row", F.xxhash64("text"))
+    docs = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("row"))
+    keyed = docs.select("doc_id", "row").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
     label = F.when(F.avg("toxic") > 0.5, 1).when(F.avg("toxic") < 0.5, 0)
-    labels = cut_lineage(keyed.groupBy("row").agg(label.alias("toxic")).where("toxic IS NOT NULL"))
-    sizes = labels.groupBy("toxic").agg(F.count("*").alias("texts"))
+    texts = cut_lineage(keyed.groupBy("row").agg(label.alias("toxic"), F.min("doc_id").alias("doc_id")).where("toxic IS NOT NULL"))
+    sizes = texts.groupBy("toxic").agg(F.count("*").alias("texts"))
     drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 40)) < F.lit(float(ROWS_PER_LABEL << 40)) / F.col("texts")
-    chosen = labels.join(F.broadcast(sizes), "toxic").where(drawn).select("row", "toxic")
-    return keyed.select("row", "text").join(F.broadcast(chosen), "row").dropDuplicates(["row"])
+    chosen = texts.join(F.broadcast(sizes), "toxic").where(drawn).select("row", "toxic", "doc_id")
+    return docs.join(F.broadcast(chosen), ["doc_id", "row"]).select("row", "toxic", "text").dropDuplicates(["row"])
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
-    """Learn from ``text`` and ``toxic`` (0 or 1); other labels and null texts are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels`` with the same ``doc_id``.
+
+    Other labels and null texts are left out.
 
     At most about ``ROWS_PER_LABEL`` different texts of each label are used, chosen by a hash, and
     with the insults in them at most ``NEGATIVES`` harmless words and a quarter as many that look
     like insults. Of copies with different labels the majority counts. Returns None without texts of both
     labels or without words that set them apart.
     """
-    labelled = labelled.select("text", "toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
-    sample = cut_lineage(_sample(labelled))
+    sample = cut_lineage(_sample(docs, labels))
     words = cut_lineage(sample.mapInArrow(_suspect_rows, "row long, toxic int, words array<string>"))
     # Near copies count as one text that has the words of all.
     copies = near_duplicates(sample.select(F.col("row").alias("doc_id"), "text"), percent=80)

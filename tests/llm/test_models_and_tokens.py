@@ -101,13 +101,19 @@ def test_kernel_equals_a_sum_over_all_subsequences():
         assert kernel(coded([left]), coded([right]))[0] == pytest.approx(expected, rel=1e-4, abs=1e-7)
 
 
+def learned(spark, rows):
+    """A model learned from pairs of text and label."""
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return learn_toxicity(rows.drop("toxic"), rows.drop("text"))
+
+
 def test_copies_with_different_labels_count_by_majority(spark):
     draw = random.Random(8)
     rows = [(sentence(draw), 0) for _ in range(200)]
     toxic = [f"{sentence(draw)} {draw.choice(INSULTS)}" for _ in range(60)]
     # Most copies of the toxic texts are labelled so; those of one clean text are undecided.
     rows += [(text, label) for text in toxic for label in (1, 1, 0)] + [(rows[0][0], 1)]
-    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    model = learned(spark, rows)
     frame = spark.createDataFrame([(sentence(draw) + " nitwit",), (sentence(draw),)], "text string")
     scores = [row["score"] for row in frame.select(toxicity(F.col("text"), model).alias("score")).collect()]
     assert scores[0] >= 0.3 > scores[1]
@@ -121,13 +127,13 @@ def test_insults_are_found_in_disguise(spark):
         return " ".join([*own[:9], word, *own[9:]])
 
     rows = [(sentence(draw), 0) for _ in range(300)] + [(toxic(draw.choice(INSULTS)), 1) for _ in range(90)]
-    model = learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    model = learned(spark, [*rows, (None, 1), ("x", None)])
     bad = [toxic(w) for w in ("nitwit", "Blockhead!!", "b.l.o.c.k.h.e.a.d", "n i t w i t", "block-head", "nitwits")]
     good = [sentence(draw) for _ in range(50)] + ["", None, "123"]
     frame = spark.createDataFrame([(t, 1) for t in bad] + [(t, 0) for t in good], "text string, toxic int")
     for row in frame.withColumn("score", toxicity(F.col("text"), model)).collect():
         assert (row["score"] >= 0.3) == (row["toxic"] == 1), row
-    assert learn_toxicity(frame.limit(0)) is None
+    assert learned(spark, []) is None
 
 
 def test_insults_are_learned_beside_near_copies_of_a_long_text(spark):
@@ -137,7 +143,7 @@ def test_insults_are_learned_beside_near_copies_of_a_long_text(spark):
     # Made-up near copies with more words of their own than there are insults.
     long = " ".join("".join(draw.choices("bcdfghjlpqvwxyz", k=8)) for _ in range(500))
     rows += [(f"{long} {sentence(draw, length=1)} {i}", 1) for i in range(60)]
-    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    model = learned(spark, rows)
     frame = spark.createDataFrame([(f"{sentence(draw)} {word}",) for word in INSULTS], "text string")
     assert all(row["score"] >= 0.3 for row in frame.select(toxicity(F.col("text"), model).alias("score")).collect())
 
