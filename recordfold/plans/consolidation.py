@@ -8,9 +8,10 @@ from recordfold.operators.carry import carry_forward
 from recordfold.operators.merge import merge_readings
 from recordfold.operators.normalize import ARRIVAL, classify_lines, normalize_readings, rejected_lines
 from recordfold.operators.normalize import reject_summary as summarize_rejects
-from recordfold.schemas import READING_COLUMNS
-from recordfold.session import cut_lineage
-from recordfold.sources.tables import read_table
+from recordfold.schemas import READING_COLUMNS, READING_KEYS, READING_VALUES
+from recordfold.session import cut_lineage, new_work_dir
+from recordfold.sinks.files import write_version
+from recordfold.sources.tables import read_readings, read_table
 
 # Dump files consolidated by ``selected_files_readings`` unless told otherwise.
 DEFAULT_SELECTED_FILES = ["2022_co2.json", "2023_co2.json"]
@@ -76,6 +77,27 @@ def selected_files_readings(spark: SparkSession, folder: str, files=None) -> Dat
     return merge_readings(normalize_readings(lines))
 
 
+def retract_dump_file(spark: SparkSession, folder: str, file_name: str = "co2_lab.json", out: str | None = None) -> DataFrame:
+    """The readings to delete from the canonical table or to change in it, so that a dump file was never merged.
+
+    Only readings that the file holds are merged anew. The table is written below ``out`` and then, as its
+    next version, the corrected one; readers keep the former until the latter is complete.
+    """
+    out = out or new_work_dir(spark, "retraction")
+    rows = cut_lineage(normalized_readings(spark, folder))
+    table = read_readings(spark, write_version(merge_readings(rows), out))
+    touched = cut_lineage(rows.where(F.col("file_name") == file_name).select(*READING_KEYS).distinct())
+    others = rows.where(F.col("file_name") != file_name).join(touched, READING_KEYS, "left_semi")
+    after = cut_lineage(merge_readings(others))
+    write_version(table.join(touched, READING_KEYS, "left_anti").unionByName(after), out)
+
+    new = after.select(*READING_KEYS, F.struct(*READING_VALUES).alias("new"))
+    joined = table.join(touched, READING_KEYS, "left_semi").join(new, READING_KEYS, "left")
+    same = F.struct(*READING_VALUES).eqNullSafe(F.col("new"))
+    kind = F.when(F.col("new").isNull(), F.lit("delete")).otherwise(F.lit("update"))
+    return joined.where(~same).select(*READING_KEYS, kind.alias("op_type"), *[F.col(f"new.{c}") for c in READING_VALUES])
+
+
 def parsed_instants(spark: SparkSession, folder: str) -> DataFrame:
     """True UTC instants of the JPtime and utctime text of every line with an object _source."""
     classified = classify_lines(co2_lines(spark, folder))

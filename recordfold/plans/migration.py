@@ -7,6 +7,7 @@ from recordfold.operators import backfill as B
 from recordfold.operators.bulk import settled_deliveries
 from recordfold.operators.live import live_as_readings, valid_live
 from recordfold.operators.merge import merge_first_non_null, merge_incremental, merge_readings
+from recordfold.operators.reports import hourly_series
 from recordfold.plans.consolidation import consolidated_readings, normalized_readings
 from recordfold.schemas import READING_COLUMNS, READING_KEYS, READING_VALUES
 from recordfold.session import cut_lineage, new_work_dir
@@ -138,6 +139,11 @@ def unified_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*READING_COLUMNS, "source_name")
 
 
+def hourly_room_series(spark: SparkSession, folder: str) -> DataFrame:
+    """TEMP, RH and PPM of each room at every full hour of Japan time, from all sources together."""
+    return hourly_series(unified_timeline(spark, folder))
+
+
 def _gap_sql(select: str) -> str:
     """DuckDB statement with CTEs ``lo``, ``hi`` and ``gap`` of the backfill."""
     from recordfold.plans.consolidation import CO2_LINES_SQL, merged_sql
