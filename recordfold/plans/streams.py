@@ -65,8 +65,8 @@ def stream_bulk_outcomes(spark: SparkSession, folder: str, work: str | None = No
 def stream_trip_copy(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Trip-log documents copied exactly once as dump files stream in."""
     work = work or new_work_dir(spark, "trip-copy")
-    S.trip_copy_stream(S.file_stream(spark, folder, "leaf_hits", "leaf_hits.parquet"), f"{work}/out", f"{work}/cp")
-    return spark.read.parquet(f"{work}/out")
+    S.trip_copy_stream(table_stream(spark, folder, "leaf_hits"), f"{work}/out", f"{work}/cp")
+    return spark.read.schema("file_name string, line_no bigint, index_name string, source string").parquet(f"{work}/out")
 
 
 def stream_consolidate_rejects(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

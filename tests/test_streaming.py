@@ -118,8 +118,8 @@ def test_stream_goes_on_after_a_stop_between_write_and_commit(spark, scratch):
 
 
 def test_tables_stored_as_folders_stream_whole(spark, tiny, scratch):
-    for name in ("co2_hits", "co2_live", "bulk_responses"):
+    for name in ("co2_hits", "leaf_hits", "co2_live", "bulk_responses"):
         read_table(spark, tiny, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
-    for job in (PS.stream_consolidate_rejects, PS.stream_live_dedupe, PS.stream_bulk_outcomes):
+    for job in (PS.stream_trip_copy, PS.stream_consolidate_rejects, PS.stream_live_dedupe, PS.stream_bulk_outcomes):
         found = sorted(job(spark, scratch).collect())
         assert found and found == sorted(job(spark, tiny).collect())
