@@ -21,7 +21,8 @@ def copied_documents(lines: DataFrame) -> DataFrame:
     ``source`` is the exact text of ``_source`` in the line; ``index_name`` is
     the file name without ``.json``. Repeated lines give repeated documents.
     """
-    with_source = lines.select("file_name", "line_no", member_text_column("line", "_source").alias("source"))
+    source = parsed_once(member_text_column("line", "_source"))
+    with_source = lines.select("file_name", "line_no", source.alias("source"))
     return with_source.where(F.col("source").startswith("{")).select(
         "file_name", "line_no", index_from_file_name(F.col("file_name")).alias("index_name"), "source"
     )
@@ -38,9 +39,10 @@ def documents_in(lines: DataFrame) -> DataFrame:
 def class_key(text):
     """Key of a document's class of equal JSON values.
 
-    Text that is not valid JSON forms a class of its own exact text.
+    Text that is not valid JSON forms a class of its own exact text. The key is found once per
+    row: filters that repeated it would each keep further Python workers busy in every task.
     """
-    return F.coalesce(F.concat(F.lit("J"), canonical_json(text)), F.concat(F.lit("T"), text))
+    return parsed_once(F.coalesce(F.concat(F.lit("J"), canonical_json(text)), F.concat(F.lit("T"), text)))
 
 
 def _classed(docs: DataFrame, side: str) -> DataFrame:

@@ -7,6 +7,7 @@ from recordfold.operators.merge import merge_readings
 from recordfold.operators.normalize import normalize_readings
 from recordfold.plans import consolidation as C
 from recordfold.plans import migration as M
+from recordfold.plans import trips
 from recordfold.sinks.files import write_version
 from recordfold.sources.tables import read_readings, read_table
 
@@ -50,3 +51,8 @@ def test_projection_prunes_the_scan(spark, small):
     df = M.live(spark, small).select("doc_id")
     plan = plan_text(df)
     assert "ReadSchema: struct<doc_id:string>" in plan
+
+
+def test_strays_call_python_once_per_text(spark, tiny):
+    # The dumped texts are cut out of their lines; then each side's numbers are written alike.
+    assert plan_text(trips.trip_target_strays(spark, tiny)).count("+- ArrowEvalPython") == 3
