@@ -53,6 +53,7 @@ def test_projection_prunes_the_scan(spark, small):
     assert "ReadSchema: struct<doc_id:string>" in plan
 
 
-def test_strays_call_python_once_per_text(spark, tiny):
+def test_trip_comparisons_call_python_once_per_text(spark, tiny):
     # The dumped texts are cut out of their lines; then each side's numbers are written alike.
-    assert plan_text(trips.trip_target_strays(spark, tiny)).count("+- ArrowEvalPython") == 3
+    for job in (trips.trip_target_strays, trips.trip_recopy):
+        assert plan_text(job(spark, tiny)).count("+- ArrowEvalPython") == 3, job.__name__
