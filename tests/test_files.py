@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordfold.operators.merge import merge_readings
@@ -99,6 +100,30 @@ def test_json_array_files(spark, scratch):
     assert raised
 
 
+def test_json_array_files_are_read_in_parts(spark, scratch):
+    # Made-up documents with marks inside strings, nested values and elements longer than a part.
+    documents = [{"n": i, "text": '}],[{"\\' * (i % 7), "nested": [{"a": [i, {}]}, "]"]} for i in range(60)] + [{"long": "}{," * 400}, {}, 7, [1, [2]]]
+    folder = os.path.join(scratch, "arrays")
+    os.makedirs(folder)
+    files = {"a.json": json.dumps(documents), "b.json": json.dumps(documents[::-1], indent=3) + "\n", "empty.json": " [ ] "}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    bad = ['[{"a": 1}]}', '[{"a": 1},]', '[{"a": 1}', '[{"a": 1}] 2 [{"a": 3}]', '[{"a": 1}, , {"a": 1}]', '[{"a": 1]}', "[1}", "[,]", '{"a": [1]}', " ", '[{"a": 1}],[2]', "[1] ]"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        got = sorted((r.file_name, r.position, json.loads(r.source)) for r in read_json_arrays(spark, folder).collect())
+        assert got == [("a.json", i, x) for i, x in enumerate(documents, 1)] + [("b.json", i, x) for i, x in enumerate(documents[::-1], 1)]
+        for i, text in enumerate(bad):
+            os.makedirs(f"{scratch}/bad{i}")
+            with open(f"{scratch}/bad{i}/c.json", "w") as f:
+                f.write(text)
+            with pytest.raises(Exception, match="not one JSON array"):
+                read_json_arrays(spark, f"{scratch}/bad{i}").count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_select_indices_needs_text_index(spark):
     from conftest import lines_frame
     from recordfold.sources.dumps import select_indices
