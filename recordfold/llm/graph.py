@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from recordfold.session import cut_lineage
 
+EDGES_PER_TASK = 100_000
+
 
 def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Hang each node's neighbours on the smallest of them.
@@ -44,4 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select("v", "v").distinct()
             )
         before = state
-        edges = cut_lineage(_stars(_stars(edges, larger_only=True), larger_only=False))
+        # Every task leaves files behind in each round, so a small graph gets few tasks.
+        tasks = 8 + state[0] // EDGES_PER_TASK
+        hung = _stars(edges.coalesce(tasks), larger_only=True).coalesce(tasks)
+        edges = cut_lineage(_stars(hung, larger_only=False).coalesce(tasks))
