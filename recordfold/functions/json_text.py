@@ -81,38 +81,57 @@ def member_text_column(line, key: str) -> Column:
     return _member(F.col(line) if isinstance(line, str) else line)
 
 
-_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?')
+# A text or a number in a JSON document; possessive quantifiers take long texts without recursion.
+_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?'
 # Digits with an exponent, or more of them than a decimal holds.
 _INEXACT = r"\d[eE][+-]?\d|[\d.]{38}"
 
 
-def plain_numbers(text):
+def _number_parts(token: Column) -> Column:
+    """A number's digits without leading zeros, and the power of ten of the last one (null beyond 30 digits)."""
+    power = F.when(token.rlike("[eE]"), F.regexp_extract(token, "[eE](.+)", 1).try_cast("decimal(30,0)")).otherwise(F.lit(0))
+    return F.struct(
+        token.alias("token"),
+        F.regexp_replace(token, r"^-?[0.]*|\.|[eE].*$", "").alias("digits"),
+        (power - F.length(F.regexp_extract(token, r"\.(\d+)", 1))).alias("power"),
+    )
+
+
+def _without_end_zeros(number: Column) -> Column:
+    kept = F.regexp_replace(number["digits"], "0+$", "")
+    power = number["power"] + F.length(number["digits"]) - F.length(kept)
+    return F.struct(number["token"].alias("token"), kept.alias("digits"), power.alias("power"))
+
+
+def _plain_number(number: Column) -> Column:
+    token, digits, power = (number[c] for c in ("token", "digits", "power"))
+    sign = F.when(token.startswith("-"), "-").otherwise("")
+    # Only powers from -38 to 38 are written out.
+    places = F.greatest(F.least(power, F.lit(38)), F.lit(-38)).cast("int")
+    padded = F.lpad(digits, F.greatest(F.length(digits), 1 - places), F.lit("0"))
+    point = F.length(padded) + places
+    too_long = (F.length(digits) + F.greatest(power, F.lit(0)) > 38) | (power < -38)
+    return (
+        F.when(token.startswith('"'), token)
+        .when(digits == "", "0")
+        .when(power.isNull(), F.concat(F.lit('{"number":"'), F.lower(token), F.lit('"}')))
+        .when(too_long, F.concat(F.lit('{"digits":"'), sign, digits, F.lit('","exponent":"'), power.cast("string"), F.lit('"}')))
+        .when(power >= 0, F.concat(sign, digits, F.repeat(F.lit("0"), places)))
+        .otherwise(F.concat(sign, F.substr(padded, F.lit(1), point), F.lit("."), F.substr(padded, point + 1)))
+    )
+
+
+def plain_numbers(text: Column) -> Column:
     """The JSON text with equal numbers written equally, without exponents.
 
     Numbers beyond 38 digits, which no decimal can hold, become a text of their own: an object
     with the digits and the exponent.
     """
-
-    def plain(token):
-        token = token[0]
-        if token[0] == '"':
-            return token
-        mantissa, _, exponent = token.lower().partition("e")
-        whole, _, fraction = mantissa.lstrip("-").partition(".")
-        digits, exponent = (whole + fraction).lstrip("0"), int(exponent or 0) - len(fraction)
-        kept = digits.rstrip("0")
-        exponent += len(digits) - len(kept)
-        if not kept:
-            return "0"
-        sign = "-" if token[0] == "-" else ""
-        if len(kept) + max(exponent, 0) > 38 or exponent < -38:
-            return f'{{"digits":"{sign}{kept}","exponent":"{exponent}"}}'
-        if exponent >= 0:
-            return sign + kept + "0" * exponent
-        kept = kept.rjust(1 - exponent, "0")
-        return f"{sign}{kept[:exponent]}.{kept[exponent:]}"
-
-    return None if text is None else _TOKEN.sub(plain, text)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    for step in (_number_parts, _without_end_zeros, _plain_number):
+        tokens = F.transform(tokens, step)
+    between = F.split(text, _TOKEN, -1)
+    return F.array_join(F.zip_with(between, tokens, lambda other, token: F.concat(other, F.coalesce(token, F.lit("")))), "")
 
 
 def canonical_json(text) -> Column:
@@ -121,15 +140,9 @@ def canonical_json(text) -> Column:
     Object keys are sorted, array order is kept, strings are compared exactly
     and numbers by exact decimal value (``1`` equals ``1.0`` and ``10e-1``), and
     a null member stays distinct from a missing one. Invalid JSON gives null.
-    Only documents with exponents or very long numbers pass through Python.
     """
-
-    @F.pandas_udf("string")
-    def _plain(texts: pd.Series) -> pd.Series:
-        return texts.map(plain_numbers)
-
     text = F.col(text) if isinstance(text, str) else text
     valid = F.try_parse_json(text)
     inexact = valid.isNotNull() & text.rlike(_INEXACT)
-    rewritten = F.try_parse_json(_plain(F.when(inexact, text)))
+    rewritten = F.try_parse_json(plain_numbers(F.when(inexact, text)))
     return F.to_json(F.when(inexact, rewritten).otherwise(valid))

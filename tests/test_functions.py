@@ -125,6 +125,7 @@ def test_member_text_is_exact():
         ("-12.5e1", "-125", True),
         ("1" + "0" * 39 + "1", "1" + "0" * 39 + "2", False),
         ("1" + "0" * 40, "1e40", True),
+        ("0.5e" + "9" * 31, "5e" + "9" * 31, False),
         ("12345678901234567890.123456789", "12345678901234567890.123456780", False),
         ('"1e2"', "100", False),
         ('"1e2"', '"100"', False),

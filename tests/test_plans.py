@@ -54,6 +54,6 @@ def test_projection_prunes_the_scan(spark, small):
 
 
 def test_trip_comparisons_call_python_once_per_text(spark, tiny):
-    # The dumped texts are cut out of their lines; then each side's numbers are written alike.
+    # Only the dumped texts are cut out of their lines in Python.
     for job in (trips.trip_target_strays, trips.trip_recopy):
-        assert plan_text(job(spark, tiny)).count("+- ArrowEvalPython") == 3, job.__name__
+        assert plan_text(job(spark, tiny)).count("+- ArrowEvalPython") == 1, job.__name__
